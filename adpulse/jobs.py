@@ -63,3 +63,129 @@ def most_effective_leads(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     return reports.most_effective_leads(raw["customer_lead_funnel"], raw["pageviews"],
                                         raw["google_ads"])
+
+
+# --- current tables -------------------------------------------------------------
+
+from adpulse.plans import current, spend  # noqa: E402
+
+
+def _google_costs(spark, folder):
+    return current.upsert_google_costs(Landing(spark, folder).google_feed)
+
+
+def _facebook_costs(spark, folder):
+    return current.upsert_facebook_costs(Landing(spark, folder).facebook_feed)
+
+
+def _lead_states(spark, folder):
+    return current.upsert_lead_states(Landing(spark, folder).lead_funnel)
+
+
+def _views(spark, folder):
+    return current.clean_pageviews(Landing(spark, folder).pageview_log)
+
+
+def upsert_google_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return _google_costs(spark, folder)
+
+
+def upsert_facebook_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return _facebook_costs(spark, folder)
+
+
+def upsert_lead_states(spark: SparkSession, folder: str) -> DataFrame:
+    return _lead_states(spark, folder)
+
+
+def clean_pageviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _views(spark, folder)
+
+
+# --- spend ------------------------------------------------------------------------
+
+def campaign_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.campaign_spend(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def daily_spend_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.daily_spend_by_channel(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def creative_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.creative_clicks(_google_costs(spark, folder))
+
+
+def spend_rank_within_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.spend_rank_within_channel(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def rolling_7day_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.rolling_7day_spend(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def week_over_week_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.week_over_week_spend(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def daily_spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.daily_spend_anomalies(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def campaign_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.campaign_name_history(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def approx_cpc_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.approx_cpc_quantiles(_google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def spend_by_normalized_creative_name(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.spend_by_normalized_creative_name(_google_costs(spark, folder))
+
+
+# --- audits -------------------------------------------------------------------------
+
+from adpulse.plans import audits  # noqa: E402
+
+
+def _landing4(spark, folder):
+    land = Landing(spark, folder)
+    return land.google_feed, land.facebook_feed, land.pageview_log, land.lead_funnel
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.quarantine_bad_lines(*_landing4(spark, folder))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_deliveries(*_landing4(spark, folder))
+
+
+def url_id_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.url_id_anomalies(Landing(spark, folder).pageview_log)
+
+
+def orphan_view_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orphan_view_ids(_views(spark, folder), _google_costs(spark, folder),
+                                  _facebook_costs(spark, folder))
+
+
+def unviewed_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unviewed_spend(_views(spark, folder), _google_costs(spark, folder),
+                                 _facebook_costs(spark, folder))
+
+
+def cross_channel_campaign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.cross_channel_campaign_ids(_views(spark, folder), _google_costs(spark, folder),
+                                             _facebook_costs(spark, folder))
+
+
+def restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return audits.restatement_changes(land.google_feed, land.facebook_feed)
+
+
+def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return audits.infer_feed_schema(land.google_feed, land.facebook_feed)

@@ -32,34 +32,40 @@ def load_time_literal(load_time: dt.datetime | str | None) -> Column:
     return F.lit(iso).cast("timestamp")
 
 
-def google_cost_fields(doc: Column, cost: str = "whole") -> list[Column]:
-    """Typed search-feed columns from a JSON document."""
+def _typed(j: Column, name: str, cost: str) -> Column:
+    if name == "cost":
+        return feeds.whole_unit_cost(j[name]) if cost == "whole" else feeds.exact_cost(j[name])
+    if name == "clicks":
+        return feeds.json_int(j[name])
+    if name == "date":
+        return feeds.day_text(j[name])
+    if name.endswith("_id") or name == "impressions":
+        return feeds.json_bigint(j[name])
+    return j[name]
+
+
+def google_cost_columns(doc: Column, cost: str = "whole") -> dict[str, Column]:
+    """Typed search-feed columns from a JSON document, by name.
+
+    ``cost='whole'`` rounds to a whole unit (raw table), ``'exact'`` keeps
+    four places (current tables).
+    """
     j = feeds.doc_fields(doc, feeds.GOOGLE_FIELDS)
-    cost_col = feeds.whole_unit_cost(j["cost"]) if cost == "whole" else feeds.exact_cost(j["cost"])
-    return [
-        feeds.json_bigint(j["ad_creative_id"]).alias("ad_creative_id"),
-        j["ad_creative_name"].alias("ad_creative_name"),
-        feeds.json_int(j["clicks"]).alias("clicks"),
-        cost_col.alias("cost"),
-        feeds.day_text(j["date"]).alias("date"),
-        feeds.json_bigint(j["google_campaign_id"]).alias("google_campaign_id"),
-        j["google_campaign_name"].alias("google_campaign_name"),
-        feeds.json_bigint(j["impressions"]).alias("impressions"),
-    ]
+    return {name: _typed(j, name, cost) for name in feeds.GOOGLE_FIELDS}
 
 
-def facebook_cost_fields(doc: Column, cost: str = "whole") -> list[Column]:
-    """Typed social-feed columns from a JSON document."""
+def facebook_cost_columns(doc: Column, cost: str = "whole") -> dict[str, Column]:
+    """Typed social-feed columns from a JSON document, by name."""
     j = feeds.doc_fields(doc, feeds.FACEBOOK_FIELDS)
-    cost_col = feeds.whole_unit_cost(j["cost"]) if cost == "whole" else feeds.exact_cost(j["cost"])
-    return [
-        feeds.json_int(j["clicks"]).alias("clicks"),
-        cost_col.alias("cost"),
-        feeds.day_text(j["date"]).alias("date"),
-        feeds.json_bigint(j["facebook_campaign_id"]).alias("facebook_campaign_id"),
-        j["facebook_campaign_name"].alias("facebook_campaign_name"),
-        feeds.json_bigint(j["impressions"]).alias("impressions"),
-    ]
+    return {name: _typed(j, name, cost) for name in feeds.FACEBOOK_FIELDS}
+
+
+def google_cost_fields(doc: Column, cost: str = "whole") -> list[Column]:
+    return [c.alias(n) for n, c in google_cost_columns(doc, cost).items()]
+
+
+def facebook_cost_fields(doc: Column, cost: str = "whole") -> list[Column]:
+    return [c.alias(n) for n, c in facebook_cost_columns(doc, cost).items()]
 
 
 def ingest_google_ads(google_feed: DataFrame, load_time=None) -> DataFrame:
