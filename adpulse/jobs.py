@@ -189,3 +189,24 @@ def restatement_changes(spark: SparkSession, folder: str) -> DataFrame:
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
     return audits.infer_feed_schema(land.google_feed, land.facebook_feed)
+
+
+# --- attribution ---------------------------------------------------------------------
+
+from adpulse.plans import attribution  # noqa: E402
+
+
+def first_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.first_touch_attribution(_views(spark, folder), _lead_states(spark, folder))
+
+
+def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.last_touch_attribution(_views(spark, folder), _lead_states(spark, folder))
+
+
+def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.linear_attribution(_views(spark, folder), _lead_states(spark, folder))
+
+
+def time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.time_decay_attribution(_views(spark, folder), _lead_states(spark, folder))
