@@ -210,3 +210,46 @@ def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.time_decay_attribution(_views(spark, folder), _lead_states(spark, folder))
+
+
+def view_to_registration_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.view_to_registration_latency(_views(spark, folder), _lead_states(spark, folder))
+
+
+def channel_path_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.channel_path_counts(_views(spark, folder), _lead_states(spark, folder))
+
+
+def shapley_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.shapley_channel_attribution(_views(spark, folder), _lead_states(spark, folder))
+
+
+def markov_chain_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.markov_chain_attribution(_views(spark, folder), _lead_states(spark, folder))
+
+
+# --- funnel ----------------------------------------------------------------------------
+
+from adpulse.plans import funnel  # noqa: E402
+
+
+def funnel_conversion_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.funnel_conversion_by_channel(_views(spark, folder), _lead_states(spark, folder))
+
+
+def cost_per_lead_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.cost_per_lead_by_campaign(_views(spark, folder), _lead_states(spark, folder),
+                                            _google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def campaign_profit(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.campaign_profit(_views(spark, folder), _lead_states(spark, folder),
+                                  _google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def creative_leads(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.creative_leads(_views(spark, folder), _lead_states(spark, folder))
+
+
+def decision_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.decision_latency_by_month(_lead_states(spark, folder))

@@ -179,3 +179,187 @@ def time_decay_attribution(views: DataFrame, lead_states: DataFrame,
                  F.sum(F.col("g") * F.col("ws")).alias("credited_signed"),
                  F.sum(F.col("g") * F.col("wr")).alias("credited_revenue"))
             .orderBy("channel", "campaign_id"))
+
+
+# --- journeys ------------------------------------------------------------------------
+
+def first_view_latency(views: DataFrame, lead_states: DataFrame) -> DataFrame:
+    """Leads with the first view of their device at or before registration.
+
+    The first view is the device's overall earliest view (ties: smallest
+    file, line), kept when it is not after registration -- a per-device
+    minimum, computed as a partial aggregate.
+    """
+    firsts = (dated_views(views).groupBy("device")
+              .agg(F.min(F.struct("t", "log_file", "line_no", "channel")).alias("first")))
+    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
+    joined = leads.join(firsts, "device").where(F.col("first.t") <= F.col("reg"))
+    return joined.select("lead_id", F.col("first.channel").alias("channel"),
+                         ((F.col("reg") - F.col("first.t")) / F.lit(float(MICROS_PER_HOUR))).alias("hours"))
+
+
+def view_to_registration_latency(views: DataFrame, lead_states: DataFrame) -> DataFrame:
+    """Hours from a lead's first visit to registration, by the first visit's channel."""
+    latency = first_view_latency(views, lead_states)
+    stats = median_and_p90(latency, ["channel"], "hours", count_name="leads")
+    return (stats.select("channel", "leads", F.col("median").alias("median_hours"),
+                         F.col("p90").alias("p90_hours"))
+            .orderBy("channel"))
+
+
+def _window_channel_firsts(views: DataFrame, leads: DataFrame, lookback: int, bucket: int) -> DataFrame:
+    """Per lead and channel: the earliest view of that channel inside the lookback window."""
+    per_channel = leads.select(*leads.columns, F.explode(F.array(*[F.lit(c) for c in CHANNELS])).alias("channel"))
+    found = segmented_scan(dated_views(views), per_channel, ["device", "channel"],
+                           event_time=F.col("t"), probe_time=F.col("reg") - F.lit(lookback),
+                           aggregates={"first": ("min", F.struct("t", "log_file", "line_no", "channel"))},
+                           direction="forward", bucket=bucket)
+    return found.where(F.col("first.t") <= F.col("reg"))
+
+
+def channel_path_counts(views: DataFrame, lead_states: DataFrame, lookback_days: int = LOOKBACK_DAYS,
+                        bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Leads by the order in which their device first reached the site through each channel."""
+    lookback = lookback_days * MICROS_PER_DAY
+    leads = registered_leads(lead_states)
+    firsts = _window_channel_firsts(views, leads.where(F.col("device").isNotNull()), lookback, bucket)
+    paths = (firsts.groupBy("lead_id")
+             .agg(F.concat_ws(">", F.transform(F.array_sort(F.collect_list("first")),
+                                               lambda s: s["channel"])).alias("path")))
+    per_lead = (leads.join(paths, "lead_id", "left")
+                .withColumn("path", F.coalesce("path", F.lit("none"))))
+    return (per_lead.groupBy("path")
+            .agg(F.count(F.lit(1)).alias("leads"),
+                 F.count(F.when(F.col("signed"), 1)).alias("signed_leads"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(25,2)").alias("revenue"))
+            .orderBy(F.col("leads").desc(), "path"))
+
+
+def channel_sets(views: DataFrame, lead_states: DataFrame, lookback: int, bucket: int) -> DataFrame:
+    """Per lead with a view in its window: the set of channels seen (as flags) and conversion."""
+    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
+    sums = {c: F.when(F.col("channel") == c, 1).otherwise(0) for c in CHANNELS}
+    counted = range_sums(dated_views(views), leads, ["device"], probe_key=["lead_id"],
+                         event_time=F.col("t"), low=F.col("reg") - F.lit(lookback), high=F.col("reg"),
+                         sums=sums, bucket=bucket)
+    seen = [F.col(c) > 0 for c in CHANNELS]
+    any_seen = seen[0] | seen[1] | seen[2]
+    return counted.where(any_seen).select("lead_id", "signed", *[s.alias("has_" + c) for s, c in zip(seen, CHANNELS)])
+
+
+def shapley_channel_attribution(views: DataFrame, lead_states: DataFrame,
+                                lookback_days: int = LOOKBACK_DAYS,
+                                bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Signed leads credited to channels by their Shapley value.
+
+    The coalition value v(T) counts converting leads whose channel set is
+    contained in T.  Leads are reduced to counts per channel subset (at most
+    eight rows), so the game itself is solved on the driver.
+    """
+    lookback = lookback_days * MICROS_PER_DAY
+    sets = channel_sets(views, lead_states, lookback, bucket)
+    mask = sum((F.col("has_" + c).cast("int") * (1 << i) for i, c in enumerate(CHANNELS)), F.lit(0))
+    per_mask = {r["mask"]: r["n"] for r in
+                sets.where(F.col("signed")).groupBy(mask.alias("mask")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_players = len(CHANNELS)
+    full = (1 << n_players) - 1
+
+    def v(coalition: int) -> int:
+        return sum(n for m, n in per_mask.items() if m & ~coalition == 0)
+
+    rows = []
+    total = v(full)
+    for i, channel in enumerate(CHANNELS):
+        value = 0.0
+        for coalition in range(full + 1):
+            if coalition & (1 << i):
+                continue
+            size = bin(coalition).count("1")
+            weight = math.factorial(size) * math.factorial(n_players - size - 1) / math.factorial(n_players)
+            value += weight * (v(coalition | (1 << i)) - v(coalition))
+        rows.append((channel, float(value), (float(value) / total) if total else None))
+    spark = sets.sparkSession
+    return spark.createDataFrame(rows, "channel string, shapley_value double, share double").orderBy("channel")
+
+
+def markov_transition_counts(views: DataFrame, lead_states: DataFrame, lookback_days: int = LOOKBACK_DAYS,
+                             bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Transition counts (from_state, to_state, steps) over all lead journeys.
+
+    A journey is start, the lead's in-window channels with repeats
+    collapsed, then conversion or null.  Inner steps are pairs of
+    consecutive views on a device with different channels; such a pair
+    is a step of every lead whose window holds both views, counted with a
+    range sum over the device's leads -- journeys are never materialised.
+    """
+    lookback = lookback_days * MICROS_PER_DAY
+    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
+    dviews = dated_views(views)
+    view_struct = F.struct("t", "log_file", "line_no", "channel")
+    firsts = segmented_scan(dviews, leads, ["device"], event_time=F.col("t"),
+                            probe_time=F.col("reg") - F.lit(lookback),
+                            aggregates={"v": ("min", view_struct)}, direction="forward", bucket=bucket)
+    lasts = segmented_scan(dviews, leads, ["device"], event_time=F.col("t"), probe_time=F.col("reg"),
+                           aggregates={"v": ("max", view_struct)}, direction="backward", bucket=bucket)
+    starts = (firsts.where(F.col("v.t") <= F.col("reg"))
+              .groupBy(F.lit("start").alias("from_state"), F.col("v.channel").alias("to_state"))
+              .agg(F.count(F.lit(1)).alias("steps")))
+    ends = (lasts.where(F.col("v.t") >= F.col("reg") - F.lit(lookback))
+            .groupBy(F.col("v.channel").alias("from_state"),
+                     F.when(F.col("signed"), F.lit("conversion")).otherwise(F.lit("null")).alias("to_state"))
+            .agg(F.count(F.lit(1)).alias("steps")))
+    nexts = next_in_order(dviews, ["device"], "t", ["log_file", "line_no"], ["channel"], "nxt", bucket)
+    changes = (nexts.where(F.col("nxt").isNotNull() & (F.col("nxt.channel") != F.col("channel"))
+                           & (F.col("nxt.t") <= F.col("t") + F.lit(lookback)))
+               .select("device", "log_file", "line_no", "t", "channel",
+                       F.col("nxt.t").alias("t_next"), F.col("nxt.channel").alias("next_channel")))
+    lead_events = leads.select("device", "reg")
+    covered = range_sums(lead_events, changes, ["device"], probe_key=["log_file", "line_no"],
+                         event_time=F.col("reg"), low=F.col("t_next"), high=F.col("t") + F.lit(lookback),
+                         sums={"leads": F.lit(1)}, bucket=bucket)
+    inner = (covered.where(F.col("leads") > 0)
+             .groupBy(F.col("channel").alias("from_state"), F.col("next_channel").alias("to_state"))
+             .agg(F.sum("leads").alias("steps")))
+    return starts.unionByName(ends).unionByName(inner)
+
+
+def _conversion_probability(counts: dict[tuple[str, str], int], removed: str | None) -> float:
+    states = ["start", *CHANNELS]
+    index = {s: i for i, s in enumerate(states)}
+    out_totals: dict[str, int] = {}
+    for (a, _), n in counts.items():
+        out_totals[a] = out_totals.get(a, 0) + n
+    q = np.zeros((len(states), len(states)))
+    r = np.zeros(len(states))
+    for (a, b), n in counts.items():
+        if a == removed or a not in index:
+            continue
+        p = n / out_totals[a]
+        if b == "conversion":
+            r[index[a]] += p
+        elif b == "null" or b == removed:
+            continue
+        else:
+            q[index[a], index[b]] += p
+    # Absorption probability x = Q x + r.
+    x = np.linalg.lstsq(np.eye(len(states)) - q, r, rcond=None)[0]
+    return float(x[index["start"]])
+
+
+def markov_chain_attribution(views: DataFrame, lead_states: DataFrame, lookback_days: int = LOOKBACK_DAYS,
+                             bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Conversions credited to channels by their removal effect in a first-order Markov chain."""
+    counts_df = markov_transition_counts(views, lead_states, lookback_days, bucket)
+    counts = {(r["from_state"], r["to_state"]): int(r["steps"]) for r in counts_df.collect()}
+    conversions = sum(n for (a, b), n in counts.items() if b == "conversion")
+    channels = sorted({a for (a, _) in counts if a != "start"} | {b for (a, b) in counts if a == "start"})
+    spark = counts_df.sparkSession
+    schema = "channel string, removal_effect double, share double, credited_conversions double"
+    base = _conversion_probability(counts, None) if counts else 0.0
+    if base <= 0:
+        return spark.createDataFrame([], schema)
+    effects = {c: 1.0 - _conversion_probability(counts, c) / base for c in channels}
+    total = sum(effects.values())
+    rows = [(c, e, e / total if total else None, (e / total) * conversions if total else None)
+            for c, e in effects.items()]
+    return spark.createDataFrame(rows, schema).orderBy("channel")
