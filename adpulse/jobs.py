@@ -253,3 +253,44 @@ def creative_leads(spark: SparkSession, folder: str) -> DataFrame:
 
 def decision_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.decision_latency_by_month(_lead_states(spark, folder))
+
+
+# --- traffic -----------------------------------------------------------------------------
+
+from adpulse.plans import traffic  # noqa: E402
+
+
+def referer_host_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.referer_host_traffic(_views(spark, folder))
+
+
+def paid_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.paid_share_by_day(_views(spark, folder))
+
+
+def top_devices_by_views(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.top_devices_by_views(_views(spark, folder), _lead_states(spark, folder))
+
+
+def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.daily_active_devices(_views(spark, folder))
+
+
+def sessionize_pageviews(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.sessionize_pageviews(_views(spark, folder))
+
+
+def session_summary_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.session_summary_by_channel(_views(spark, folder))
+
+
+def approx_distinct_devices_per_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.approx_distinct_devices_per_campaign(_views(spark, folder))
+
+
+def approx_top_referer_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.approx_top_referer_hosts(_views(spark, folder))
+
+
+def stratified_view_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.stratified_view_sample(_views(spark, folder))
