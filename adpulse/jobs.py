@@ -294,3 +294,66 @@ def approx_top_referer_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_view_sample(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.stratified_view_sample(_views(spark, folder))
+
+
+# --- models ----------------------------------------------------------------------------
+
+from adpulse.plans import modeling  # noqa: E402
+
+
+def campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.campaign_daily_performance(_views(spark, folder), _google_costs(spark, folder),
+                                            _facebook_costs(spark, folder))
+
+
+def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.spend_response_curve(_views(spark, folder), _lead_states(spark, folder),
+                                         _google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def lead_sign_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.lead_sign_propensity(_views(spark, folder), _lead_states(spark, folder))
+
+
+def creative_ctr_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.creative_ctr_forecast(_google_costs(spark, folder))
+
+
+# --- pipeline and serving -------------------------------------------------------------
+
+import os  # noqa: E402
+import uuid  # noqa: E402
+
+from adpulse.plans import pipeline  # noqa: E402
+from adpulse.session import checkpoint_dir  # noqa: E402
+from adpulse.sources import serving as serving_io  # noqa: E402
+
+
+def _scratch_root(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run's outputs, under the session's checkpoint folder.
+
+    When the session names no checkpoint folder (a local run), a new
+    temporary folder is made and recorded as the session's.
+    """
+    import tempfile
+
+    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="adpulse-"))
+    return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+
+
+def conform_to_serving_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.conformed_google_ads(Landing(spark, folder).google_feed)
+
+
+def refresh_marketing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.refresh_marketing_reports(spark, folder, _scratch_root(spark, "refresh"))
+
+
+def ingest_new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    root = _scratch_root(spark, "incremental")
+    tables = {name: land.table(name) for name in ("google_feed", "facebook_feed", "pageview_log", "lead_funnel")}
+    return pipeline.ingest_new_landing_files(spark, tables, root, os.path.join(root, "ledger"))
+
+
+del serving_io
