@@ -122,15 +122,15 @@ def range_sums(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
     """
     probe_cols = probes.columns
     tagged = probes.withColumn("_edge", F.array(
-        F.struct(F.lit(0).alias("side"), (high if direction == "backward" else low).alias("at")),
-        F.struct(F.lit(1).alias("side"),
-                 ((low - F.lit(1)) if direction == "backward" else (high + F.lit(1))).alias("at"))))
+        F.struct(F.lit(0).alias("_side"), (high if direction == "backward" else low).alias("_at")),
+        F.struct(F.lit(1).alias("_side"),
+                 ((low - F.lit(1)) if direction == "backward" else (high + F.lit(1))).alias("_at"))))
     edges = tagged.select(*probe_cols, F.inline("_edge"))
-    scanned = segmented_scan(events, edges, keys, event_time=event_time, probe_time=F.col("at"),
+    scanned = segmented_scan(events, edges, keys, event_time=event_time, probe_time=F.col("_at"),
                              aggregates={n: ("sum", e) for n, e in sums.items()},
                              direction=direction, bucket=bucket)
     # Two edge rows per probe: inner edge minus outer edge.
-    sign = F.when(F.col("side") == 0, F.lit(1)).otherwise(F.lit(-1))
+    sign = F.when(F.col("_side") == 0, F.lit(1)).otherwise(F.lit(-1))
     others = [c for c in probe_cols if c not in probe_key]
     totals = (scanned.groupBy(*probe_key)
               .agg(*[F.first(c).alias(c) for c in others],
