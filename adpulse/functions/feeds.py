@@ -29,14 +29,23 @@ _DAY_PATTERN = (
 )
 
 
+CORRUPT = "_corrupt_record"
+
+
 def doc_fields(doc: Column, fields: tuple[str, ...]) -> Column:
     """Struct of the named top-level fields as raw text.
 
-    NULL when the document is not one JSON object; a missing field or JSON
-    null gives a NULL field.
+    Every field is NULL when the document is not one JSON object (the text
+    then lands in ``_corrupt_record``); a missing field or JSON null gives a
+    NULL field.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in fields])
-    return F.from_json(doc, schema, {"mode": "PERMISSIVE"})
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*fields, CORRUPT)])
+    return F.from_json(doc, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_json_object(doc: Column) -> Column:
+    """True when the document parses as one JSON object."""
+    return doc_fields(doc, ())[CORRUPT].isNull()
 
 
 def json_decimal(raw: Column) -> Column:
