@@ -7,9 +7,16 @@ holds one Parquet dataset per landing table (see ``adpulse.sources.landing``).
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans import ingest, reports
+from adpulse.plans import (
+    attribution, audits, current, funnel, ingest, modeling, pipeline, reports, spend, traffic,
+)
+from adpulse.session import checkpoint_dir
 from adpulse.sources.landing import Landing
 
 
@@ -67,8 +74,6 @@ def most_effective_leads(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- current tables -------------------------------------------------------------
 
-from adpulse.plans import current, spend  # noqa: E402
-
 
 def _google_costs(spark, folder):
     return current.upsert_google_costs(Landing(spark, folder).google_feed)
@@ -146,8 +151,6 @@ def spend_by_normalized_creative_name(spark: SparkSession, folder: str) -> DataF
 
 # --- audits -------------------------------------------------------------------------
 
-from adpulse.plans import audits  # noqa: E402
-
 
 def _landing4(spark, folder):
     land = Landing(spark, folder)
@@ -193,8 +196,6 @@ def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- attribution ---------------------------------------------------------------------
 
-from adpulse.plans import attribution  # noqa: E402
-
 
 def first_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.first_touch_attribution(_views(spark, folder), _lead_states(spark, folder))
@@ -230,8 +231,6 @@ def markov_chain_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- funnel ----------------------------------------------------------------------------
 
-from adpulse.plans import funnel  # noqa: E402
-
 
 def funnel_conversion_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.funnel_conversion_by_channel(_views(spark, folder), _lead_states(spark, folder))
@@ -257,8 +256,6 @@ def decision_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- traffic -----------------------------------------------------------------------------
 
-from adpulse.plans import traffic  # noqa: E402
-
 
 def referer_host_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.referer_host_traffic(_views(spark, folder))
@@ -298,8 +295,6 @@ def stratified_view_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- models ----------------------------------------------------------------------------
 
-from adpulse.plans import modeling  # noqa: E402
-
 
 def campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     return spend.campaign_daily_performance(_views(spark, folder), _google_costs(spark, folder),
@@ -312,6 +307,7 @@ def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lead_sign_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    _ensure_checkpoint_dir(spark)
     return modeling.lead_sign_propensity(_views(spark, folder), _lead_states(spark, folder))
 
 
@@ -321,12 +317,12 @@ def creative_ctr_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- pipeline and serving -------------------------------------------------------------
 
-import os  # noqa: E402
-import uuid  # noqa: E402
 
-from adpulse.plans import pipeline  # noqa: E402
-from adpulse.session import checkpoint_dir  # noqa: E402
-from adpulse.sources import serving as serving_io  # noqa: E402
+def _ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a new temporary one only when none is set."""
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return checkpoint_dir(spark)
+    return checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="adpulse-"))
 
 
 def _scratch_root(spark: SparkSession, label: str) -> str:
@@ -335,10 +331,7 @@ def _scratch_root(spark: SparkSession, label: str) -> str:
     When the session names no checkpoint folder (a local run), a new
     temporary folder is made and recorded as the session's.
     """
-    import tempfile
-
-    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="adpulse-"))
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+    return os.path.join(_ensure_checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def conform_to_serving_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,4 +349,3 @@ def ingest_new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.ingest_new_landing_files(spark, tables, root, os.path.join(root, "ledger"))
 
 
-del serving_io

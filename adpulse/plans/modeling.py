@@ -9,6 +9,7 @@ from adpulse.functions.pageviews import PAID_CHANNELS
 from adpulse.operators.asof import DEFAULT_BUCKET, segmented_scan
 from adpulse.plans.attribution import LOOKBACK_DAYS, dated_views, last_touches
 from adpulse.plans.spend import cost_rows
+from adpulse.session import checkpoint_dir
 
 
 def spend_response_curve(views: DataFrame, lead_states: DataFrame, google_costs: DataFrame,
@@ -98,7 +99,11 @@ def lead_sign_propensity(views: DataFrame, lead_states: DataFrame, holdout_days:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = lead_features(views, lead_states)
+    # Fitting reads the features several times (scaling, iterations,
+    # scoring); a reliable checkpoint in the shared folder cuts the lineage
+    # so the device-timeline scans run once.
+    checkpoint_dir(views.sparkSession)
+    features = lead_features(views, lead_states).checkpoint(eager=True)
     latest = features.agg(F.max("registered_at").alias("m")).first()["m"]
     if latest is None:
         return features.select("lead_id", "device", "registered_at", "label",

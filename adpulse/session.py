@@ -37,6 +37,9 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
     spark.conf.set("spark.checkpoint.dir", fallback)
