@@ -23,6 +23,7 @@ from adpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, micros
 from adpulse.functions.pageviews import OTHER, PAID_CHANNELS, SEARCH, SOCIAL
 from adpulse.operators.asof import DEFAULT_BUCKET, range_sums, segmented_scan, next_in_order
 from adpulse.operators.quantiles import median_and_p90
+from adpulse.session import materialize
 
 LOOKBACK_DAYS = 30
 HALF_LIFE_DAYS = 7.0
@@ -124,8 +125,8 @@ def linear_attribution(views: DataFrame, lead_states: DataFrame,
     1/n (and signed/n, revenue/n) over the leads whose window holds it.
     """
     lookback = lookback_days * MICROS_PER_DAY
-    touches = paid_touches(views)
-    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
+    touches = materialize(paid_touches(views))
+    leads = materialize(registered_leads(lead_states).where(F.col("device").isNotNull()))
     counted = range_sums(touches, leads, ["device"], probe_key=["lead_id"],
                          event_time=F.col("t"), low=F.col("reg") - F.lit(lookback), high=F.col("reg"),
                          sums={"n": F.lit(1)}, bucket=bucket)
@@ -155,14 +156,14 @@ def time_decay_attribution(views: DataFrame, lead_states: DataFrame,
     """
     lookback = lookback_days * MICROS_PER_DAY
     half_life = half_life_days * MICROS_PER_DAY
-    touches = paid_touches(views)
+    touches = materialize(paid_touches(views))
     anchor_row = touches.agg(F.min("t").alias("a")).first()
     if anchor_row is None or anchor_row["a"] is None:
         anchor = 0
     else:
         anchor = int(anchor_row["a"])
     growth = F.pow(F.lit(2.0), (F.col("t") - F.lit(anchor)) / F.lit(half_life))
-    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
+    leads = materialize(registered_leads(lead_states).where(F.col("device").isNotNull()))
     normalised = range_sums(touches.withColumn("g", growth), leads, ["device"], probe_key=["lead_id"],
                             event_time=F.col("t"), low=F.col("reg") - F.lit(lookback), high=F.col("reg"),
                             sums={"n": F.lit(1), "z": F.col("g")}, bucket=bucket, direction="backward")
@@ -293,8 +294,8 @@ def markov_transition_counts(views: DataFrame, lead_states: DataFrame, lookback_
     range sum over the device's leads -- journeys are never materialised.
     """
     lookback = lookback_days * MICROS_PER_DAY
-    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
-    dviews = dated_views(views)
+    leads = materialize(registered_leads(lead_states).where(F.col("device").isNotNull()))
+    dviews = materialize(dated_views(views))
     view_struct = F.struct("t", "log_file", "line_no", "channel")
     firsts = segmented_scan(dviews, leads, ["device"], event_time=F.col("t"),
                             probe_time=F.col("reg") - F.lit(lookback),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering of event times, adaptive query
 # execution (runtime broadcast of small join sides, skew-join splitting,
@@ -36,6 +36,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
@@ -45,3 +47,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one input feeds several passes (multi-pass order statistics,
+    several scans over one device timeline): the upstream plan -- parsing,
+    de-duplication -- then runs once instead of once per pass, and a lost
+    executor does not force it to rerun.  Without a configured checkpoint
+    folder the frame is returned as it is and recomputed per pass.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    return df
