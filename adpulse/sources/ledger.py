@@ -1,27 +1,29 @@
-"""Incremental loading of landing files with a durable ledger.
+"""Incremental loading of landing files with a durable ledger as commit point.
 
 A file is loaded at most once.  Each run:
 
-1. reads the ledger (one row per (source_table, file) already loaded);
+1. reads the ledger (one row per (source_table, file) already loaded, with
+   the id of the run that loaded it);
 2. picks the landing files not in it;
-3. writes their parsed rows into the raw table, partitioned by file, with
-   dynamic partition overwrite -- rewriting a file's partition replaces it,
-   so a run that stopped after step 3 and is repeated writes the same rows
-   again instead of doubling them;
-4. appends the new files to the ledger.
-
-A stop between 3 and 4 therefore loses nothing and doubles nothing: the
-next run sees the files as new and overwrites their partitions.
+3. writes their parsed rows, copies collapsed, into a new directory
+   ``run=<id>`` of the raw table;
+4. appends the new files, with the run id, to the ledger.
+
+Readers only see raw rows whose (file, run) is in the ledger.  A run that
+stops after step 3 leaves a directory no reader sees; the next run loads the
+same files again under its own id.  Nothing is lost and nothing doubles, and
+each run writes one directory instead of one per file.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-LEDGER_SCHEMA = "source_table string, file string, lines bigint"
-FILE_PARTITION = "landing_file"
+LEDGER_SCHEMA = "source_table string, file string, lines bigint, run string"
+RUN_COLUMN = "run"
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -39,22 +41,32 @@ def load_new_files(spark: SparkSession, source_table: str, landing: DataFrame, f
     """Load the files of one landing table that the ledger does not list yet.
 
     ``parse`` turns landing rows into raw rows (it must keep
-    ``file_column`` and ``line_no``).  Copies of a line collapse.  Returns
-    the ledger rows added by this run.
+    ``file_column`` and ``line_no``).  Returns the ledger rows of this table.
     """
+    run = uuid.uuid4().hex
     ledger = read_ledger(spark, ledger_path).where(F.col("source_table") == source_table)
     new_rows = landing.join(ledger.select(F.col("file").alias(file_column)), file_column, "left_anti")
+    # The new-file list reads the ledger it is appended to: pin it first
+    # (a reliable checkpoint in the shared checkpoint folder).
     new_files = (new_rows.groupBy(F.col(file_column).alias("file"))
                  .agg(F.countDistinct("line_no").alias("lines"))
-                 .select(F.lit(source_table).alias("source_table"), "file", "lines"))
+                 .select(F.lit(source_table).alias("source_table"), "file", "lines",
+                         F.lit(run).alias(RUN_COLUMN))
+                 .checkpoint(eager=True))
+    if new_files.isEmpty():
+        return read_ledger(spark, ledger_path).where(F.col("source_table") == source_table)
     parsed = parse(new_rows.dropDuplicates([file_column, "line_no"]))
-    (parsed.withColumn(FILE_PARTITION, F.col(file_column))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(FILE_PARTITION).parquet(raw_path))
+    parsed.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/{RUN_COLUMN}={run}")
     if before_ledger_commit is not None:
         before_ledger_commit()
-    # The new-file list reads the ledger it is appended to: pin it first
-    # (a reliable checkpoint in the shared checkpoint folder).
-    added = new_files.checkpoint(eager=True)
-    added.write.mode("append").parquet(ledger_path)
+    new_files.write.mode("append").parquet(ledger_path)
     return read_ledger(spark, ledger_path).where(F.col("source_table") == source_table)
+
+
+def read_committed(spark: SparkSession, raw_path: str, ledger_path: str, source_table: str,
+                   file_column: str) -> DataFrame:
+    """The raw rows of committed runs only (one row per loaded line)."""
+    committed = (read_ledger(spark, ledger_path).where(F.col("source_table") == source_table)
+                 .select(F.col("file").alias(file_column), RUN_COLUMN))
+    rows = spark.read.parquet(raw_path)
+    return rows.join(committed, [file_column, RUN_COLUMN], "left_semi").drop(RUN_COLUMN)
