@@ -176,6 +176,200 @@ SELECT source_table, file, CAST(COUNT(*) AS BIGINT) AS lines, CAST(MAX(n) AS INT
 FROM per_line GROUP BY 1, 2 HAVING MAX(n) > 1
 """
 
+
+
+# Refined pageviews: one row per (log_file, line_no), ids read to their delimiter.
+CLEAN_PAGEVIEWS = r"""
+WITH lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY log_file, line_no ORDER BY received_at) AS copy
+    FROM pageview_log WHERE line <> '') d WHERE copy = 1
+), parts AS (
+  SELECT log_file, line_no, received_at, logged_at,
+         NULLIF(string_split(line, '|')[1], '') AS f1,
+         NULLIF(string_split(line, '|')[2], '') AS f2,
+         NULLIF(string_split(line, '|')[3], '') AS f3
+  FROM lines
+), fields AS (
+  SELECT log_file, line_no, received_at, logged_at, f1,
+         NULLIF(trim(regexp_extract(f2, '(?s)^[^:]*:(.*)$', 1)), '') AS device,
+         NULLIF(trim(regexp_extract(f3, '(?s)^[^:]*:(.*)$', 1)), '') AS referer
+  FROM parts
+)
+SELECT log_file, line_no, received_at, logged_at, device,
+       CASE WHEN referer <> '-' THEN referer END AS referer,
+       TRY_CAST(NULLIF(regexp_extract(f1, 'ad_creative_id=([0-9]*)', 1), '') AS BIGINT) AS creative_id,
+       TRY_CAST(NULLIF(regexp_extract(f1, 'campaign_id=([0-9]*)', 1), '') AS BIGINT) AS campaign_id,
+       CASE WHEN contains(coalesce(f1, ''), 'ad_creative_id=') THEN 'search'
+            WHEN contains(coalesce(f1, ''), 'campaign_id=') THEN 'social' ELSE 'other' END AS channel
+FROM fields
+"""
+
+# Current search cost per (creative, day): the latest pull wins; exact 4-place cost.
+UPSERT_GOOGLE_COSTS = r"""
+WITH raw AS (""" + RAW_GOOGLE_ADS.replace(
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 0) AS DECIMAL(10,0)) AS cost",
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) AS cost") + r"""),
+keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY ad_creative_id, date
+                               ORDER BY pulled_at DESC, feed_file DESC, line_no DESC) AS rank_in_key,
+         CAST(count(DISTINCT pulled_at) OVER (PARTITION BY ad_creative_id, date) AS INTEGER) AS pulls
+  FROM raw WHERE ad_creative_id IS NOT NULL AND date IS NOT NULL
+)
+SELECT ad_creative_id, date, ad_creative_name, google_campaign_id, google_campaign_name, clicks, cost,
+       impressions, pulled_at, pulls
+FROM keyed WHERE rank_in_key = 1
+"""
+
+# Current social cost per (campaign, day): the latest pull wins; exact 4-place cost.
+UPSERT_FACEBOOK_COSTS = r"""
+WITH raw AS (""" + RAW_FACEBOOK_ADS.replace(
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 0) AS DECIMAL(10,0)) AS cost",
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) AS cost") + r"""),
+keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY facebook_campaign_id, date
+                               ORDER BY pulled_at DESC, feed_file DESC, line_no DESC) AS rank_in_key,
+         CAST(count(DISTINCT pulled_at) OVER (PARTITION BY facebook_campaign_id, date) AS INTEGER) AS pulls
+  FROM raw WHERE facebook_campaign_id IS NOT NULL AND date IS NOT NULL
+)
+SELECT facebook_campaign_id, date, facebook_campaign_name, clicks, cost, impressions, pulled_at, pulls
+FROM keyed WHERE rank_in_key = 1
+"""
+
+_UTC_TIME = r"""CASE WHEN regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?$')
+            THEN TRY_CAST(replace({c}, 'T', ' ') || '+00' AS TIMESTAMPTZ) END"""
+
+# Current state per lead: the row of its latest export, times as UTC instants.
+UPSERT_LEAD_STATES = r"""
+WITH parts AS (
+  SELECT export_file, line_no, exported_at, string_split(line, ',') AS p
+  FROM lead_funnel WHERE line <> ''
+), f AS (
+  SELECT export_file, line_no, exported_at,
+         NULLIF(p[1], '') AS device_id, TRY_CAST(NULLIF(p[2], '') AS BIGINT) AS lead_id,
+         NULLIF(p[3], '') AS registered_at, NULLIF(p[4], '') AS credit_decision,
+         NULLIF(p[5], '') AS credit_decision_at, NULLIF(p[6], '') AS signed_at,
+         TRY_CAST(NULLIF(p[7], '') AS DECIMAL(15,2)) AS revenue
+  FROM parts
+), typed AS (
+  SELECT export_file, line_no, exported_at, device_id, lead_id,
+         """ + _UTC_TIME.format(c="registered_at") + r""" AS registered_at,
+         credit_decision,
+         """ + _UTC_TIME.format(c="credit_decision_at") + r""" AS credit_decision_at,
+         """ + _UTC_TIME.format(c="signed_at") + r""" AS signed_at,
+         revenue
+  FROM f WHERE lead_id IS NOT NULL
+), keyed AS (
+  SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY exported_at DESC, export_file DESC, line_no DESC) AS r,
+         CAST(count(DISTINCT export_file) OVER (PARTITION BY lead_id) AS INTEGER) AS exports
+  FROM typed
+)
+SELECT lead_id, device_id, registered_at, credit_decision, credit_decision_at, signed_at, revenue,
+       exported_at, exports
+FROM keyed WHERE r = 1
+"""
+
+
+def _with_current(body: str) -> str:
+    return (f"WITH google_costs AS ({UPSERT_GOOGLE_COSTS}), facebook_costs AS ({UPSERT_FACEBOOK_COSTS}), "
+            f"views AS ({CLEAN_PAGEVIEWS}), leads AS ({UPSERT_LEAD_STATES}), "
+            "cost_rows AS (SELECT 'search' AS channel, google_campaign_id AS campaign_id, "
+            "google_campaign_name AS campaign_name, date, clicks, cost, impressions FROM google_costs "
+            "UNION ALL SELECT 'social', facebook_campaign_id, facebook_campaign_name, date, clicks, cost, "
+            f"impressions FROM facebook_costs) {body}")
+
+
+# Exact spend, clicks and impressions per channel, campaign id and name.
+CAMPAIGN_SPEND = _with_current("""
+SELECT channel, campaign_id, campaign_name, CAST(SUM(cost) AS DECIMAL(28,4)) AS spend,
+       CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(impressions) AS BIGINT) AS impressions
+FROM cost_rows WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+# Exact spend, clicks and impressions per network and day.
+DAILY_SPEND_BY_CHANNEL = _with_current("""
+SELECT channel, date, CAST(SUM(cost) AS DECIMAL(28,4)) AS spend,
+       CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(impressions) AS BIGINT) AS impressions
+FROM cost_rows GROUP BY 1, 2
+""")
+
+# Views per UTC day and channel with the paid share.
+PAID_SHARE_BY_DAY = _with_current("""
+SELECT strftime(timezone('UTC', logged_at), '%Y-%m-%d') AS date, CAST(COUNT(*) AS BIGINT) AS views,
+       CAST(COUNT(*) FILTER (WHERE channel = 'search') AS BIGINT) AS search_views,
+       CAST(COUNT(*) FILTER (WHERE channel = 'social') AS BIGINT) AS social_views,
+       CAST(COUNT(*) FILTER (WHERE channel = 'other') AS BIGINT) AS other_views,
+       (COUNT(*) FILTER (WHERE channel IN ('search', 'social')))::DOUBLE / COUNT(*) AS paid_share
+FROM views WHERE logged_at IS NOT NULL GROUP BY 1
+""")
+
+# Views, distinct devices and paid views per referring host.
+REFERER_HOST_TRAFFIC = _with_current(r"""
+SELECT lower(CASE WHEN contains(referer, '://') THEN regexp_extract(referer, '(?s)://([^/?:]*)', 1)
+                  ELSE referer END) AS host,
+       CAST(COUNT(*) AS BIGINT) AS views, CAST(COUNT(DISTINCT device) AS BIGINT) AS devices,
+       CAST(COUNT(*) FILTER (WHERE channel IN ('search', 'social')) AS BIGINT) AS paid_views
+FROM views GROUP BY 1
+""")
+
+# Active, new and returning devices per UTC day.
+DAILY_ACTIVE_DEVICES = _with_current("""
+SELECT a.date, CAST(COUNT(*) AS BIGINT) AS active_devices,
+       CAST(COUNT(*) FILTER (WHERE f.first_date = a.date) AS BIGINT) AS new_devices,
+       CAST(COUNT(*) FILTER (WHERE f.first_date <> a.date) AS BIGINT) AS returning_devices
+FROM (SELECT DISTINCT device, strftime(timezone('UTC', logged_at), '%Y-%m-%d') AS date
+      FROM views WHERE device IS NOT NULL AND logged_at IS NOT NULL) a
+JOIN (SELECT device, MIN(strftime(timezone('UTC', logged_at), '%Y-%m-%d')) AS first_date
+      FROM views WHERE device IS NOT NULL AND logged_at IS NOT NULL GROUP BY 1) f USING (device)
+GROUP BY 1
+""")
+
+# Leads credited to their earliest / latest paid touch in the 30 days before registering.
+_TOUCH_PAIRS = """
+SELECT l.lead_id, l.signed_at, l.revenue, v.channel, v.campaign_id, v.logged_at, v.log_file, v.line_no
+FROM leads l JOIN views v ON v.device = l.device_id
+WHERE l.registered_at IS NOT NULL AND v.channel IN ('search', 'social') AND v.campaign_id IS NOT NULL
+  AND v.logged_at IS NOT NULL AND v.logged_at >= l.registered_at - INTERVAL 30 DAYS
+  AND v.logged_at <= l.registered_at
+"""
+
+
+def _touch_credit(order: str) -> str:
+    return _with_current(f"""
+SELECT channel, campaign_id, CAST(COUNT(*) AS BIGINT) AS leads,
+       CAST(COUNT(*) FILTER (WHERE signed_at IS NOT NULL) AS BIGINT) AS signed_leads,
+       CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(25,2)) AS revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY {order}) AS r FROM ({_TOUCH_PAIRS}) p) t
+WHERE r = 1 GROUP BY 1, 2
+""")
+
+
+FIRST_TOUCH_ATTRIBUTION = _touch_credit("logged_at, log_file, line_no")
+LAST_TOUCH_ATTRIBUTION = _touch_credit("logged_at DESC, log_file DESC, line_no DESC")
+
+# Distinct leads, approvals and signings among devices that saw each creative.
+CREATIVE_LEADS = _with_current("""
+SELECT v.creative_id, CAST(COUNT(DISTINCT l.lead_id) AS BIGINT) AS leads,
+       CAST(COUNT(DISTINCT l.lead_id) FILTER (WHERE l.credit_decision = 'A') AS BIGINT) AS approved_leads,
+       CAST(COUNT(DISTINCT l.lead_id) FILTER (WHERE l.signed_at IS NOT NULL) AS BIGINT) AS signed_leads
+FROM views v JOIN leads l ON l.device_id = v.device
+WHERE v.creative_id IS NOT NULL GROUP BY 1
+""")
+
+# Median and p90 hours from registration to decision per month and decision code.
+DECISION_LATENCY_BY_MONTH = _with_current("""
+SELECT month, credit_decision, CAST(COUNT(*) AS BIGINT) AS leads,
+       (MAX(hours) FILTER (WHERE r = (n + 1) // 2) + MAX(hours) FILTER (WHERE r = (n + 2) // 2)) / 2 AS median_hours,
+       MAX(hours) FILTER (WHERE r = (9 * n + 9) // 10) AS p90_hours
+FROM (SELECT *, row_number() OVER (PARTITION BY month, credit_decision ORDER BY hours) AS r,
+             COUNT(*) OVER (PARTITION BY month, credit_decision) AS n
+      FROM (SELECT strftime(timezone('UTC', registered_at), '%Y-%m') AS month, credit_decision,
+                   (epoch_us(credit_decision_at) - epoch_us(registered_at)) / 3600000000.0 AS hours
+            FROM leads WHERE registered_at IS NOT NULL AND credit_decision IS NOT NULL
+              AND credit_decision_at IS NOT NULL) h) ranked
+GROUP BY 1, 2
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "ingest_google_ads": RAW_GOOGLE_ADS,
@@ -187,4 +381,17 @@ REFERENCE_SQL = {
     "most_effective_clicks": MOST_EFFECTIVE_CLICKS,
     "most_effective_leads": MOST_EFFECTIVE_LEADS,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "clean_pageviews": CLEAN_PAGEVIEWS,
+    "upsert_google_costs": UPSERT_GOOGLE_COSTS,
+    "upsert_facebook_costs": UPSERT_FACEBOOK_COSTS,
+    "upsert_lead_states": UPSERT_LEAD_STATES,
+    "campaign_spend": CAMPAIGN_SPEND,
+    "daily_spend_by_channel": DAILY_SPEND_BY_CHANNEL,
+    "paid_share_by_day": PAID_SHARE_BY_DAY,
+    "referer_host_traffic": REFERER_HOST_TRAFFIC,
+    "daily_active_devices": DAILY_ACTIVE_DEVICES,
+    "first_touch_attribution": FIRST_TOUCH_ATTRIBUTION,
+    "last_touch_attribution": LAST_TOUCH_ATTRIBUTION,
+    "creative_leads": CREATIVE_LEADS,
+    "decision_latency_by_month": DECISION_LATENCY_BY_MONTH,
 }

@@ -2,45 +2,14 @@
 
 import pytest
 
-from adpulse.plans import ingest, reports
-from adpulse.plans.audits import duplicate_deliveries
+from adpulse import jobs
 from adpulse.plans.reference_sql import REFERENCE_SQL
-from adpulse.sources.landing import Landing
 from tests.compare import assert_same_rows, duckdb_frame
 
 
-def _raw(land):
-    return {
-        "google_ads": ingest.ingest_google_ads(land.google_feed),
-        "facebook_ads": ingest.ingest_facebook_ads(land.facebook_feed),
-        "pageviews": ingest.ingest_pageviews(land.pageview_log),
-        "customer_lead_funnel": ingest.ingest_lead_funnel(land.lead_funnel),
-    }
-
-
-def _job(name, land):
-    raw = _raw(land)
-    if name.startswith("ingest_"):
-        table = {"ingest_google_ads": "google_ads", "ingest_facebook_ads": "facebook_ads",
-                 "ingest_pageviews": "pageviews", "ingest_lead_funnel": "customer_lead_funnel"}[name]
-        return raw[table]
-    if name == "most_expensive_campaign":
-        return reports.most_expensive_campaign(raw["google_ads"], raw["facebook_ads"])
-    if name == "most_profitable_campaign":
-        return reports.most_profitable_campaign(raw["customer_lead_funnel"], raw["pageviews"],
-                                                raw["google_ads"], raw["facebook_ads"])
-    if name == "most_effective_clicks":
-        return reports.most_effective_clicks(raw["pageviews"], raw["google_ads"])
-    if name == "most_effective_leads":
-        return reports.most_effective_leads(raw["customer_lead_funnel"], raw["pageviews"], raw["google_ads"])
-    if name == "duplicate_deliveries":
-        return duplicate_deliveries(land.google_feed, land.facebook_feed, land.pageview_log, land.lead_funnel)
-    raise KeyError(name)
-
-
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
     expected = duckdb_frame(folder, REFERENCE_SQL[name])
-    assert_same_rows(_job(name, Landing(spark, folder)), expected)
+    assert_same_rows(getattr(jobs, name)(spark, folder), expected)
