@@ -117,24 +117,33 @@ def approx_distinct_devices_per_campaign(views: DataFrame, rsd: float = 0.01) ->
             .orderBy("channel", "campaign_id"))
 
 
+def _merge_summary(summary: pd.Series, counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries merge: add counters, then subtract the (counters+1)-th largest and keep positives."""
+    merged = summary.add(counts, fill_value=0)
+    if len(merged) > counters:
+        cut = merged.nlargest(counters + 1).iloc[-1]
+        merged = merged[merged > cut] - cut
+    return merged
+
+
 def _misra_gries(batches, counters: int):
-    """Per-partition Misra-Gries summary: at most ``counters`` (host, count) rows plus the row total."""
-    table: dict[str, int] = {}
+    """Per-partition Misra-Gries summary of the ``host`` column, one Arrow batch at a time.
+
+    Each batch is first counted with a vectorised ``value_counts`` and then
+    merged into the running summary, so Python never loops over rows.
+    Emits at most ``counters`` (host, count) rows plus one row holding the
+    partition's row total.
+    """
+    summary = pd.Series(dtype="int64")
     total = 0
     for batch in batches:
-        for host in batch["host"]:
-            total += 1
-            if host in table:
-                table[host] += 1
-            elif len(table) < counters:
-                table[host] = 1
-            else:
-                for key in list(table):
-                    table[key] -= 1
-                    if table[key] == 0:
-                        del table[key]
-    rows = [(h, c, 0) for h, c in table.items()] + [(None, 0, total)]
-    yield pd.DataFrame(rows, columns=["host", "count", "total"])
+        hosts = batch["host"]
+        total += len(hosts)
+        summary = _merge_summary(summary, hosts.value_counts(), counters)
+    rows = pd.DataFrame({"host": summary.index.astype(object), "count": summary.to_numpy(dtype="int64"),
+                         "total": 0})
+    yield pd.concat([rows, pd.DataFrame({"host": [None], "count": [0], "total": [total]})],
+                    ignore_index=True)
 
 
 def approx_top_referer_hosts(views: DataFrame, counters: int = 1000, top: int = 20) -> DataFrame:
