@@ -159,13 +159,14 @@ def approx_top_referer_hosts(views: DataFrame, counters: int = 1000, top: int =
     summaries = hosts.mapInPandas(lambda it: _misra_gries(it, counters),
                                   "host string, count long, total long")
     merged = summaries.groupBy("host").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    totals = merged.where(F.col("host").isNull()).select(F.col("total").alias("n"))
+    # The merged summary has at most partitions x counters rows; N and the
+    # merge cut are two numbers, read on the driver.
+    n = merged.where(F.col("host").isNull()).agg(F.sum("total")).first()[0] or 0
     counted = merged.where(F.col("host").isNotNull())
-    cut = (counted.orderBy(F.col("count").desc()).limit(counters + 1)
-           .agg(F.when(F.count(F.lit(1)) > counters, F.min("count")).otherwise(F.lit(0)).alias("cut")))
-    estimates = (counted.crossJoin(F.broadcast(cut)).crossJoin(F.broadcast(totals))
-                 .select("host", (F.col("count") - F.col("cut")).alias("views_estimate"), "n")
-                 .where(F.col("views_estimate") * 50 >= F.col("n")))
+    largest = [r["count"] for r in counted.orderBy(F.col("count").desc()).limit(counters + 1).collect()]
+    cut = largest[counters] if len(largest) > counters else 0
+    estimates = (counted.select("host", (F.col("count") - F.lit(cut)).alias("views_estimate"))
+                 .where(F.col("views_estimate") * 50 >= F.lit(n)))
     best = estimates.orderBy(F.col("views_estimate").desc(), F.col("host").asc()).limit(top)
     window = Window.orderBy(F.col("views_estimate").desc(), F.col("host").asc())
     return best.select("host", "views_estimate", F.row_number().over(window).cast("int").alias("rank"))

@@ -40,3 +40,8 @@ def test_sessions_window_is_bucketed(land):
     plan = _plan(traffic.sessionize_pageviews(current.clean_pageviews(land.pageview_log)))
     assert "_bucket" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_heavy_hitters_have_no_cross_join(land):
+    plan = _plan(traffic.approx_top_referer_hosts(current.clean_pageviews(land.pageview_log)))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
