@@ -119,3 +119,27 @@ def test_creative_leads_and_funnel(inputs):
     for channel, part in linked.groupby("channel"):
         assert rates[channel]["leads"] == part.lead_id.nunique()
         assert rates[channel]["signed"] == part[part.signed_at.notna()].lead_id.nunique()
+
+
+def test_lead_window_stats_match_brute_force(inputs):
+    from pyspark.sql import functions as F
+
+    from adpulse.functions.dates import micros
+    from adpulse.streaming.view_lead import lead_window_stats
+
+    views, leads, pv, pl = inputs
+    dv = (views.where(F.col("device").isNotNull() & F.col("logged_at").isNotNull())
+          .select("device", micros(F.col("logged_at")).alias("t"), "log_file", "line_no", "channel",
+                  "campaign_id", "logged_at"))
+    lv = (leads.where(F.col("registered_at").isNotNull() & F.col("device_id").isNotNull())
+          .select("lead_id", F.col("device_id").alias("device"), micros(F.col("registered_at")).alias("t"),
+                  "registered_at"))
+    got = {r["lead_id"]: r for r in lead_window_stats(dv, lv).collect()}
+    pairs = brute.window_pairs(pl, brute.dated(pv), days=7)
+    for lead_id, part in pairs.groupby("lead_id"):
+        r = got[lead_id]
+        assert r["views"] == len(part)
+        assert r["paid_views"] == int(part.channel.isin(["search", "social"]).sum())
+        assert r["campaigns"] == part.campaign_id.dropna().nunique()
+        assert r["first_view_at"] == part.logged_at.min() and r["last_view_at"] == part.logged_at.max()
+    assert len(got) == pairs.lead_id.nunique()
