@@ -370,6 +370,150 @@ FROM (SELECT *, row_number() OVER (PARTITION BY month, credit_decision ORDER BY
 GROUP BY 1, 2
 """)
 
+# Clicks, impressions, exact cost, CTR and CPC per creative; name from its latest day.
+CREATIVE_CLICKS = _with_current("""
+SELECT ad_creative_id,
+       arg_min(ad_creative_name, (-epoch(CAST(date AS DATE)), ad_creative_name)) FILTER (WHERE ad_creative_name IS NOT NULL) AS ad_creative_name,
+       CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(impressions) AS BIGINT) AS impressions,
+       CAST(SUM(cost) AS DECIMAL(28,4)) AS cost,
+       CASE WHEN SUM(impressions) <> 0 THEN SUM(clicks)::DOUBLE / SUM(impressions) END AS ctr,
+       CASE WHEN SUM(clicks) <> 0 THEN SUM(cost)::DOUBLE / SUM(clicks) END AS cpc
+FROM google_costs GROUP BY 1
+""")
+
+# Names carried by renamed campaigns, with first and last day and day count.
+CAMPAIGN_NAME_HISTORY = _with_current("""
+SELECT channel, campaign_id, campaign_name, MIN(date) AS first_date, MAX(date) AS last_date,
+       CAST(COUNT(DISTINCT date) AS BIGINT) AS days
+FROM cost_rows
+WHERE campaign_id IS NOT NULL AND (channel, campaign_id) IN (
+  SELECT channel, campaign_id FROM (SELECT DISTINCT channel, campaign_id, campaign_name FROM cost_rows
+                                    WHERE campaign_id IS NOT NULL) n
+  GROUP BY 1, 2 HAVING COUNT(*) >= 2)
+GROUP BY 1, 2, 3
+""")
+
+# Weekly spend per campaign (Monday weeks) and change from the previous week.
+WEEK_OVER_WEEK_SPEND = _with_current("""
+SELECT w.channel, w.campaign_id, w.week_start, w.spend, COALESCE(p.spend, 0)::DECIMAL(28,4) AS prev_spend,
+       CAST(w.spend - COALESCE(p.spend, 0) AS DECIMAL(29,4)) AS change,
+       CASE WHEN COALESCE(p.spend, 0) <> 0 THEN (w.spend - p.spend)::DOUBLE / p.spend::DOUBLE END AS change_pct
+FROM (SELECT channel, campaign_id, strftime(date_trunc('week', CAST(date AS DATE)), '%Y-%m-%d') AS week_start,
+             CAST(COALESCE(SUM(cost), 0) AS DECIMAL(28,4)) AS spend
+      FROM cost_rows WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3) w
+LEFT JOIN (SELECT channel, campaign_id, strftime(date_trunc('week', CAST(date AS DATE)) + INTERVAL 7 DAYS, '%Y-%m-%d') AS week_start,
+                  CAST(COALESCE(SUM(cost), 0) AS DECIMAL(28,4)) AS spend
+           FROM cost_rows WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3) p
+  USING (channel, campaign_id, week_start)
+""")
+
+# Distinct leads, decisions, approvals, signings and revenue per traffic channel of the device.
+FUNNEL_CONVERSION_BY_CHANNEL = _with_current("""
+SELECT channel, CAST(COUNT(*) AS BIGINT) AS leads,
+       CAST(COUNT(*) FILTER (WHERE credit_decision IN ('A', 'D')) AS BIGINT) AS decided,
+       CAST(COUNT(*) FILTER (WHERE credit_decision = 'A') AS BIGINT) AS approved,
+       CAST(COUNT(*) FILTER (WHERE signed_at IS NOT NULL) AS BIGINT) AS signed,
+       CAST(SUM(revenue) FILTER (WHERE signed_at IS NOT NULL) AS DECIMAL(25,2)) AS revenue,
+       CASE WHEN COUNT(*) FILTER (WHERE credit_decision IN ('A', 'D')) <> 0
+            THEN (COUNT(*) FILTER (WHERE credit_decision = 'A'))::DOUBLE / COUNT(*) FILTER (WHERE credit_decision IN ('A', 'D')) END AS approval_rate,
+       CASE WHEN COUNT(*) FILTER (WHERE credit_decision = 'A') <> 0
+            THEN (COUNT(*) FILTER (WHERE signed_at IS NOT NULL))::DOUBLE / COUNT(*) FILTER (WHERE credit_decision = 'A') END AS sign_rate
+FROM (SELECT l.*, COALESCE(c.channel, 'none') AS channel
+      FROM leads l LEFT JOIN (SELECT DISTINCT device, channel FROM views WHERE device IS NOT NULL) c
+        ON c.device = l.device_id) x
+GROUP BY 1
+""")
+
+# Revenue of signed leads shared over the campaigns their device saw, minus spend.
+CAMPAIGN_PROFIT = _with_current("""
+SELECT channel, campaign_id, COALESCE(a.attributed_revenue, 0) AS attributed_revenue,
+       COALESCE(s.spend, 0) AS spend, COALESCE(a.attributed_revenue, 0) - COALESCE(s.spend, 0) AS profit
+FROM (SELECT e.channel, e.campaign_id, SUM(l.revenue::DOUBLE / k.n) AS attributed_revenue
+      FROM (SELECT DISTINCT device, channel, campaign_id FROM views
+            WHERE device IS NOT NULL AND channel IN ('search', 'social') AND campaign_id IS NOT NULL) e
+      JOIN (SELECT device, COUNT(*) AS n FROM (SELECT DISTINCT device, channel, campaign_id FROM views
+            WHERE device IS NOT NULL AND channel IN ('search', 'social') AND campaign_id IS NOT NULL) d GROUP BY 1) k
+        USING (device)
+      JOIN leads l ON l.device_id = e.device
+      WHERE l.signed_at IS NOT NULL AND l.revenue IS NOT NULL GROUP BY 1, 2) a
+FULL OUTER JOIN (SELECT channel, campaign_id, COALESCE(SUM(cost), 0)::DOUBLE AS spend FROM cost_rows
+                 WHERE campaign_id IS NOT NULL GROUP BY 1, 2) s USING (channel, campaign_id)
+""")
+
+# Spend per exposed lead and per exposed signed lead.
+COST_PER_LEAD_BY_CAMPAIGN = _with_current("""
+SELECT channel, campaign_id, COALESCE(s.spend, 0) AS spend, COALESCE(x.leads, 0) AS leads,
+       COALESCE(x.signed_leads, 0) AS signed_leads,
+       CASE WHEN COALESCE(x.leads, 0) <> 0 THEN COALESCE(s.spend, 0) / x.leads END AS cost_per_lead,
+       CASE WHEN COALESCE(x.signed_leads, 0) <> 0 THEN COALESCE(s.spend, 0) / x.signed_leads END AS cost_per_signed
+FROM (SELECT e.channel, e.campaign_id, CAST(COUNT(DISTINCT l.lead_id) AS BIGINT) AS leads,
+             CAST(COUNT(DISTINCT l.lead_id) FILTER (WHERE l.signed_at IS NOT NULL) AS BIGINT) AS signed_leads
+      FROM (SELECT DISTINCT device, channel, campaign_id FROM views
+            WHERE device IS NOT NULL AND channel IN ('search', 'social') AND campaign_id IS NOT NULL) e
+      JOIN leads l ON l.device_id = e.device GROUP BY 1, 2) x
+FULL OUTER JOIN (SELECT channel, campaign_id, COALESCE(SUM(cost), 0)::DOUBLE AS spend FROM cost_rows
+                 WHERE campaign_id IS NOT NULL GROUP BY 1, 2) s USING (channel, campaign_id)
+""")
+
+# Sessions per device: a gap of more than 30 minutes starts a new one.
+SESSIONIZE_PAGEVIEWS = _with_current("""
+SELECT device, CAST(session_no AS INTEGER) AS session_no, MIN(logged_at) AS session_start,
+       MAX(logged_at) AS session_end, CAST(COUNT(*) AS BIGINT) AS views,
+       first(channel ORDER BY logged_at, log_file, line_no) AS entry_channel,
+       first(campaign_id ORDER BY logged_at, log_file, line_no) AS entry_campaign_id
+FROM (SELECT *, SUM(starts) OVER (PARTITION BY device ORDER BY logged_at, log_file, line_no
+                                  ROWS UNBOUNDED PRECEDING) AS session_no
+      FROM (SELECT *, CASE WHEN lag(logged_at) OVER w IS NULL
+                            OR logged_at - lag(logged_at) OVER w > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS starts
+            FROM views WHERE device IS NOT NULL AND logged_at IS NOT NULL
+            WINDOW w AS (PARTITION BY device ORDER BY logged_at, log_file, line_no)) a) b
+GROUP BY device, session_no
+""")
+
+# Ad ids in pageview URLs that no cost feed knows.
+ORPHAN_VIEW_IDS = _with_current("""
+SELECT id_kind, id, CAST(COUNT(*) AS BIGINT) AS views, CAST(COUNT(DISTINCT device) AS BIGINT) AS devices FROM (
+  SELECT 'creative' AS id_kind, creative_id AS id, device FROM views
+  WHERE channel = 'search' AND creative_id IS NOT NULL AND creative_id NOT IN (SELECT ad_creative_id FROM google_costs)
+  UNION ALL
+  SELECT 'search_campaign', campaign_id, device FROM views
+  WHERE channel = 'search' AND campaign_id IS NOT NULL
+    AND campaign_id NOT IN (SELECT google_campaign_id FROM google_costs WHERE google_campaign_id IS NOT NULL)
+  UNION ALL
+  SELECT 'social_campaign', campaign_id, device FROM views
+  WHERE channel = 'social' AND campaign_id IS NOT NULL
+    AND campaign_id NOT IN (SELECT facebook_campaign_id FROM facebook_costs)) o
+GROUP BY 1, 2
+""")
+
+# Linear credit: each lead split equally over its paid touches in the 30-day lookback.
+LINEAR_ATTRIBUTION = _with_current("""
+SELECT channel, campaign_id, SUM(1.0 / n) AS credited_leads,
+       SUM(CASE WHEN signed_at IS NOT NULL THEN 1.0 / n ELSE 0 END) AS credited_signed,
+       SUM(COALESCE(revenue, 0)::DOUBLE / n) AS credited_revenue
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY lead_id) AS n FROM (""" + _TOUCH_PAIRS + """) p) t
+GROUP BY 1, 2
+""")
+
+# Leads by the order in which their device first reached the site through each channel.
+CHANNEL_PATH_COUNTS = _with_current("""
+SELECT COALESCE(p.path, 'none') AS path, CAST(COUNT(*) AS BIGINT) AS leads,
+       CAST(COUNT(*) FILTER (WHERE l.signed_at IS NOT NULL) AS BIGINT) AS signed_leads,
+       CAST(COALESCE(SUM(l.revenue), 0) AS DECIMAL(25,2)) AS revenue
+FROM leads l LEFT JOIN (
+  SELECT lead_id, string_agg(channel, '>' ORDER BY first_t, first_file, first_line) AS path
+  FROM (SELECT l.lead_id, v.channel, MIN(v.logged_at) AS first_t,
+               arg_min(v.log_file, (v.logged_at, v.log_file, v.line_no)) AS first_file,
+               arg_min(v.line_no, (v.logged_at, v.log_file, v.line_no)) AS first_line
+        FROM leads l JOIN views v ON v.device = l.device_id
+        WHERE l.registered_at IS NOT NULL AND v.logged_at IS NOT NULL
+          AND v.logged_at >= l.registered_at - INTERVAL 30 DAYS AND v.logged_at <= l.registered_at
+        GROUP BY 1, 2) c
+  GROUP BY 1) p ON p.lead_id = l.lead_id
+WHERE l.registered_at IS NOT NULL
+GROUP BY 1
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "ingest_google_ads": RAW_GOOGLE_ADS,
@@ -394,4 +538,14 @@ REFERENCE_SQL = {
     "last_touch_attribution": LAST_TOUCH_ATTRIBUTION,
     "creative_leads": CREATIVE_LEADS,
     "decision_latency_by_month": DECISION_LATENCY_BY_MONTH,
+    "creative_clicks": CREATIVE_CLICKS,
+    "campaign_name_history": CAMPAIGN_NAME_HISTORY,
+    "week_over_week_spend": WEEK_OVER_WEEK_SPEND,
+    "funnel_conversion_by_channel": FUNNEL_CONVERSION_BY_CHANNEL,
+    "campaign_profit": CAMPAIGN_PROFIT,
+    "cost_per_lead_by_campaign": COST_PER_LEAD_BY_CAMPAIGN,
+    "sessionize_pageviews": SESSIONIZE_PAGEVIEWS,
+    "orphan_view_ids": ORPHAN_VIEW_IDS,
+    "linear_attribution": LINEAR_ATTRIBUTION,
+    "channel_path_counts": CHANNEL_PATH_COUNTS,
 }
