@@ -514,6 +514,142 @@ WHERE l.registered_at IS NOT NULL
 GROUP BY 1
 """)
 
+# Trailing seven-day spend per network for every calendar day.
+ROLLING_7DAY_SPEND = _with_current("""
+SELECT channel, strftime(day, '%Y-%m-%d') AS date, spend,
+       CAST(SUM(spend) OVER (PARTITION BY channel ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+            AS DECIMAL(28,4)) AS spend_7d
+FROM (SELECT c.channel, c.day, CAST(COALESCE(d.spend, 0) AS DECIMAL(28,4)) AS spend
+      FROM (SELECT channel, CAST(unnest(generate_series(MIN(CAST(date AS DATE)), MAX(CAST(date AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+            FROM cost_rows GROUP BY 1) c
+      LEFT JOIN (SELECT channel, CAST(date AS DATE) AS day, COALESCE(SUM(cost), 0) AS spend FROM cost_rows GROUP BY 1, 2) d
+        USING (channel, day)) f
+""")
+
+# Days whose network spend departs from the previous 28 days by more than 3 standard deviations.
+DAILY_SPEND_ANOMALIES = _with_current("""
+, daily AS (SELECT channel, date, CAST(date AS DATE) AS day, COALESCE(SUM(cost), 0)::DOUBLE AS spend
+            FROM cost_rows GROUP BY 1, 2)
+SELECT channel, date, spend, mean_28, std_28, z, COALESCE(abs(z) > 3, false) AS is_anomaly
+FROM (SELECT *, CASE WHEN std_28 <> 0 THEN (spend - mean_28) / std_28 END AS z
+      FROM (SELECT d.channel, d.date, d.spend, COUNT(w.spend) AS n, AVG(w.spend) AS mean_28,
+                   STDDEV_SAMP(w.spend) AS std_28
+            FROM daily d LEFT JOIN daily w
+              ON w.channel = d.channel AND w.day BETWEEN d.day - 28 AND d.day - 1
+            GROUP BY 1, 2, 3) s
+      WHERE n >= 7) t
+""")
+
+# Campaigns ranked by spend inside each network, with share and cumulative share.
+SPEND_RANK_WITHIN_CHANNEL = _with_current("""
+SELECT channel, campaign_id, spend, CAST(rank() OVER (PARTITION BY channel ORDER BY spend DESC) AS INTEGER) AS rank,
+       CASE WHEN total <> 0 THEN spend / total END AS share,
+       SUM(CASE WHEN total <> 0 THEN spend / total END) OVER (PARTITION BY channel ORDER BY spend DESC, campaign_id
+                                                              ROWS UNBOUNDED PRECEDING) AS cumulative_share
+FROM (SELECT channel, campaign_id, spend, SUM(spend) OVER (PARTITION BY channel) AS total
+      FROM (SELECT channel, campaign_id, COALESCE(SUM(cost), 0)::DOUBLE AS spend FROM cost_rows
+            WHERE campaign_id IS NOT NULL GROUP BY 1, 2) a) b
+""")
+
+# How the latest pull of each restated (ad, day) changed its first pull.
+RESTATEMENT_CHANGES = r"""
+WITH g AS (""" + RAW_GOOGLE_ADS.replace(
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 0) AS DECIMAL(10,0)) AS cost",
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) AS cost") + r"""),
+f AS (""" + RAW_FACEBOOK_ADS.replace(
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 0) AS DECIMAL(10,0)) AS cost",
+    "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) AS cost") + r"""),
+pulls AS (
+  SELECT 'search' AS channel, ad_creative_id AS ad_id, date, pulled_at, feed_file, line_no, clicks, cost, impressions
+  FROM g WHERE ad_creative_id IS NOT NULL AND date IS NOT NULL
+  UNION ALL
+  SELECT 'social', facebook_campaign_id, date, pulled_at, feed_file, line_no, clicks, cost, impressions
+  FROM f WHERE facebook_campaign_id IS NOT NULL AND date IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel, ad_id, date ORDER BY pulled_at, feed_file, line_no) AS first_rank,
+         row_number() OVER (PARTITION BY channel, ad_id, date ORDER BY pulled_at DESC, feed_file DESC, line_no DESC) AS last_rank,
+         COUNT(DISTINCT pulled_at) OVER (PARTITION BY channel, ad_id, date) AS pulls
+  FROM pulls
+)
+SELECT a.channel, a.ad_id, a.date, a.pulled_at AS first_pulled_at, b.pulled_at AS last_pulled_at,
+       CAST(b.clicks AS BIGINT) - a.clicks AS clicks_change,
+       CAST(b.cost - a.cost AS DECIMAL(19,4)) AS cost_change,
+       b.impressions - a.impressions AS impressions_change
+FROM ranked a JOIN ranked b USING (channel, ad_id, date)
+WHERE a.first_rank = 1 AND b.last_rank = 1 AND a.pulls >= 2
+"""
+
+# Creatives and social campaigns paid for but never seen in the log.
+UNVIEWED_SPEND = _with_current("""
+SELECT 'search' AS channel, ad_creative_id AS ad_id, CAST(SUM(cost) AS DECIMAL(28,4)) AS spend,
+       CAST(COUNT(DISTINCT date) AS BIGINT) AS days
+FROM google_costs WHERE ad_creative_id NOT IN (SELECT creative_id FROM views WHERE creative_id IS NOT NULL)
+GROUP BY 1, 2
+UNION ALL
+SELECT 'social', facebook_campaign_id, CAST(SUM(cost) AS DECIMAL(28,4)), CAST(COUNT(DISTINCT date) AS BIGINT)
+FROM facebook_costs
+WHERE facebook_campaign_id NOT IN (SELECT campaign_id FROM views WHERE channel = 'social' AND campaign_id IS NOT NULL)
+GROUP BY 1, 2
+""")
+
+# Campaign ids used by both networks with each side's latest name, spend and views.
+CROSS_CHANNEL_CAMPAIGN_IDS = _with_current("""
+SELECT s.campaign_id, s.search_name, f.social_name, s.search_spend, f.social_spend,
+       CAST((SELECT COUNT(*) FROM views v WHERE v.campaign_id = s.campaign_id AND v.channel = 'search') AS BIGINT) AS search_views,
+       CAST((SELECT COUNT(*) FROM views v WHERE v.campaign_id = s.campaign_id AND v.channel = 'social') AS BIGINT) AS social_views
+FROM (SELECT google_campaign_id AS campaign_id,
+             arg_min(google_campaign_name, (-epoch(CAST(date AS DATE)), google_campaign_name)) FILTER (WHERE google_campaign_name IS NOT NULL) AS search_name,
+             CAST(SUM(cost) AS DECIMAL(28,4)) AS search_spend
+      FROM google_costs WHERE google_campaign_id IS NOT NULL GROUP BY 1) s
+JOIN (SELECT facebook_campaign_id AS campaign_id,
+             arg_min(facebook_campaign_name, (-epoch(CAST(date AS DATE)), facebook_campaign_name)) FILTER (WHERE facebook_campaign_name IS NOT NULL) AS social_name,
+             CAST(SUM(cost) AS DECIMAL(28,4)) AS social_spend
+      FROM facebook_costs GROUP BY 1) f USING (campaign_id)
+""")
+
+# Median and p90 hours from a lead's first visit to registration, by that visit's channel.
+VIEW_TO_REGISTRATION_LATENCY = _with_current("""
+SELECT channel, CAST(COUNT(*) AS BIGINT) AS leads,
+       (MAX(hours) FILTER (WHERE r = (n + 1) // 2) + MAX(hours) FILTER (WHERE r = (n + 2) // 2)) / 2 AS median_hours,
+       MAX(hours) FILTER (WHERE r = (9 * n + 9) // 10) AS p90_hours
+FROM (SELECT *, row_number() OVER (PARTITION BY channel ORDER BY hours) AS r, COUNT(*) OVER (PARTITION BY channel) AS n
+      FROM (SELECT f.channel, (epoch_us(l.registered_at) - epoch_us(f.logged_at)) / 3600000000.0 AS hours
+            FROM leads l
+            JOIN (SELECT device, arg_min(channel, (logged_at, log_file, line_no)) AS channel, MIN(logged_at) AS logged_at
+                  FROM views WHERE device IS NOT NULL AND logged_at IS NOT NULL GROUP BY 1) f
+              ON f.device = l.device_id
+            WHERE l.registered_at IS NOT NULL AND f.logged_at <= l.registered_at) h) ranked
+GROUP BY 1
+""")
+
+# Session count, depth, bounce rate and duration per entry channel.
+SESSION_SUMMARY_BY_CHANNEL = "SELECT entry_channel, CAST(COUNT(*) AS BIGINT) AS sessions, AVG(views) AS avg_views, " \
+    "AVG(CASE WHEN views = 1 THEN 1.0 ELSE 0.0 END) AS bounce_rate, " \
+    "AVG((epoch_us(session_end) - epoch_us(session_start)) / 1000000.0) AS avg_duration_seconds " \
+    "FROM (" + SESSIONIZE_PAGEVIEWS + ") s GROUP BY 1"
+
+# Time-decay credit: weights halve every seven days before registration.
+TIME_DECAY_ATTRIBUTION = _with_current("""
+SELECT channel, campaign_id, SUM(w / z) AS credited_leads,
+       SUM(CASE WHEN signed_at IS NOT NULL THEN w / z ELSE 0 END) AS credited_signed,
+       SUM(COALESCE(revenue, 0)::DOUBLE * w / z) AS credited_revenue
+FROM (SELECT *, SUM(w) OVER (PARTITION BY lead_id) AS z
+      FROM (SELECT p.*, pow(2.0, -((epoch_us(reg) - epoch_us(logged_at)) / 86400000000.0) / 7.0) AS w
+            FROM (""" + _TOUCH_PAIRS.replace("SELECT l.lead_id,", "SELECT l.registered_at AS reg, l.lead_id,") + """) p) a) b
+GROUP BY 1, 2
+""")
+
+# The 100 busiest devices with first and last hit, campaigns and leads.
+TOP_DEVICES_BY_VIEWS = _with_current("""
+SELECT CAST(row_number() OVER (ORDER BY views DESC, device) AS INTEGER) AS rank, device, views, first_seen, last_seen,
+       campaigns, leads
+FROM (SELECT v.device, CAST(COUNT(*) AS BIGINT) AS views, MIN(logged_at) AS first_seen, MAX(logged_at) AS last_seen,
+             CAST(COUNT(DISTINCT campaign_id) AS BIGINT) AS campaigns,
+             CAST((SELECT COUNT(DISTINCT lead_id) FROM leads l WHERE l.device_id = v.device) AS BIGINT) AS leads
+      FROM views v WHERE device IS NOT NULL GROUP BY v.device
+      ORDER BY views DESC, device LIMIT 100) t
+""")
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "ingest_google_ads": RAW_GOOGLE_ADS,
@@ -548,4 +684,14 @@ REFERENCE_SQL = {
     "orphan_view_ids": ORPHAN_VIEW_IDS,
     "linear_attribution": LINEAR_ATTRIBUTION,
     "channel_path_counts": CHANNEL_PATH_COUNTS,
+    "rolling_7day_spend": ROLLING_7DAY_SPEND,
+    "daily_spend_anomalies": DAILY_SPEND_ANOMALIES,
+    "spend_rank_within_channel": SPEND_RANK_WITHIN_CHANNEL,
+    "restatement_changes": RESTATEMENT_CHANGES,
+    "unviewed_spend": UNVIEWED_SPEND,
+    "cross_channel_campaign_ids": CROSS_CHANNEL_CAMPAIGN_IDS,
+    "view_to_registration_latency": VIEW_TO_REGISTRATION_LATENCY,
+    "session_summary_by_channel": SESSION_SUMMARY_BY_CHANNEL,
+    "time_decay_attribution": TIME_DECAY_ATTRIBUTION,
+    "top_devices_by_views": TOP_DEVICES_BY_VIEWS,
 }
