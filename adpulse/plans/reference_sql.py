@@ -650,6 +650,94 @@ FROM (SELECT v.device, CAST(COUNT(*) AS BIGINT) AS views, MIN(logged_at) AS firs
       ORDER BY views DESC, device LIMIT 100) t
 """)
 
+# Ledger of an incremental load of every landing file: distinct line numbers per file.
+INGEST_NEW_LANDING_FILES = """
+SELECT 'google_feed' AS source_table, feed_file AS file, CAST(COUNT(DISTINCT line_no) AS BIGINT) AS lines FROM google_feed GROUP BY 2
+UNION ALL SELECT 'facebook_feed', feed_file, CAST(COUNT(DISTINCT line_no) AS BIGINT) FROM facebook_feed GROUP BY 2
+UNION ALL SELECT 'pageview_log', log_file, CAST(COUNT(DISTINCT line_no) AS BIGINT) FROM pageview_log GROUP BY 2
+UNION ALL SELECT 'lead_funnel', export_file, CAST(COUNT(DISTINCT line_no) AS BIGINT) FROM lead_funnel GROUP BY 2
+"""
+
+# The raw search-ad table cast to its serving declaration.
+CONFORM_TO_SERVING_SCHEMA = "SELECT TRY_CAST(ad_creative_id AS INTEGER) AS ad_creative_id, " \
+    "substring(ad_creative_name, 1, 255) AS ad_creative_name, TRY_CAST(clicks AS INTEGER) AS clicks, " \
+    "CAST(cost AS DECIMAL(15,5)) AS cost, CAST(date || ' 00:00:00+00' AS TIMESTAMPTZ) AS date, " \
+    "TRY_CAST(google_campaign_id AS INTEGER) AS google_campaign_id, " \
+    "substring(google_campaign_name, 1, 255) AS google_campaign_name, " \
+    "TRY_CAST(impressions AS INTEGER) AS impressions, integration_date FROM (" + RAW_GOOGLE_ADS + ") r"
+
+# Lines whose fixed-width ids differ from the ids read to their delimiter.
+URL_ID_ANOMALIES = r"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_file, line_no ORDER BY received_at) AS copy
+                 FROM pageview_log WHERE line <> '') d WHERE copy = 1
+), f AS (
+  SELECT log_file, line_no, NULLIF(string_split(line, '|')[1], '') AS f1 FROM lines
+), ids AS (
+  SELECT log_file, line_no, 'creative' AS id_kind,
+         trim(substring(string_split(f1, 'ad_creative_id')[2], 2, 5)) AS fixed_text,
+         TRY_CAST(NULLIF(regexp_extract(f1, 'ad_creative_id=([0-9]*)', 1), '') AS BIGINT) AS delimited_id FROM f
+  UNION ALL
+  SELECT log_file, line_no, 'campaign', trim(substring(string_split(f1, 'campaign_id')[2], 2, 6)),
+         TRY_CAST(NULLIF(regexp_extract(f1, 'campaign_id=([0-9]*)', 1), '') AS BIGINT) FROM f
+)
+SELECT log_file, line_no, id_kind, fixed_text, fixed_id, delimited_id FROM (
+  SELECT *, CASE WHEN regexp_matches(fixed_text, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(fixed_text AS BIGINT) END AS fixed_id
+  FROM ids) x
+WHERE fixed_id IS DISTINCT FROM delimited_id
+"""
+
+# Per campaign and day: feed spend, clicks, impressions and the views the campaign brought.
+CAMPAIGN_DAILY_PERFORMANCE = _with_current("""
+SELECT channel, campaign_id, date, c.spend, c.clicks, c.impressions, COALESCE(v.views, 0) AS views
+FROM (SELECT channel, campaign_id, date, CAST(SUM(cost) AS DECIMAL(28,4)) AS spend,
+             CAST(SUM(clicks) AS BIGINT) AS clicks, CAST(SUM(impressions) AS BIGINT) AS impressions
+      FROM cost_rows WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3) c
+FULL OUTER JOIN (SELECT channel, campaign_id, strftime(timezone('UTC', logged_at), '%Y-%m-%d') AS date,
+                        CAST(COUNT(*) AS BIGINT) AS views
+                 FROM views WHERE channel IN ('search', 'social') AND campaign_id IS NOT NULL
+                   AND logged_at IS NOT NULL GROUP BY 1, 2, 3) v USING (channel, campaign_id, date)
+""")
+
+# Every failing landing line with the first rule it breaks.
+QUARANTINE_BAD_LINES = r"""
+SELECT DISTINCT source_table, file, line_no, reason, raw FROM (
+  SELECT 'google_feed' AS source_table, g.feed_file AS file, g.line_no, g.doc AS raw,
+         CASE WHEN regexp_matches(g.doc, '^\s*$') THEN 'empty'
+              WHEN NOT (json_valid(g.doc) AND json_type(g.doc) = 'OBJECT') THEN 'not_json'
+              WHEN r.ad_creative_id IS NULL OR r.date IS NULL THEN 'no_key'
+              WHEN r.clicks IS NULL OR r.cost IS NULL OR r.impressions IS NULL
+                   OR r.clicks < 0 OR r.cost < 0 OR r.impressions < 0 THEN 'bad_measure' END AS reason
+  FROM google_feed g LEFT JOIN (""" + RAW_GOOGLE_ADS + r""") r ON r.feed_file = g.feed_file AND r.line_no = g.line_no
+  UNION ALL
+  SELECT 'facebook_feed', f.feed_file, f.line_no, f.doc,
+         CASE WHEN regexp_matches(f.doc, '^\s*$') THEN 'empty'
+              WHEN NOT (json_valid(f.doc) AND json_type(f.doc) = 'OBJECT') THEN 'not_json'
+              WHEN r.facebook_campaign_id IS NULL OR r.date IS NULL THEN 'no_key'
+              WHEN r.clicks IS NULL OR r.cost IS NULL OR r.impressions IS NULL
+                   OR r.clicks < 0 OR r.cost < 0 OR r.impressions < 0 THEN 'bad_measure' END
+  FROM facebook_feed f LEFT JOIN (""" + RAW_FACEBOOK_ADS + r""") r ON r.feed_file = f.feed_file AND r.line_no = f.line_no
+  UNION ALL
+  SELECT 'pageview_log', log_file, line_no, line,
+         CASE WHEN line = '' THEN 'empty'
+              WHEN len(string_split(line, '|')) < 3 THEN 'short'
+              WHEN NULLIF(trim(substring(NULLIF(string_split(line, '|')[2], ''), 12, 30)), '') IS NULL THEN 'no_device' END
+  FROM pageview_log
+  UNION ALL
+  SELECT 'lead_funnel', export_file, line_no, line,
+         CASE WHEN line = '' THEN 'empty'
+              WHEN string_split(line, ',')[1] = 'device_id' THEN 'header'
+              WHEN len(string_split(line, ',')) < 7 THEN 'short'
+              WHEN TRY_CAST(NULLIF(string_split(line, ',')[2], '') AS BIGINT) IS NULL THEN 'bad_lead'
+              WHEN list_bool_or([NULLIF(t, '') IS NOT NULL AND NOT coalesce(
+                     regexp_matches(t, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$')
+                     AND TRY_CAST(regexp_extract(t, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+                                  regexp_extract(t, '[T ](\d{2}:\d{2}:\d{2})', 1) AS TIMESTAMP) IS NOT NULL, false)
+                   FOR t IN string_split(line, ',')[3:3] || string_split(line, ',')[5:6]]) THEN 'bad_time' END
+  FROM lead_funnel) q
+WHERE reason IS NOT NULL
+"""
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "ingest_google_ads": RAW_GOOGLE_ADS,
@@ -694,4 +782,9 @@ REFERENCE_SQL = {
     "session_summary_by_channel": SESSION_SUMMARY_BY_CHANNEL,
     "time_decay_attribution": TIME_DECAY_ATTRIBUTION,
     "top_devices_by_views": TOP_DEVICES_BY_VIEWS,
+    "ingest_new_landing_files": INGEST_NEW_LANDING_FILES,
+    "conform_to_serving_schema": CONFORM_TO_SERVING_SCHEMA,
+    "url_id_anomalies": URL_ID_ANOMALIES,
+    "campaign_daily_performance": CAMPAIGN_DAILY_PERFORMANCE,
+    "quarantine_bad_lines": QUARANTINE_BAD_LINES,
 }
