@@ -349,3 +349,7 @@ def ingest_new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.ingest_new_landing_files(spark, tables, root, os.path.join(root, "ledger"))
 
 
+
+
+def refresh_current_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.refresh_current_tables(spark, folder, _scratch_root(spark, "current"))
