@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.dates import MICROS_PER_DAY, micros, utc_date_text
-from adpulse.operators.asof import range_sums, segmented_scan
+from adpulse.operators.asof import segmented_scan
 from adpulse.operators.latest import latest_per_key
 from adpulse.plans import current
 from adpulse.streaming.jobs import clean_view_stream
@@ -92,12 +92,19 @@ def lead_window_stats(views: DataFrame, leads: DataFrame, window_days: int = WIN
     window = window_days * MICROS_PER_DAY
     probes = leads.select("lead_id", "device", "t", "registered_at")
     paid = F.col("channel").isin(SEARCH, SOCIAL).cast("long")
-    counts = range_sums(views, probes, ["device"], probe_key=["lead_id"], event_time=F.col("t"),
-                        low=F.col("t") - F.lit(window), high=F.col("t"),
-                        sums={"views": F.lit(1).cast("long"), "paid_views": paid})
-    firsts = segmented_scan(views, probes, ["device"], event_time=F.col("t"),
-                            probe_time=F.col("t") - F.lit(window),
-                            aggregates={"first": ("min", F.struct("t", "logged_at"))}, direction="forward")
+    # One forward scan from two edges per lead: from the window start (counts
+    # and first visit) and from just after registration (counts to subtract).
+    edges = probes.select("*", F.inline(F.array(
+        F.struct(F.lit(1).alias("_sign"), (F.col("t") - F.lit(window)).alias("_at")),
+        F.struct(F.lit(-1).alias("_sign"), (F.col("t") + F.lit(1)).alias("_at")))))
+    forward = segmented_scan(views, edges, ["device"], event_time=F.col("t"), probe_time=F.col("_at"),
+                             aggregates={"n": ("sum", F.lit(1).cast("long")), "paid": ("sum", paid),
+                                         "first": ("min", F.struct("t", "logged_at"))},
+                             direction="forward")
+    counts = (forward.groupBy("lead_id", "device", "t", "registered_at")
+              .agg(F.sum(F.col("_sign") * F.col("n")).alias("views"),
+                   F.sum(F.col("_sign") * F.col("paid")).alias("paid_views"),
+                   F.max(F.when(F.col("_sign") == 1, F.col("first"))).alias("first")))
     lasts = segmented_scan(views, probes, ["device"], event_time=F.col("t"), probe_time=F.col("t"),
                            aggregates={"last": ("max", F.struct("t", "logged_at"))}, direction="backward")
     campaigns_seen = views.where(F.col("campaign_id").isNotNull()).select("device", "campaign_id").distinct()
@@ -108,7 +115,6 @@ def lead_window_stats(views: DataFrame, leads: DataFrame, window_days: int = WIN
     campaigns = (latest.where(F.col("seen") >= F.col("t") - F.lit(window))
                  .groupBy("lead_id").agg(F.count(F.lit(1)).alias("campaigns")))
     return (counts.where(F.col("views") > 0)
-            .join(firsts.select("lead_id", "first"), "lead_id")
             .join(lasts.select("lead_id", "last"), "lead_id")
             .join(campaigns, "lead_id", "left")
             .select("lead_id", F.col("device").alias("device_id"), "registered_at",
@@ -128,6 +134,7 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
         done = _committed(spark, root, before=batch_id)
         views_path, leads_path, stats_path = (os.path.join(root, n) for n in ("views", "leads", "stats"))
         rows = batch.persist()
+        kept = [rows]
         try:
             new_views = (rows.where(F.col("kind") == "view")
                          .select("device", "t", "log_file", "line_no", "channel", "campaign_id", "logged_at",
@@ -148,13 +155,19 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
             hit = (stored_leads.join(touched, "device")
                    .where((F.col("t") >= F.col("_lo")) & (F.col("t") <= F.col("_hi") + F.lit(window)))
                    .select("lead_id", "device", "t", "registered_at"))
+            # The affected leads and the views their windows touch are a
+            # micro-batch's working set (bounded by event time); they are
+            # read by several scans, so they are kept for the batch.
             affected = (hit.unionByName(new_leads.select("lead_id", "device", "t", "registered_at"))
-                        .dropDuplicates(["lead_id"]))
+                        .dropDuplicates(["lead_id"])).persist()
+            kept.append(affected)
             bounds = affected.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
             if bounds["lo"] is not None:
                 lo_day = utc_date_text(F.timestamp_micros(F.lit(int(bounds["lo"]) - window)))
                 hi_day = utc_date_text(F.timestamp_micros(F.lit(int(bounds["hi"]))))
-                in_range = stored_views.where((F.col("date") >= lo_day) & (F.col("date") <= hi_day))
+                in_range = (stored_views.where((F.col("date") >= lo_day) & (F.col("date") <= hi_day))
+                            .drop("date").persist())
+                kept.append(in_range)
                 stats = lead_window_stats(in_range, affected, window_days)
             else:
                 stats = spark.createDataFrame([], STATS_SCHEMA)
@@ -171,7 +184,8 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
             spark.createDataFrame([(batch_id,)], "batch int").write.mode("overwrite").parquet(target)
             _mark(spark, target)
         finally:
-            rows.unpersist()
+            for df in kept:
+                df.unpersist()
 
     return apply
 
