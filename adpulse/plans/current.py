@@ -95,19 +95,20 @@ def upsert_lead_states(lead_funnel: DataFrame) -> DataFrame:
 def clean_pageviews(pageview_log: DataFrame) -> DataFrame:
     """Refined pageviews: one row per collector line, ids read to their delimiter.
 
-    Copies of a redelivered file collapse on (log_file, line_no).  Lines are
-    parsed before the de-duplicating shuffle -- copies parse identically --
-    so the shuffle carries the parsed columns, not the raw (possibly very
-    long) line.  Device and referer are taken in full after their labels;
-    ``channel`` is 'search' for creative links, 'social' for campaign-only
-    links and 'other' for the rest.
+    Copies of a redelivered file collapse on (log_file, line_no) before
+    parsing: the de-duplicating aggregate then carries one string (the
+    line) instead of several parsed ones, which measured faster, and each
+    line is parsed once.  Device and referer are taken in full after their
+    labels; ``channel`` is 'search' for creative links, 'social' for
+    campaign-only links and 'other' for the rest.
     """
     parts = pageviews.line_parts(F.col("line"))
-    parsed = pageview_log.where(F.col("line") != F.lit("")).select(
+    lines = (pageview_log.where(F.col("line") != F.lit(""))
+             .dropDuplicates(["log_file", "line_no"]))
+    return lines.select(
         "log_file", "line_no", "received_at", "logged_at",
         pageviews.clean_device(parts).alias("device"),
         pageviews.clean_referer(parts).alias("referer"),
         pageviews.clean_creative_id(parts).alias("creative_id"),
         pageviews.clean_campaign_id(parts).alias("campaign_id"),
         pageviews.channel(parts).alias("channel"))
-    return parsed.dropDuplicates(["log_file", "line_no"])
