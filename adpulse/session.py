@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering of event times, adaptive query
@@ -49,6 +51,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that the driver and all executors can reach.
+
+    It is the one named in ``spark.checkpoint.dir``.  A local session without
+    that setting gets a new temporary folder; on a cluster a local folder would
+    scatter the parts over the executors' own disks, so there it is an error.
+    """
+    local = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return checkpoint_dir(spark, None if named or not local else tempfile.mkdtemp(prefix="adpulse-"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
