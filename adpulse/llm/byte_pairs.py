@@ -24,13 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.shingles import slices
-from adpulse.llm.storage import stored
+from adpulse.llm.shingles import slices, utf8
+from adpulse.llm.storage import stored_by
 
 # How texts are split into words for the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words of one bucket are encoded together; more buckets need less memory for each.
 BUCKETS = 1024
+# Bytes of text in a chunk; a longer text is a chunk of its own.
+CHUNK_BYTES = 16_000_000
 _CHUNK = ("chunk long, doc_ids array<long>, lengths array<int>, numbers binary, places binary, "
           "words array<struct<bucket: int, words: array<string>>>")
 
@@ -73,21 +75,29 @@ def _split(pattern: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern).findall
         task = TaskContext.get()
-        for n, batch in enumerate(batches):
-            number = defaultdict(count().__next__)
-            numbers = [np.fromiter(map(number.__getitem__, find(text or "")), np.uint32) for text in map(str, batch["text"].fill_null("").to_pylist())]
-            words = np.array(list(number), dtype=object)
-            place = np.fromiter((hash_of(word) for word in number), np.uint16, len(words))
-            order = np.argsort(place, kind="stable")
-            cuts = np.flatnonzero(np.diff(place[order])) + 1
-            parts = [{"bucket": int(place[part[0]]), "words": words[part].tolist()} for part in np.split(order, cuts) if len(part)]
-            yield pa.RecordBatch.from_pylist([{
-                "chunk": (task.partitionId() << 32) + n, "doc_ids": batch["doc_id"].to_pylist(), "lengths": [len(x) for x in numbers],
-                "numbers": packed(np.concatenate(numbers)), "places": place.tobytes(), "words": parts}], _CHUNK_ARROW)
+        n = 0
+        for batch in batches:
+            _, offsets = utf8(batch["text"])
+            for first, last in slices(offsets, CHUNK_BYTES):
+                yield _chunk((task.partitionId() << 32) + n, batch.slice(first, last - first), find)
+                n += 1
 
     return split
 
 
+def _chunk(chunk: int, texts: pa.RecordBatch, find: Callable[[str], list[str]]) -> pa.RecordBatch:
+    number = defaultdict(count().__next__)
+    numbers = [np.fromiter(map(number.__getitem__, find(text.as_py() or "")), np.uint32) for text in texts["text"]]
+    words = np.array(list(number), dtype=object)
+    place = np.fromiter(map(hash_of, number), np.uint16, len(words))
+    order = np.argsort(place, kind="stable")
+    cuts = np.flatnonzero(np.diff(place[order])) + 1
+    parts = [{"bucket": int(place[part[0]]), "words": words[part].tolist()} for part in np.split(order, cuts) if len(part)]
+    return pa.RecordBatch.from_pylist([{
+        "chunk": chunk, "doc_ids": texts["doc_id"].to_pylist(), "lengths": [len(x) for x in numbers],
+        "numbers": packed(np.concatenate(numbers)), "places": place.tobytes(), "words": parts}], _CHUNK_ARROW)
+
+
 _CHUNK_ARROW = pa.schema([
     ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("numbers", pa.binary()),
     ("places", pa.binary()), ("words", pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.list_(pa.string()))])))])
@@ -123,7 +133,8 @@ def _encode(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             parts = sorted(row["parts"] or [], key=lambda part: part["bucket"])
             sizes = np.concatenate([np.zeros(0, np.int64), *(unpacked(part["sizes"]) for part in parts)]).astype(np.int64)
             ids = np.concatenate([np.zeros(0, np.uint32), *(unpacked(part["ids"]) for part in parts)]).astype("<u4")
@@ -150,12 +161,14 @@ def encoded(documents: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFra
     with open(ranks, "rb") as file:
         table = documents.sparkSession.sparkContext.broadcast(file.read())
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chunks = stored(docs.mapInArrow(_split(pattern), _CHUNK))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = size // CHUNK_BYTES + 8
+    chunks = stored_by(docs.mapInArrow(_split(pattern), _CHUNK), "chunk", tasks)
     words = chunks.select("chunk", F.explode("words").alias("part")).select("chunk", "part.bucket", "part.words")
     parts = (words.repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_encode(table), "chunk long, bucket int, sizes binary, ids binary")
+             .mapInArrow(_encode(table), "chunk long, bucket int, sizes binary, ids binary").repartition(tasks, "chunk")
              .groupBy("chunk").agg(F.collect_list(F.struct("bucket", "sizes", "ids")).alias("parts")))
-    return (chunks.drop("words").join(parts, "chunk", "left")
+    return (chunks.drop("words").join(parts.hint("merge"), "chunk", "left")
             .mapInArrow(_assemble, "doc_id long, token_ids binary"))
 
 

@@ -25,6 +25,22 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def stored_by(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like ``stored``, with the rows in buckets by a hash of ``column``.
+
+    A join with a side that is partitioned by that column into as many parts
+    does not shuffle these rows again.  The name that Spark needs for such a table
+    is dropped at once; the files stay as those of ``stored`` do.
+    """
+    spark, name = df.sparkSession, f"corpus_{uuid.uuid4().hex}"
+    (df.write.option("compression", "zstd").option("path", f"{shared_folder(spark)}/{name}")
+     .bucketBy(buckets, column).format("parquet").saveAsTable(name))
+    table = spark.table(name)
+    table.schema  # resolve the table before its name goes
+    spark.sql(f"drop table {name}")
+    return table
+
+
 def measured(small: DataFrame) -> DataFrame:
     """Mark a stored narrow table for broadcast if it has at most BROADCAST_ROWS rows.
 
