@@ -29,23 +29,30 @@ _DAY_PATTERN = (
 )
 
 
-CORRUPT = "_corrupt_record"
+def _objects(doc: Column, fields: tuple[str, ...]) -> Column:
+    """The document read as the inside of a JSON array of objects.
+
+    The parser stops at the end of a first object, whatever follows it; inside
+    an array, text after the object breaks the array and a second object counts.
+    """
+    # A struct needs a field for the parser to look into the object.
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields or ("_",)]))
+    return F.from_json(F.concat(F.lit("["), doc, F.lit("]")), schema)
 
 
 def doc_fields(doc: Column, fields: tuple[str, ...]) -> Column:
     """Struct of the named top-level fields as raw text.
 
-    Every field is NULL when the document is not one JSON object (the text
-    then lands in ``_corrupt_record``); a missing field or JSON null gives a
-    NULL field.
+    It is NULL when the document is not exactly one JSON object; a missing
+    field or JSON null gives a NULL field.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*fields, CORRUPT)])
-    return F.from_json(doc, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    objects = _objects(doc, fields)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def is_json_object(doc: Column) -> Column:
-    """True when the document parses as one JSON object."""
-    return doc_fields(doc, ())[CORRUPT].isNull()
+    """True when the document is exactly one JSON object."""
+    return doc_fields(doc, ()).isNotNull()
 
 
 def json_decimal(raw: Column) -> Column:
@@ -63,17 +70,22 @@ def json_int(raw: Column) -> Column:
     return F.coalesce(raw.try_cast("int"), json_decimal(raw).try_cast("int"))
 
 
+def _written_decimal(raw: Column) -> Column:
+    """The number as written, cut (not rounded) behind its 17th decimal place, so that it is rounded only once."""
+    return F.regexp_replace(raw, r"^(-?[0-9]+\.[0-9]{17})[0-9]+$", "$1").try_cast("decimal(38,17)")
+
+
 def whole_unit_cost(raw: Column) -> Column:
     """Cost rounded half away from zero to a whole unit, as decimal(10,0).
 
     NULL when the rounded value needs more than ten digits.
     """
-    return F.round(json_decimal(raw), 0).try_cast("decimal(10,0)")
+    return F.round(_written_decimal(raw), 0).try_cast("decimal(10,0)")
 
 
 def exact_cost(raw: Column, scale: int = 4, precision: int = 18) -> Column:
     """Cost rounded half away from zero to ``scale`` places."""
-    return F.round(json_decimal(raw), scale).try_cast(f"decimal({precision},{scale})")
+    return F.round(_written_decimal(raw), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def day_text(raw: Column) -> Column:

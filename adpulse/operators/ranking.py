@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from adpulse.session import materialize
+
 _PID = "_range_part"
 
 
@@ -31,7 +33,9 @@ def prefix_sum(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
     """
     n = partitions or _partitions(df)
     group = [F.col(c) for c in group_cols]
-    ranged = df.repartitionByRange(n, *group, *order).withColumn(_PID, F.spark_partition_id())
+    # Range bounds come from a sample and differ between evaluations, so the parts are
+    # written down once: running sums and offsets must refer to the same ones.
+    ranged = materialize(df.repartitionByRange(n, *group, *order).withColumn(_PID, F.spark_partition_id()))
     local_w = (Window.partitionBy(_PID, *group_cols).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum(value).over(local_w))
@@ -44,12 +48,6 @@ def prefix_sum(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop(_PID, "_local", "_offset")
 
 
-def dense_prefix_sum(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                     value: str, out: str) -> DataFrame:
-    """Alias of :func:`prefix_sum` for totally ordered rows."""
-    return prefix_sum(df, group_cols, order, value, out)
-
-
 def rank_descending(df: DataFrame, group_cols: Sequence[str], value: str, out: str) -> DataFrame:
     """SQL ``rank()`` by ``value`` descending: 1 + rows of the group with a greater value.
 

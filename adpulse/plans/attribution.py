@@ -150,20 +150,28 @@ def time_decay_attribution(views: DataFrame, lead_states: DataFrame,
 
     A touch's weight for a lead is 2^(-(reg - t)/h) / Z(lead), which factors
     as 2^((t - a)/h) * 1/Z'(lead) with Z'(lead) the range sum of 2^((t - a)/h)
-    over the lead's window and ``a`` an anchor time (the earliest touch).
+    over the lead's window and ``a`` an anchor time.  Time is cut into epochs of
+    512 half-lives, each with its start as anchor, so that no power can
+    overflow; a touch whose lookback reaches into the next epoch is in both.
     Running sums accumulate where the summed terms shrink, so the window
     differences keep their precision.
     """
     lookback = lookback_days * MICROS_PER_DAY
     half_life = half_life_days * MICROS_PER_DAY
-    touches = materialize(paid_touches(views))
-    anchor_row = touches.agg(F.min("t").alias("a")).first()
-    if anchor_row is None or anchor_row["a"] is None:
-        anchor = 0
-    else:
-        anchor = int(anchor_row["a"])
-    growth = F.pow(F.lit(2.0), (F.col("t") - F.lit(anchor)) / F.lit(half_life))
-    leads = materialize(registered_leads(lead_states).where(F.col("device").isNotNull()))
+    epoch = int(512 * half_life)
+
+    def epoch_of(t: F.Column) -> F.Column:
+        return F.floor(t / F.lit(epoch)).cast("bigint")
+
+    def within_epoch(column: str) -> F.Column:
+        return F.concat_ws("|", F.col(column), F.col("epoch").cast("string"))
+
+    both = F.array_distinct(F.array(epoch_of(F.col("t")), epoch_of(F.col("t") + F.lit(lookback))))
+    touches = materialize(paid_touches(views).withColumn("epoch", F.explode(both))
+                          .withColumn("device", within_epoch("device")).withColumn("log_file", within_epoch("log_file")))
+    growth = F.pow(F.lit(2.0), (F.col("t") - F.col("epoch") * F.lit(epoch)) / F.lit(half_life))
+    leads = materialize(registered_leads(lead_states).where(F.col("device").isNotNull())
+                        .withColumn("epoch", epoch_of(F.col("reg"))).withColumn("device", within_epoch("device")).drop("epoch"))
     normalised = range_sums(touches.withColumn("g", growth), leads, ["device"], probe_key=["lead_id"],
                             event_time=F.col("t"), low=F.col("reg") - F.lit(lookback), high=F.col("reg"),
                             sums={"n": F.lit(1), "z": F.col("g")}, bucket=bucket, direction="backward")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adpulse.functions.dates import week_start_text
-from adpulse.operators.ranking import dense_prefix_sum, rank_descending
+from adpulse.operators.ranking import prefix_sum, rank_descending
 
 SEARCH, SOCIAL = "search", "social"
 
@@ -98,7 +98,7 @@ def spend_rank_within_channel(google_costs: DataFrame, facebook_costs: DataFrame
                   .withColumn("share", F.when(F.col("_total") != 0, F.col("spend") / F.col("_total")))
                   .drop("_total"))
     ranked = rank_descending(with_share, ["channel"], "spend", "rank")
-    cumulative = dense_prefix_sum(ranked, ["channel"], [F.col("spend").desc(), F.col("campaign_id").asc()],
+    cumulative = prefix_sum(ranked, ["channel"], [F.col("spend").desc(), F.col("campaign_id").asc()],
                                   "share", "cumulative_share")
     return (cumulative.select("channel", "campaign_id", "spend", F.col("rank").cast("int"), "share",
                               "cumulative_share")

@@ -69,11 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where one input feeds several passes (multi-pass order statistics,
     several scans over one device timeline): the upstream plan -- parsing,
     de-duplication -- then runs once instead of once per pass, and a lost
-    executor does not force it to rerun.  Without a configured checkpoint
-    folder the frame is returned as it is and recomputed per pass.
+    executor does not force it to rerun.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    return df
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

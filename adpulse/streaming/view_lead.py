@@ -43,9 +43,13 @@ _ROW = ("kind string, device string, t long, log_file string, line_no int, chann
         "campaign_id bigint, lead_id bigint, registered_at timestamp, logged_at timestamp")
 
 
-def view_lead_stream(log_stream: DataFrame, funnel_stream: DataFrame, view_delay: str = "1 day",
-                     lead_delay: str = "7 days") -> DataFrame:
-    """One stream of dated views and first lead rows, tagged by ``kind``."""
+def view_lead_stream(log_stream: DataFrame, funnel_stream: DataFrame, view_delay: str = "14 days",
+                     lead_delay: str = "90 days") -> DataFrame:
+    """One stream of dated views and first lead rows, tagged by ``kind``.
+
+    A lead may be exported for the first time long after it registered; the
+    delays say how long rows of either kind are waited for.
+    """
     views = (clean_view_stream(log_stream.where(F.col("logged_at").isNotNull()), "logged_at", view_delay)
              .where(F.col("device").isNotNull())
              .select(F.lit("view").alias("kind"), "device", micros(F.col("logged_at")).alias("t"),
