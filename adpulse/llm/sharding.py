@@ -80,7 +80,7 @@ def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 5) -> DataF
     placed = numbered(state, total, "shard", "slot").withColumn(
         "fits", F.col("slot") < F.element_at(F.lit([int(q) for q in quota]), F.col("shard") + 1))
     placed = stored(placed)
-    single = rows.join(measured(links), "link", "left_anti")
+    single = rows.join(measured(links), "link", "left_anti").select("id", "link", "about")
     free = stored(single.union(placed.where("not fits").select("id", "link", "about")).withColumn("all", F.lit(0)))
     used = np.zeros(shards, int)
     for shard, n in placed.where("fits").groupBy("shard").count().collect():
