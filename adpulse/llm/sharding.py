@@ -38,7 +38,7 @@ def granted(wishes: np.ndarray, room: np.ndarray) -> np.ndarray:
     return moves / np.maximum(wishes, 1)
 
 
-def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 5) -> DataFrame:
+def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 8) -> DataFrame:
     """Deal rows (id, link, about) to shards whose row counts differ by one at most.
 
     Rows with the same non-null link are linked.  Each round counts where the
@@ -49,6 +49,8 @@ def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 5) -> DataF
     Returns the columns with shard and slot, a number from 0 without gaps in each shard.
     ``about`` is whatever should travel with a row.
     A link with more rows than a shard may hold is spread over several shards.
+    Rows without a partner make the room in which linked rows can meet; where
+    there are none, more links stay cut.
     Repeated and null ids each get a place; an empty table gives an empty result.
     """
     rows = stored(rows.select("id", "link", "about"))
@@ -65,7 +67,7 @@ def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 5) -> DataF
         # Full shards keep what they have but attract no more.
         open_ = F.element_at(F.lit([bool(x) for x in quota > used]), F.col("shard") + 1)
         most = F.max(F.struct(open_.alias("open"), "count", F.xxhash64("link", "shard"), F.col("shard").alias("to")))
-        wish = stored(held.groupBy("link").agg(most.alias("most")).select("link", "most.to"))
+        wish = stored(held.groupBy("link").agg(most.alias("most"), F.sum("count").alias("members")).select("link", "most.to", "members"))
         wanted = stored(state.join(wish, "link"))
         wishes = np.zeros((shards, shards))
         for a, b, n in wanted.where("shard <> to").groupBy("shard", "to").count().collect():
@@ -74,7 +76,8 @@ def balanced_shards(rows: DataFrame, shards: int = 16, rounds: int = 5) -> DataF
             break
         share = granted(wishes, quota - used)
         limit = F.element_at(F.lit([float(x) for x in share.ravel()]), F.col("shard") * shards + F.col("to") + 1)
-        draw = F.expr(f"pmod(xxhash64(id, {turn + 2}), 1000003) / 1000003")
+        # Small groups move as a whole; a large one may fill what room there is.
+        draw = F.expr(f"pmod(xxhash64(if(members > {total // shards // 8}, id, link), {turn + 2}), 1000003) / 1000003")
         state = stored(wanted.select("id", "link", "about", F.when(draw < limit, F.col("to")).otherwise(F.col("shard")).alias("shard")))
 
     placed = numbered(state, total, "shard", "slot").withColumn(

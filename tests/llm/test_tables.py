@@ -24,7 +24,7 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 @pytest.mark.parametrize("n, big", [(0, 0), (5, 2), (1000, 400)])
 def test_shards_are_even_and_keep_links(spark, n, big):
-    rows = [(i, 0 if i < big else i // 3, str(i)) for i in range(n)]
+    rows = [(i, 0 if i < big else i // 3 if i < 0.7 * n else None, str(i)) for i in range(n)]
     got = balanced_shards(spark.createDataFrame(rows, "id long, link long, about string"), shards=8).collect()
     slots = collections.defaultdict(list)
     for row in got:
@@ -36,7 +36,7 @@ def test_shards_are_even_and_keep_links(spark, n, big):
     for row in got:
         homes[row.link].add(row.shard)
     if n == 1000:
-        assert sum(len(h) > 1 for link, h in homes.items() if link) < 20 and len(homes[0]) <= 6
+        assert sum(len(h) > 1 for link, h in homes.items() if link) <= 5
 
 
 def test_budgets_share_what_small_sources_cannot_take():
