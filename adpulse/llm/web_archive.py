@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.storage import measured, stored
+
 # Records in one file of an archive; a task that reads it holds one file in memory.
 FILE_RECORDS = 6000
 END = "\r\n\r\n"
@@ -41,7 +43,7 @@ def with_revisits(responses: DataFrame, least_bytes: int = 0) -> DataFrame:
     same = (rows.where(large).groupBy("payload_digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
     other = large & F.col("original").isNotNull() & (F.col("id") < F.col("original"))
-    return (rows.join(same, "payload_digest", "left").withColumn("type", F.when(other, "revisit").otherwise("response"))
+    return (rows.join(measured(stored(same)), "payload_digest", "left").withColumn("type", F.when(other, "revisit").otherwise("response"))
             .withColumn("refers_to", F.when(other, F.col("original"))).drop("original"))
 
 
