@@ -7,8 +7,8 @@ holds one Parquet dataset per landing table (see ``adpulse.sources.landing``).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.plans import (
     attribution, audits, current, funnel, ingest, modeling, pipeline, reports, spend, traffic,
 )
-from adpulse.session import checkpoint_dir
-from adpulse.sources.landing import Landing
+from adpulse.session import shared_folder
+from adpulse.sources.landing import LANDING_TABLES, Landing
 
 
-def _raw(spark: SparkSession, folder: str, load_time=None):
+# These jobs stamp raw rows with a fixed load time, so that two runs over a folder agree.
+LOAD_TIME = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+
+
+def _raw(spark: SparkSession, folder: str, load_time=LOAD_TIME):
     land = Landing(spark, folder)
     return {
         "google_ads": ingest.ingest_google_ads(land.google_feed, load_time),
@@ -33,19 +37,19 @@ def _raw(spark: SparkSession, folder: str, load_time=None):
 # --- ingest -----------------------------------------------------------------
 
 def ingest_google_ads(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_google_ads(Landing(spark, folder).google_feed)
+    return ingest.ingest_google_ads(Landing(spark, folder).google_feed, LOAD_TIME)
 
 
 def ingest_facebook_ads(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_facebook_ads(Landing(spark, folder).facebook_feed)
+    return ingest.ingest_facebook_ads(Landing(spark, folder).facebook_feed, LOAD_TIME)
 
 
 def ingest_pageviews(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_pageviews(Landing(spark, folder).pageview_log)
+    return ingest.ingest_pageviews(Landing(spark, folder).pageview_log, LOAD_TIME)
 
 
 def ingest_lead_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_lead_funnel(Landing(spark, folder).lead_funnel)
+    return ingest.ingest_lead_funnel(Landing(spark, folder).lead_funnel, LOAD_TIME)
 
 
 # --- ranked reports -----------------------------------------------------------
@@ -149,6 +153,15 @@ def spend_by_normalized_creative_name(spark: SparkSession, folder: str) -> DataF
     return spend.spend_by_normalized_creative_name(_google_costs(spark, folder))
 
 
+def creative_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.creative_fatigue(_google_costs(spark, folder))
+
+
+def monthly_spend_close(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing(spark, folder)
+    return spend.monthly_spend_close(current.cost_pulls(land.google_feed, land.facebook_feed))
+
+
 # --- audits -------------------------------------------------------------------------
 
 
@@ -158,7 +171,11 @@ def _landing4(spark, folder):
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.quarantine_bad_lines(*_landing4(spark, folder))
+    return pipeline.screen_landing_lines(spark, Landing(spark, folder), _scratch_root(spark, "screened"), LOAD_TIME)
+
+
+def missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.missing_deliveries({name: Landing(spark, folder).table(name) for name in LANDING_TABLES})
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,6 +246,11 @@ def markov_chain_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.markov_chain_attribution(_views(spark, folder), _lead_states(spark, folder))
 
 
+def campaign_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return attribution.campaign_return_on_spend(_views(spark, folder), _lead_states(spark, folder),
+                                                _google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
 # --- funnel ----------------------------------------------------------------------------
 
 
@@ -254,6 +276,10 @@ def decision_latency_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.decision_latency_by_month(_lead_states(spark, folder))
 
 
+def device_cross_channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.device_cross_channel_overlap(_views(spark, folder), _lead_states(spark, folder))
+
+
 # --- traffic -----------------------------------------------------------------------------
 
 
@@ -307,7 +333,6 @@ def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lead_sign_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    _ensure_checkpoint_dir(spark)
     return modeling.lead_sign_propensity(_views(spark, folder), _lead_states(spark, folder))
 
 
@@ -318,37 +343,24 @@ def creative_ctr_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # --- pipeline and serving -------------------------------------------------------------
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new temporary one only when none is set."""
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return checkpoint_dir(spark)
-    return checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="adpulse-"))
-
-
 def _scratch_root(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's outputs, under the session's checkpoint folder.
-
-    When the session names no checkpoint folder (a local run), a new
-    temporary folder is made and recorded as the session's.
-    """
-    return os.path.join(_ensure_checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    """A fresh folder for one run's outputs, under the session's shared folder."""
+    return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def conform_to_serving_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.conformed_google_ads(Landing(spark, folder).google_feed)
+    return pipeline.conformed_google_ads(Landing(spark, folder).google_feed, LOAD_TIME)
 
 
 def refresh_marketing_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.refresh_marketing_reports(spark, folder, _scratch_root(spark, "refresh"))
+    return pipeline.refresh_marketing_reports(spark, folder, _scratch_root(spark, "refresh"), LOAD_TIME)
 
 
 def ingest_new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     land = Landing(spark, folder)
     root = _scratch_root(spark, "incremental")
-    tables = {name: land.table(name) for name in ("google_feed", "facebook_feed", "pageview_log", "lead_funnel")}
-    return pipeline.ingest_new_landing_files(spark, tables, root, os.path.join(root, "ledger"))
-
-
+    tables = {name: land.table(name) for name in LANDING_TABLES}
+    return pipeline.ingest_new_landing_files(spark, tables, root, os.path.join(root, "ledger"), LOAD_TIME)
 
 
 def refresh_current_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,12 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from adpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, micros
+from adpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, micros, utc_date_text, week_start_text
 from adpulse.functions.pageviews import OTHER, PAID_CHANNELS, SEARCH, SOCIAL
 from adpulse.operators.asof import DEFAULT_BUCKET, range_sums, segmented_scan, next_in_order
 from adpulse.operators.quantiles import median_and_p90
+from adpulse.operators.ranking import rank_descending
+from adpulse.plans.spend import cost_rows
 from adpulse.session import materialize
 
 LOOKBACK_DAYS = 30
@@ -372,3 +374,33 @@ def markov_chain_attribution(views: DataFrame, lead_states: DataFrame, lookback_
     rows = [(c, e, e / total if total else None, (e / total) * conversions if total else None)
             for c, e in effects.items()]
     return spark.createDataFrame(rows, schema).orderBy("channel")
+
+
+# --- payback ---------------------------------------------------------------------------
+
+def campaign_return_on_spend(views: DataFrame, lead_states: DataFrame, google_costs: DataFrame,
+                             facebook_costs: DataFrame) -> DataFrame:
+    """Revenue of last-touch leads for each unit spent, per campaign and week, ranked within the week.
+
+    A lead counts in the week of the touch that gets the credit, so that its revenue
+    meets the spend that bought the touch.
+    """
+    keys = ["channel", "campaign_id", "week_start"]
+    spend = (cost_rows(google_costs, facebook_costs).where(F.col("campaign_id").isNotNull())
+             .groupBy("channel", "campaign_id", week_start_text(F.col("date")).alias("week_start"))
+             .agg(F.sum("cost").alias("spend")))
+    touched = week_start_text(utc_date_text(F.timestamp_micros("touch.t")))
+    credit = (last_touches(views, lead_states)
+              .groupBy(F.col("touch.channel").alias("channel"), F.col("touch.campaign_id").alias("campaign_id"),
+                       touched.alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("leads"), F.sum("revenue").alias("revenue")))
+    weeks = spend.join(credit, keys, "full").select(
+        *keys, F.coalesce("spend", F.lit(0)).cast("decimal(28,4)").alias("spend"),
+        F.coalesce("leads", F.lit(0)).cast("long").alias("leads"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(25,2)").alias("revenue"))
+    rated = materialize(weeks.withColumn("return_on_spend", F.when(
+        F.col("spend") > 0, F.col("revenue").cast("double") / F.col("spend").cast("double"))))
+    ranked = rank_descending(rated.where(F.col("return_on_spend").isNotNull()), ["week_start"], "return_on_spend", "week_rank")
+    unranked = rated.where(F.col("return_on_spend").isNull()).withColumn("week_rank", F.lit(None))
+    return (ranked.withColumn("week_rank", F.col("week_rank").cast("int")).unionByName(unranked)
+            .select(*rated.columns, "week_rank").orderBy("week_start", F.asc_nulls_last("week_rank"), "channel", "campaign_id"))

@@ -38,6 +38,18 @@ def parsed_facebook_pulls(facebook_feed: DataFrame) -> DataFrame:
             .where(F.col("facebook_campaign_id").isNotNull() & F.col("date").isNotNull()))
 
 
+def cost_pulls(google_feed: DataFrame, facebook_feed: DataFrame) -> DataFrame:
+    """Every pull of both feeds with exact cost, keyed by (channel, ad_id, date)."""
+    measures = ("clicks", "cost", "impressions", "pulled_at", "feed_file", "line_no")
+    search = parsed_google_pulls(google_feed).select(
+        F.lit(pageviews.SEARCH).alias("channel"), F.col("ad_creative_id").alias("ad_id"), "date",
+        F.col("google_campaign_id").alias("campaign_id"), *measures)
+    social = parsed_facebook_pulls(facebook_feed).select(
+        F.lit(pageviews.SOCIAL).alias("channel"), F.col("facebook_campaign_id").alias("ad_id"), "date",
+        F.col("facebook_campaign_id").alias("campaign_id"), *measures)
+    return search.unionByName(social)
+
+
 def parsed_lead_exports(lead_funnel: DataFrame) -> DataFrame:
     """Funnel lines with times as UTC timestamps; header and id-less lines dropped."""
     f = leads.funnel_fields(F.col("line"))

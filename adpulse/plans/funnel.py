@@ -11,10 +11,12 @@ shared terminal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse.functions.dates import hours_between, utc_month_text
-from adpulse.functions.pageviews import PAID_CHANNELS
+from adpulse.functions.pageviews import OTHER, PAID_CHANNELS
 from adpulse.operators.quantiles import median_and_p90
 from adpulse.plans.spend import spend_per_campaign_key
 
@@ -137,3 +139,30 @@ def decision_latency_by_month(lead_states: DataFrame) -> DataFrame:
     return (stats.select("month", "credit_decision", "leads", F.col("median").alias("median_hours"),
                          F.col("p90").alias("p90_hours"))
             .orderBy("month", "credit_decision"))
+
+
+def device_cross_channel_overlap(views: DataFrame, lead_states: DataFrame) -> DataFrame:
+    """For each pair of channels: devices that each one and both reached, and the leads on them.
+
+    Views are reduced to one row of flags per device before they meet the leads.
+    """
+    channels = sorted((*PAID_CHANNELS, OTHER))
+    reached = (views.where(F.col("device").isNotNull()).groupBy("device")
+               .agg(*[F.max(F.col("channel") == name).alias(name) for name in channels]))
+    leads = (lead_states.where(F.col("device_id").isNotNull()).groupBy(F.col("device_id").alias("device"))
+             .agg(F.count(F.lit(1)).alias("leads")))
+    devices = reached.join(leads, "device", "left")
+
+    def counts(name: str, among: Column) -> list[Column]:
+        return [F.count(F.when(among, 1)).alias(f"devices_{name}"),
+                F.coalesce(F.sum(F.when(among, F.col("leads"))), F.lit(0)).alias(f"leads_{name}")]
+
+    pairs = list(combinations(channels, 2))
+    totals = devices.agg(*[
+        F.struct(F.lit(a).alias("channel_a"), F.lit(b).alias("channel_b"), *counts("a", F.col(a)), *counts("b", F.col(b)),
+                 *counts("both", F.col(a) & F.col(b))).alias(f"{a}_{b}") for a, b in pairs])
+    either = F.col("devices_a") + F.col("devices_b") - F.col("devices_both")
+    return (totals.select(F.inline(F.array(*[f"{a}_{b}" for a, b in pairs])))
+            .select("channel_a", "channel_b", "devices_a", "devices_b", "devices_both",
+                    F.when(either > 0, F.col("devices_both") / either).alias("overlap_share"),
+                    "leads_a", "leads_b", "leads_both"))

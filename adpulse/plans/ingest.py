@@ -15,15 +15,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 from adpulse.functions import feeds, leads, pageviews
 from adpulse.functions.text import is_blank
 
-# Load time used when a caller gives none: a fixed instant keeps reruns
-# identical.
-DEFAULT_LOAD_TIME = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
-
-
 def load_time_literal(load_time: dt.datetime | str | None) -> Column:
-    """The run's load time as a timestamp literal (naive values are UTC)."""
+    """The run's load time as a timestamp literal (naive values are UTC; without one, the present time)."""
     if load_time is None:
-        load_time = DEFAULT_LOAD_TIME
+        load_time = dt.datetime.now(dt.timezone.utc)
     if isinstance(load_time, str):
         load_time = dt.datetime.fromisoformat(load_time)
     if load_time.tzinfo is None:

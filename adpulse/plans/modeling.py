@@ -128,18 +128,18 @@ def creative_ctr_forecast(google_costs: DataFrame, horizon_days: int = 7, alpha:
     """Next-week daily click-through rate per search creative.
 
     Exponentially weighted level of clicks over impressions: each day's
-    clicks and impressions weigh (1 - alpha)^(days before the creative's
+    clicks and impressions weigh (1 - alpha)^(days before the feed's
     last day), so the forecast follows recent performance and ignores a
     day's noise in proportion to its volume.  One row per creative and
-    future day (1 .. ``horizon_days`` after its last day).
+    future day (1 .. ``horizon_days`` after the feed's last day).
     """
     daily = (google_costs.where(F.col("ad_creative_id").isNotNull())
              .withColumn("day", F.col("date").try_cast("date"))
              .groupBy("ad_creative_id", "day")
              .agg(F.sum("clicks").cast("double").alias("clicks"),
                   F.sum("impressions").cast("double").alias("impressions")))
-    last = daily.groupBy("ad_creative_id").agg(F.max("day").alias("last_day"))
-    weighted = daily.join(last, "ad_creative_id").withColumn(
+    last = F.broadcast(daily.agg(F.max("day").alias("last_day")))  # one row: the feed's last day
+    weighted = daily.join(last).withColumn(
         "w", F.pow(F.lit(1.0 - alpha), F.datediff("last_day", "day").cast("double")))
     level = (weighted.groupBy("ad_creative_id", "last_day")
              .agg(F.sum(F.col("w") * F.coalesce("clicks", F.lit(0.0))).alias("wc"),

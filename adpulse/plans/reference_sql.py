@@ -551,8 +551,8 @@ FROM (SELECT channel, campaign_id, spend, SUM(spend) OVER (PARTITION BY channel)
             WHERE campaign_id IS NOT NULL GROUP BY 1, 2) a) b
 """)
 
-# How the latest pull of each restated (ad, day) changed its first pull.
-RESTATEMENT_CHANGES = r"""
+# Every pull of both feeds with exact cost.
+RESTATEMENT_PULLS = r"""
 WITH g AS (""" + RAW_GOOGLE_ADS.replace(
     "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 0) AS DECIMAL(10,0)) AS cost",
     "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) AS cost") + r"""),
@@ -560,12 +560,15 @@ f AS (""" + RAW_FACEBOOK_ADS.replace(
     "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 0) AS DECIMAL(10,0)) AS cost",
     "TRY_CAST(round(TRY_CAST(cost AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) AS cost") + r"""),
 pulls AS (
-  SELECT 'search' AS channel, ad_creative_id AS ad_id, date, pulled_at, feed_file, line_no, clicks, cost, impressions
+  SELECT 'search' AS channel, ad_creative_id AS ad_id, google_campaign_id AS campaign_id, date, pulled_at, feed_file, line_no, clicks, cost, impressions
   FROM g WHERE ad_creative_id IS NOT NULL AND date IS NOT NULL
   UNION ALL
-  SELECT 'social', facebook_campaign_id, date, pulled_at, feed_file, line_no, clicks, cost, impressions
+  SELECT 'social', facebook_campaign_id, facebook_campaign_id, date, pulled_at, feed_file, line_no, clicks, cost, impressions
   FROM f WHERE facebook_campaign_id IS NOT NULL AND date IS NOT NULL
-), ranked AS (
+)"""
+
+# How the latest pull of each restated (ad, day) changed its first pull.
+RESTATEMENT_CHANGES = RESTATEMENT_PULLS + """, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY channel, ad_id, date ORDER BY pulled_at, feed_file, line_no) AS first_rank,
          row_number() OVER (PARTITION BY channel, ad_id, date ORDER BY pulled_at DESC, feed_file DESC, line_no DESC) AS last_rank,
          COUNT(DISTINCT pulled_at) OVER (PARTITION BY channel, ad_id, date) AS pulls
@@ -739,6 +742,108 @@ WHERE reason IS NOT NULL
 """
 
 # Reference SQL by job name.
+# Click-through rate of each creative against its age, with the weighted regression written out.
+CREATIVE_FATIGUE = _with_current("""
+, shown AS (
+  SELECT ad_creative_id, CAST(date AS DATE) AS day, clicks, impressions AS n,
+         date_diff('day', MIN(CAST(date AS DATE)) OVER (PARTITION BY ad_creative_id), CAST(date AS DATE)) AS t
+  FROM google_costs WHERE impressions > 0
+), mean AS (
+  SELECT ad_creative_id, SUM(n * t) / SUM(n)::DOUBLE AS m, SUM(clicks) / SUM(n)::DOUBLE AS p
+  FROM shown WHERE clicks IS NOT NULL GROUP BY 1
+), fit AS (
+  SELECT ad_creative_id, strftime(MIN(day - CAST(t AS INTEGER)), '%Y-%m-%d') AS first_date, COUNT(*) AS days, ANY_VALUE(p) AS ctr,
+         SUM(clicks) FILTER (WHERE t <= 6) / (SUM(n) FILTER (WHERE t <= 6))::DOUBLE AS first_week_ctr,
+         CASE WHEN MIN(t) < MAX(t) THEN SUM((clicks - p * n) * (t - m)) / SUM(n * (t - m) * (t - m)) END AS slope,
+         SUM(n * (t - m) * (t - m)) AS v
+  FROM shown JOIN mean USING (ad_creative_id) WHERE clicks IS NOT NULL GROUP BY 1
+), scored AS (
+  SELECT *, CASE WHEN ctr > 0 AND ctr < 1 THEN slope * sqrt(v / (ctr * (1 - ctr))) END AS z FROM fit
+)
+SELECT ad_creative_id, first_date, days, ctr, first_week_ctr, slope AS ctr_change_per_day, z, COALESCE(z < -2, false) AS is_fatigued
+FROM scored
+""")
+
+# What each close knew, computed anew for every month, minus what the month before knew.
+MONTHLY_SPEND_CLOSE = RESTATEMENT_PULLS + """
+, months AS (SELECT DISTINCT strftime(timezone('UTC', pulled_at) - INTERVAL 2 DAYS, '%Y-%m') AS b FROM pulls
+), latest AS (
+  SELECT b, channel, ad_id, date, campaign_id, cost,
+         row_number() OVER (PARTITION BY b, channel, ad_id, date ORDER BY pulled_at DESC, feed_file DESC, line_no DESC) AS r
+  FROM months JOIN pulls ON strftime(timezone('UTC', pulled_at) - INTERVAL 2 DAYS, '%Y-%m') <= b
+), known AS (
+  SELECT channel, campaign_id, date[1:7] AS spend_month, b, SUM(COALESCE(cost, 0)) AS amount
+  FROM latest WHERE r = 1 AND campaign_id IS NOT NULL GROUP BY 1, 2, 3, 4
+), every AS (
+  SELECT k.channel, k.campaign_id, k.spend_month, m.b, COALESCE(n.amount, 0) AS amount
+  FROM (SELECT DISTINCT channel, campaign_id, spend_month FROM known) k CROSS JOIN months m
+  LEFT JOIN known n ON n.channel = k.channel AND n.campaign_id = k.campaign_id AND n.spend_month = k.spend_month AND n.b = m.b
+), booked AS (
+  SELECT channel, campaign_id, spend_month, b AS booked_month,
+         CAST(amount - COALESCE(lag(amount) OVER (PARTITION BY channel, campaign_id, spend_month ORDER BY b), 0) AS DECIMAL(28,4)) AS amount
+  FROM every
+)
+SELECT *, booked_month > spend_month AS is_adjustment FROM booked WHERE amount <> 0
+"""
+
+# Last-touch revenue against the spend of the touch's week.
+CAMPAIGN_RETURN_ON_SPEND = _with_current(f"""
+, spend AS (
+  SELECT channel, campaign_id, strftime(date_trunc('week', CAST(date AS DATE)), '%Y-%m-%d') AS week_start, COALESCE(SUM(cost), 0) AS spend
+  FROM cost_rows WHERE campaign_id IS NOT NULL GROUP BY 1, 2, 3
+), credit AS (
+  SELECT channel, campaign_id, strftime(date_trunc('week', timezone('UTC', logged_at)), '%Y-%m-%d') AS week_start,
+         COUNT(*) AS leads, COALESCE(SUM(revenue), 0) AS revenue
+  FROM (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY logged_at DESC, log_file DESC, line_no DESC) AS r FROM ({_TOUCH_PAIRS}) p) t
+  WHERE r = 1 GROUP BY 1, 2, 3
+), weeks AS (
+  SELECT channel, campaign_id, week_start, COALESCE(spend, 0) AS spend, COALESCE(leads, 0) AS leads, COALESCE(revenue, 0) AS revenue,
+         CASE WHEN spend > 0 THEN COALESCE(revenue, 0)::DOUBLE / spend::DOUBLE END AS return_on_spend
+  FROM spend FULL JOIN credit USING (channel, campaign_id, week_start)
+)
+SELECT *, CASE WHEN return_on_spend IS NOT NULL
+               THEN rank() OVER (PARTITION BY week_start ORDER BY return_on_spend DESC NULLS LAST) END AS week_rank
+FROM weeks
+""")
+
+# Devices that two channels share, and their leads.
+DEVICE_CROSS_CHANNEL_OVERLAP = _with_current("""
+, reached AS (SELECT DISTINCT device, channel FROM views WHERE device IS NOT NULL
+), pairs(a, b) AS (VALUES ('other', 'search'), ('other', 'social'), ('search', 'social')
+), flags AS (
+  SELECT a, b, device, bool_or(channel = a) AS in_a, bool_or(channel = b) AS in_b,
+         (SELECT COUNT(*) FROM leads WHERE device_id = device) AS n
+  FROM pairs JOIN reached ON channel IN (a, b) GROUP BY a, b, device
+)
+SELECT a AS channel_a, b AS channel_b, COUNT(*) FILTER (WHERE in_a) AS devices_a, COUNT(*) FILTER (WHERE in_b) AS devices_b,
+       COUNT(*) FILTER (WHERE in_a AND in_b) AS devices_both, COUNT(*) FILTER (WHERE in_a AND in_b) / COUNT(*)::DOUBLE AS overlap_share,
+       COALESCE(SUM(n) FILTER (WHERE in_a), 0) AS leads_a, COALESCE(SUM(n) FILTER (WHERE in_b), 0) AS leads_b,
+       COALESCE(SUM(n) FILTER (WHERE in_a AND in_b), 0) AS leads_both
+FROM flags GROUP BY 1, 2
+""")
+
+# Days without a file, found by listing every expected day.
+MISSING_DELIVERIES = r"""
+WITH files AS (
+  SELECT 'google_feed' AS source_table, feed_file AS file FROM google_feed UNION SELECT 'facebook_feed', feed_file FROM facebook_feed
+  UNION SELECT 'pageview_log', log_file FROM pageview_log UNION SELECT 'lead_funnel', export_file FROM lead_funnel
+), cut AS (
+  SELECT source_table, file, regexp_extract(file, '(^|[^0-9])(\d{4}-\d{2}-\d{2}|\d{8})([^0-9]|$)', 2) AS written FROM files
+), days AS (
+  SELECT DISTINCT source_table, replace(file, written, '') AS series,
+         TRY_CAST(regexp_replace(written, '^(\d{4})-?(\d{2})-?(\d{2})$', '\1-\2-\3') AS DATE) AS day
+  FROM cut WHERE written <> ''
+), expected AS (
+  SELECT source_table, series, CAST(unnest(generate_series(MIN(day), ANY_VALUE(latest), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM days JOIN (SELECT source_table, MAX(day) AS latest FROM days GROUP BY 1) USING (source_table) GROUP BY 1, 2
+), missing AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY source_table, series ORDER BY day) AS INTEGER) AS run
+  FROM expected ANTI JOIN days USING (source_table, series, day)
+)
+SELECT source_table, series, strftime(MIN(day), '%Y-%m-%d') AS gap_start, strftime(MAX(day), '%Y-%m-%d') AS gap_end, COUNT(*) AS days
+FROM missing GROUP BY source_table, series, run
+"""
+
 REFERENCE_SQL = {
     "ingest_google_ads": RAW_GOOGLE_ADS,
     "ingest_facebook_ads": RAW_FACEBOOK_ADS,
@@ -787,4 +892,9 @@ REFERENCE_SQL = {
     "url_id_anomalies": URL_ID_ANOMALIES,
     "campaign_daily_performance": CAMPAIGN_DAILY_PERFORMANCE,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES,
+    "creative_fatigue": CREATIVE_FATIGUE,
+    "monthly_spend_close": MONTHLY_SPEND_CLOSE,
+    "campaign_return_on_spend": CAMPAIGN_RETURN_ON_SPEND,
+    "device_cross_channel_overlap": DEVICE_CROSS_CHANNEL_OVERLAP,
+    "missing_deliveries": MISSING_DELIVERIES,
 }

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from adpulse.functions.dates import week_start_text
+from adpulse.functions.dates import utc_date, week_start_text
+from adpulse.operators.latest import latest_per_key
 from adpulse.operators.ranking import prefix_sum, rank_descending
 
 SEARCH, SOCIAL = "search", "social"
@@ -238,3 +239,60 @@ def campaign_daily_performance(views: DataFrame, google_costs: DataFrame,
             .select("channel", "campaign_id", "date", "spend", "clicks", "impressions",
                     F.coalesce("views", F.lit(0).cast("bigint")).alias("views"))
             .orderBy("channel", "campaign_id", "date"))
+
+
+def creative_fatigue(google_costs: DataFrame, tired_below: float = -2.0) -> DataFrame:
+    """How the click-through rate of each search creative changes with the days since its first impression.
+
+    The change per day is the slope of a least-squares line through the daily
+    rates, each day weighing as much as its impressions.  It follows from five
+    sums of whole numbers, which are exact.  A creative is fatigued when the slope
+    lies ``tired_below`` standard errors or more under zero.
+    """
+    own = Window.partitionBy("ad_creative_id")
+    shown = (google_costs.where(F.col("impressions") > 0).withColumn("day", F.col("date").cast("date"))
+             .withColumn("age", F.datediff("day", F.min("day").over(own)).cast("long")).where(F.col("clicks").isNotNull()))
+    first_week = F.col("age") <= 6
+    exact = "decimal(19,0)"
+    sums = (shown.groupBy("ad_creative_id")
+            .agg(F.date_format(F.min(F.date_sub("day", F.col("age").cast("int"))), "yyyy-MM-dd").alias("first_date"),
+                 F.count(F.lit(1)).alias("days"),
+                 F.sum("impressions").cast(exact).alias("n"), F.sum("clicks").cast(exact).alias("c"),
+                 F.sum(F.col("impressions") * F.col("age")).cast(exact).alias("nt"),
+                 F.sum(F.col("clicks") * F.col("age")).cast(exact).alias("ct"),
+                 F.sum(F.col("impressions") * F.col("age") * F.col("age")).cast(exact).alias("ntt"),
+                 F.sum(F.when(first_week, F.col("clicks"))).alias("c7"),
+                 F.sum(F.when(first_week, F.col("impressions"))).alias("n7")))
+    spread = (F.col("n") * F.col("ntt") - F.col("nt") * F.col("nt")).cast("double")
+    slope = F.when(spread > 0, (F.col("n") * F.col("ct") - F.col("c") * F.col("nt")).cast("double") / spread)
+    ctr = F.col("c").cast("double") / F.col("n").cast("double")
+    rated = sums.select("ad_creative_id", "first_date", "days", ctr.alias("ctr"),
+                        (F.col("c7").cast("double") / F.col("n7").cast("double")).alias("first_week_ctr"),
+                        slope.alias("ctr_change_per_day"), (spread / F.col("n").cast("double")).alias("v"))
+    noise = F.when((F.col("ctr") > 0) & (F.col("ctr") < 1), F.sqrt(F.col("v") / (F.col("ctr") * (1 - F.col("ctr")))))
+    return (rated.withColumn("z", F.col("ctr_change_per_day") * noise)
+            .withColumn("is_fatigued", F.coalesce(F.col("z") < tired_below, F.lit(False)))
+            .drop("v").orderBy("ad_creative_id"))
+
+
+def monthly_spend_close(pulls: DataFrame, close_day: int = 3) -> DataFrame:
+    """Spend per campaign as each month's close booked it; later restatements follow as adjustments.
+
+    ``pulls`` holds every pull of both feeds (see ``current.cost_pulls``).  A month
+    closes at 00:00 UTC on ``close_day`` of the next one.  Each close knows the latest pull of
+    an ad and day so far: it books that cost and takes back what the close before had booked,
+    also where the ad has moved to another campaign.
+    """
+    booked = F.date_format(F.date_sub(utc_date(F.col("pulled_at")), close_day - 1), "yyyy-MM")
+    known = latest_per_key(pulls.withColumn("booked_month", booked), ("channel", "ad_id", "date", "booked_month"),
+                           ("pulled_at", "feed_file", "line_no"), ("campaign_id", "cost"))
+    state = F.struct("campaign_id", "cost")
+    before = F.lag(state).over(Window.partitionBy("channel", "ad_id", "date").orderBy("booked_month"))
+    entries = known.withColumn("before", before).select(
+        "channel", F.substring("date", 1, 7).alias("spend_month"), "booked_month",
+        F.inline(F.array(state, F.struct(F.col("before.campaign_id").alias("campaign_id"), (-F.col("before.cost")).alias("cost")))))
+    return (entries.where(F.col("campaign_id").isNotNull())
+            .groupBy("channel", "campaign_id", "spend_month", "booked_month")
+            .agg(F.sum("cost").cast("decimal(28,4)").alias("amount")).where("amount <> 0")
+            .withColumn("is_adjustment", F.col("booked_month") > F.col("spend_month"))
+            .orderBy("channel", "campaign_id", "spend_month", "booked_month"))

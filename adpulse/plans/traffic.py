@@ -10,6 +10,7 @@ from adpulse.functions.pageviews import OTHER, PAID_CHANNELS, SEARCH, SOCIAL, re
 from adpulse.operators.asof import DEFAULT_BUCKET
 from adpulse.operators.quantiles import smallest_k
 from adpulse.operators.sessions import assign_sessions
+from adpulse.session import materialize
 
 SESSION_GAP_MINUTES = 30
 
@@ -79,7 +80,11 @@ def daily_active_devices(views: DataFrame) -> DataFrame:
 
 def sessionize_pageviews(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
                          bucket: int = DEFAULT_BUCKET) -> DataFrame:
-    """Sessions per device: views separated by more than ``gap_minutes`` of silence split."""
+    """Sessions per device, in order: views separated by more than ``gap_minutes`` of silence split."""
+    return _sessions(views, gap_minutes, bucket).orderBy("device", "session_no")
+
+
+def _sessions(views: DataFrame, gap_minutes: int, bucket: int) -> DataFrame:
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     dated = (views.where(F.col("device").isNotNull() & F.col("logged_at").isNotNull())
              .select("device", "logged_at", micros(F.col("logged_at")).alias("t"), "log_file", "line_no",
@@ -91,14 +96,13 @@ def sessionize_pageviews(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
                  F.count(F.lit(1)).alias("views"), entry.alias("_entry"))
             .select("device", "session_no", "session_start", "session_end", "views",
                     F.col("_entry.channel").alias("entry_channel"),
-                    F.col("_entry.campaign_id").alias("entry_campaign_id"))
-            .orderBy("device", "session_no"))
+                    F.col("_entry.campaign_id").alias("entry_campaign_id")))
 
 
 def session_summary_by_channel(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
                                bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Sessions, mean depth, bounce rate and mean duration per entry channel."""
-    sessions = sessionize_pageviews(views, gap_minutes, bucket)
+    sessions = _sessions(views, gap_minutes, bucket)
     duration = (micros(F.col("session_end")) - micros(F.col("session_start"))) / F.lit(float(MICROS_PER_SECOND))
     return (sessions.groupBy("entry_channel")
             .agg(F.count(F.lit(1)).alias("sessions"),
@@ -158,7 +162,8 @@ def approx_top_referer_hosts(views: DataFrame, counters: int = 1000, top: int =
     hosts = views.select(referer_host(F.col("referer")).alias("host")).where(F.col("host").isNotNull())
     summaries = hosts.mapInPandas(lambda it: _misra_gries(it, counters),
                                   "host string, count long, total long")
-    merged = summaries.groupBy("host").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    # Written once, so the log is read once although the summary is used three times.
+    merged = materialize(summaries.groupBy("host").agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
     # The merged summary has at most partitions x counters rows; N and the
     # merge cut are two numbers, read on the driver.
     n = merged.where(F.col("host").isNull()).agg(F.sum("total")).first()[0] or 0

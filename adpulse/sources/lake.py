@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from adpulse.session import materialize
 
 # Column that stores a report's ranking so readers can restore the order.
 RANKING_COLUMN = "ranking"
+# monotonically_increasing_id keeps the partition above this bit and the row's place below it.
+PARTITION_SHIFT = 33
 
 # Directory names of the four ranked reports in the refined zone.
 REPORT_DATASETS = {
@@ -30,13 +34,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_ranking(ordered: DataFrame) -> DataFrame:
-    """Add an increasing ``ranking`` column that follows the frame's sort order.
+    """Add each row's position in the frame's sort order, 1 to n, as ``ranking``.
 
-    Ids from ``monotonically_increasing_id`` grow with the partition index
-    and the position inside it, so after a global sort they restore the order
-    without funnelling the data through one task.
+    A position is the number of rows in the partitions before, plus the place in the row's own
+    one, so no task sees all rows.  It depends on the order alone, and a repeated run
+    stores the same.  A sort may cut its partitions anew whenever it runs, so it runs once.
     """
-    return ordered.withColumn(RANKING_COLUMN, F.monotonically_increasing_id())
+    rows = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", PARTITION_SHIFT)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    place = F.col("_id") - F.shiftleft("_part", PARTITION_SHIFT)
+    return (rows.join(F.broadcast(starts), part == F.col("_part"))  # one row per partition
+            .withColumn(RANKING_COLUMN, F.col("_before") + place + 1).select(*ordered.columns, RANKING_COLUMN))
 
 
 def write_ranked(ordered: DataFrame, path: str) -> None:
