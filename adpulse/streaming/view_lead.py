@@ -2,18 +2,18 @@
 
 For every lead, the job keeps the visits its device made in the week before
 registering: number of views, paid views, distinct campaigns, first and
-last visit.  Both streams are de-duplicated natively (state bounded by the
-watermarks); each micro-batch then
+last visit.  No row is dropped for coming late, in whatever order files land:
+the stores on disk, not a watermark, tell which rows are new.  Each micro-batch
 
-1. appends its new views to a view store partitioned by UTC day, and its
-   new leads (first export row) to a lead store partitioned by registration
-   day;
-2. finds the affected leads: the batch's new leads, plus stored leads on
+1. appends the views that it brings for the first time to a view store
+   partitioned by UTC day, and the leads whose first export row it brings to a lead
+   store (an earlier row that comes later takes over);
+2. finds the affected leads: those of the batch, plus stored leads on
    devices that got views whose week-window they fall in;
 3. recomputes those leads' statistics with the bucketed range scans of
-   :mod:`adpulse.operators.asof`, reading only the view days their windows
-   touch -- so work and state are bounded by event time, and a busy shared
-   device never pairs every lead with every view;
+   :mod:`adpulse.operators.asof`, reading only their devices' views on the days
+   their windows touch -- so the work is bounded by event time, and a busy shared
+   device never pairs every lead with every view or campaign;
 4. appends the recomputed rows, tagged with the batch id, and finally writes
    a commit marker.
 
@@ -30,42 +30,29 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.dates import MICROS_PER_DAY, micros, utc_date_text
-from adpulse.operators.asof import segmented_scan
-from adpulse.operators.latest import latest_per_key
+from adpulse.operators.asof import next_in_order, segmented_scan
+from adpulse.operators.latest import earliest_per_key, latest_per_key
 from adpulse.plans import current
-from adpulse.streaming.jobs import clean_view_stream
+from adpulse.streaming.jobs import clean_view_columns
 from adpulse.streaming.state import _mark, _versions
 
 SEARCH, SOCIAL = "search", "social"
 WINDOW_DAYS = 7
 
-_ROW = ("kind string, device string, t long, log_file string, line_no int, channel string, "
-        "campaign_id bigint, lead_id bigint, registered_at timestamp, logged_at timestamp")
+LEAD_ORDER = ("exported_at", "export_file", "export_line")
 
 
-def view_lead_stream(log_stream: DataFrame, funnel_stream: DataFrame, view_delay: str = "14 days",
-                     lead_delay: str = "90 days") -> DataFrame:
-    """One stream of dated views and first lead rows, tagged by ``kind``.
-
-    A lead may be exported for the first time long after it registered; the
-    delays say how long rows of either kind are waited for.
-    """
-    views = (clean_view_stream(log_stream.where(F.col("logged_at").isNotNull()), "logged_at", view_delay)
+def view_lead_stream(log_stream: DataFrame, funnel_stream: DataFrame) -> DataFrame:
+    """One stream of dated views and lead export rows, tagged by ``kind``."""
+    views = (clean_view_columns(log_stream.where((F.col("line") != F.lit("")) & F.col("logged_at").isNotNull()))
              .where(F.col("device").isNotNull())
              .select(F.lit("view").alias("kind"), "device", micros(F.col("logged_at")).alias("t"),
-                     "log_file", "line_no", "channel", "campaign_id",
-                     F.lit(None).cast("bigint").alias("lead_id"),
-                     F.lit(None).cast("timestamp").alias("registered_at"), "logged_at"))
-    leads = (current.parsed_lead_exports(funnel_stream)
-             .where(F.col("registered_at").isNotNull() & F.col("device_id").isNotNull())
-             .withWatermark("registered_at", lead_delay)
-             .dropDuplicatesWithinWatermark(["lead_id"])
+                     "log_file", "line_no", "channel", "campaign_id", "logged_at"))
+    leads = (current.parsed_lead_exports(funnel_stream).where(F.col("registered_at").isNotNull())
              .select(F.lit("lead").alias("kind"), F.col("device_id").alias("device"),
-                     micros(F.col("registered_at")).alias("t"),
-                     F.lit(None).cast("string").alias("log_file"), F.lit(None).cast("int").alias("line_no"),
-                     F.lit(None).cast("string").alias("channel"), F.lit(None).cast("bigint").alias("campaign_id"),
-                     "lead_id", "registered_at", F.lit(None).cast("timestamp").alias("logged_at")))
-    return views.unionByName(leads)
+                     micros(F.col("registered_at")).alias("t"), "lead_id", "registered_at",
+                     "exported_at", "export_file", F.col("line_no").alias("export_line")))
+    return views.unionByName(leads, allowMissingColumns=True)
 
 
 def _committed(spark: SparkSession, root: str, before: int | None = None) -> list[int]:
@@ -81,7 +68,8 @@ def _read(spark: SparkSession, path: str, schema: str, batches: list[int]) -> Da
 
 VIEW_SCHEMA = ("device string, t long, log_file string, line_no int, channel string, campaign_id bigint, "
                "logged_at timestamp, date string")
-LEAD_SCHEMA = "lead_id bigint, device string, t long, registered_at timestamp, date string"
+LEAD_SCHEMA = ("lead_id bigint, device string, t long, registered_at timestamp, exported_at timestamp, "
+               "export_file string, export_line int")
 STATS_SCHEMA = ("lead_id bigint, device_id string, registered_at timestamp, views bigint, paid_views bigint, "
                 "campaigns bigint, first_view_at timestamp, last_view_at timestamp")
 
@@ -111,13 +99,16 @@ def lead_window_stats(views: DataFrame, leads: DataFrame, window_days: int = WIN
                    F.max(F.when(F.col("_sign") == 1, F.col("first"))).alias("first")))
     lasts = segmented_scan(views, probes, ["device"], event_time=F.col("t"), probe_time=F.col("t"),
                            aggregates={"last": ("max", F.struct("t", "logged_at"))}, direction="backward")
-    campaigns_seen = views.where(F.col("campaign_id").isNotNull()).select("device", "campaign_id").distinct()
-    per_campaign = probes.join(campaigns_seen, "device")
-    latest = segmented_scan(views.where(F.col("campaign_id").isNotNull()), per_campaign,
-                            ["device", "campaign_id"], event_time=F.col("t"), probe_time=F.col("t"),
-                            aggregates={"seen": ("max", F.col("t"))}, direction="backward")
-    campaigns = (latest.where(F.col("seen") >= F.col("t") - F.lit(window))
-                 .groupBy("lead_id").agg(F.count(F.lit(1)).alias("campaigns")))
+    # A campaign counts by its last view in the window.  That view is the last one for leads that register
+    # from its own time until the campaign's next view, or until the window has passed.
+    seen = next_in_order(views.where(F.col("campaign_id").isNotNull()), ["device", "campaign_id"], "t",
+                         ["log_file", "line_no"], [], "following")
+    ends = F.least(F.col("t") + F.lit(window + 1), F.col("following.t"))
+    steps = seen.select("device", F.inline(F.array(
+        F.struct(F.col("t").alias("at"), F.lit(1).alias("step")), F.struct(ends.alias("at"), F.lit(-1).alias("step")))))
+    campaigns = segmented_scan(steps, probes, ["device"], event_time=F.col("at"), probe_time=F.col("t"),
+                               aggregates={"campaigns": ("sum", F.col("step").cast("long"))},
+                               direction="backward").select("lead_id", "campaigns")
     return (counts.where(F.col("views") > 0)
             .join(lasts.select("lead_id", "last"), "lead_id")
             .join(campaigns, "lead_id", "left")
@@ -140,17 +131,21 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
         rows = batch.persist()
         kept = [rows]
         try:
-            new_views = (rows.where(F.col("kind") == "view")
-                         .select("device", "t", "log_file", "line_no", "channel", "campaign_id", "logged_at",
-                                 utc_date_text(F.col("logged_at")).alias("date")))
-            new_leads = (rows.where(F.col("kind") == "lead")
-                         .select("lead_id", "device", "t", "registered_at",
-                                 utc_date_text(F.col("registered_at")).alias("date")))
-            new_views.write.mode("overwrite").partitionBy("date").parquet(
-                os.path.join(views_path, f"batch={batch_id}"))
-            new_leads.write.mode("overwrite").partitionBy("date").parquet(
-                os.path.join(leads_path, f"batch={batch_id}"))
+            date = utc_date_text(F.col("logged_at")).alias("date")
+            new_views = (rows.where(F.col("kind") == "view").dropDuplicates(["log_file", "line_no"])
+                         .select("device", "t", "log_file", "line_no", "channel", "campaign_id", "logged_at", date))
+            # Copies of a line carry the same hit time, so they can only be stored under the same days.
+            days = [row["date"] for row in new_views.select("date").distinct().collect()]
+            known_views = _read(spark, views_path, VIEW_SCHEMA, done).where(F.col("date").isin(days))
+            (new_views.join(known_views, ["log_file", "line_no"], "left_anti")
+             .write.mode("overwrite").partitionBy("date").parquet(os.path.join(views_path, f"batch={batch_id}")))
+            lead_values = ("device", "t", "registered_at")
+            (earliest_per_key(rows.where(F.col("kind") == "lead"), ["lead_id"], LEAD_ORDER, lead_values)
+             .select(*[c.split(" ")[0] for c in LEAD_SCHEMA.split(", ")])
+             .write.mode("overwrite").parquet(os.path.join(leads_path, f"batch={batch_id}")))
             all_batches = done + [batch_id]
+            new_views = _read(spark, views_path, VIEW_SCHEMA, [batch_id])
+            new_leads = _read(spark, leads_path, LEAD_SCHEMA, [batch_id])
             stored_views = _read(spark, views_path, VIEW_SCHEMA, all_batches)
             stored_leads = _read(spark, leads_path, LEAD_SCHEMA, all_batches)
             # Leads whose window holds a new view: same device, t <= reg <= t + window.
@@ -158,21 +153,23 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
                        .agg(F.min("t").alias("_lo"), F.max("t").alias("_hi")))
             hit = (stored_leads.join(touched, "device")
                    .where((F.col("t") >= F.col("_lo")) & (F.col("t") <= F.col("_hi") + F.lit(window)))
-                   .select("lead_id", "device", "t", "registered_at"))
+                   .select("lead_id"))
             # The affected leads and the views their windows touch are a
             # micro-batch's working set (bounded by event time); they are
             # read by several scans, so they are kept for the batch.
-            affected = (hit.unionByName(new_leads.select("lead_id", "device", "t", "registered_at"))
-                        .dropDuplicates(["lead_id"])).persist()
+            ids = hit.unionByName(new_leads.select("lead_id")).distinct()
+            affected = earliest_per_key(stored_leads.join(ids, "lead_id", "left_semi"), ["lead_id"], LEAD_ORDER,
+                                        lead_values).select("lead_id", *lead_values).persist()
             kept.append(affected)
             bounds = affected.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
             if bounds["lo"] is not None:
                 lo_day = utc_date_text(F.timestamp_micros(F.lit(int(bounds["lo"]) - window)))
                 hi_day = utc_date_text(F.timestamp_micros(F.lit(int(bounds["hi"]))))
                 in_range = (stored_views.where((F.col("date") >= lo_day) & (F.col("date") <= hi_day))
+                            .join(affected.select("device").distinct(), "device", "left_semi")
                             .drop("date").persist())
                 kept.append(in_range)
-                stats = lead_window_stats(in_range, affected, window_days)
+                stats = lead_window_stats(in_range, affected.where(F.col("device").isNotNull()), window_days)
             else:
                 stats = spark.createDataFrame([], STATS_SCHEMA)
             # Affected leads without any visit get an empty row so an older result is replaced.
