@@ -2,8 +2,10 @@
 
 Rules for a host and path decide first.  Any other URL is searched for the
 terms of the vocabulary in one pass of an Aho-Corasick automaton.  A term
-counts only between boundaries, so that "sex" is not found in "essex".  One
-strict term rejects a URL, soft terms only when several different ones occur.
+counts only between boundaries, so that "sex" is not found in "essex", and not
+inside a harmless phrase such as "adult-education".  One strict term rejects a
+URL, and so does a term in the host that names the site's trade.  Soft terms
+reject only when several different ones occur.
 """
 
 from __future__ import annotations
@@ -16,11 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words that mark adult, gambling and piracy sites by themselves.
-STRICT = ("porn", "porno", "xxx", "xvideos", "hentai", "camgirls", "sexcam", "sexcams", "onlinecasino", "warez", "torrentz")
-# Words that also stand in harmless addresses.
-SOFT = ("sex", "adult", "nude", "naked", "escort", "escorts", "dating", "casino", "poker", "betting", "bet", "slots", "jackpot",
-        "torrent", "crack", "keygen", "serial", "viagra", "cialis", "pills", "loans", "payday")
+from adpulse.llm.url_words import HARMLESS, SOFT, STRICT, TRADE
 
 
 class Rule(NamedTuple):
@@ -44,31 +42,38 @@ def url_parts(url: F.Column) -> tuple[F.Column, F.Column]:
     return F.coalesce(F.translate(host, upper, upper.lower()), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def automaton(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton:
+def automaton(strict: Sequence[str], soft: Sequence[str], trade: Sequence[str] = (), harmless: Sequence[str] = ()) -> ahocorasick.Automaton:
+    """Finds every form of the terms; a form in several lists has the weight of the last of soft, trade, strict and harmless."""
     found = ahocorasick.Automaton()
-    for term in soft:
-        found.add_word(term, (term, False))
-    for term in strict:
-        found.add_word(term, (term, True))
+    for weight, terms in (("soft", soft), ("trade", trade), ("strict", strict), ("harmless", harmless)):
+        for term in terms:
+            for form in term.split():
+                found.add_word(form, (len(form), term, weight))
     found.make_automaton()
     return found
 
 
-def rejected(url: str, terms: ahocorasick.Automaton, several: int) -> bool:
-    """Whether the lower-cased URL holds a strict term or ``several`` different soft ones, each between non-letters."""
+def rejected(url: str, host: str, terms: ahocorasick.Automaton, several: int) -> bool:
+    """Whether the lower-cased URL holds a strict term, a trade term in its host, or ``several`` different others.
+
+    Only terms between non-letters and outside harmless phrases count.
+    """
+    found = [(end + 1 - size, end + 1, term, weight) for end, (size, term, weight) in terms.iter(url)
+             if not (end >= size and url[end - size].isalpha()) and not url[end + 1:end + 2].isalpha()]
+    harmless = [(start, end) for start, end, _, weight in found if weight == "harmless"]
+    host_end = url.find("://") + 3 + len(host) if host else 0
     soft = set()
-    for end, (term, strict) in terms.iter(url):
-        start = end - len(term)
-        if (start >= 0 and url[start].isalpha()) or url[end + 1:end + 2].isalpha():
+    for start, end, term, weight in found:
+        if any(a <= start and end <= b for a, b in harmless):
             continue
-        if strict:
+        if weight == "strict" or (weight == "trade" and end <= host_end):
             return True
         soft.add(term)
     return len(soft) >= several
 
 
 def judged_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[str] = STRICT, soft: Sequence[str] = SOFT,
-                several: int = 2) -> DataFrame:
+                several: int = 2, trade: Sequence[str] = TRADE, harmless: Sequence[str] = HARMLESS) -> DataFrame:
     """Allow or block every page: page_id, host, path, rule and verdict.
 
     Reads page_id and url.  A rule fits its host and all subdomains if the path
@@ -87,10 +92,10 @@ def judged_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[s
         if fits:
             best = max(fits, key=lambda rule: len(rule.name))
             return best.name, best.verdict
-        return None, "block" if url and rejected(url.lower(), terms, several) else "allow"
+        return None, "block" if url and rejected(url.lower(), host.lower(), terms, several) else "allow"
 
     def judge_all(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = automaton(strict, soft)
+        terms = automaton(strict, soft, trade, harmless)
         for part in parts:
             verdicts = [judge(*row, terms) for row in part[["host", "path", "url"]].itertuples(index=False)]
             part["rule"] = [rule for rule, _ in verdicts]

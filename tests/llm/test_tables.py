@@ -67,6 +67,16 @@ def test_url_verdicts(spark):
     assert [tuple(r)[1:] for r in sorted(judged_urls(given, rules).collect())] == list(urls.values())
 
 
+def test_url_vocabulary(spark):
+    # Invented addresses.
+    block = ["m.casino-win.example.com", "free-bets.example.com/en/1", "www.cheap-pills.example.com", "adult-x.example.net", "spam-farm.example.com", "ads-track.example.com",
+             "pornhub.example.com", "x.org/freeporn", "x.org/a?q=online+poker", "poker.example.org", "x.org/casino/loans"]
+    allow = ["essex.org", "adult-education.example.org", "anti-spam.example.org", "x.org/casino", "x.org/casino/casinos", "x.org/loans", "gov.ad", "x.org/young-adult/sex-education",
+             "alphabets.example.org", "x.org/downloads/roads"]
+    given = spark.createDataFrame([(i, f"https://{url}") for i, url in enumerate(block + allow)], "page_id long, url string")
+    assert {r.page_id for r in judged_urls(given).collect() if r.verdict == "block"} == set(range(len(block)))
+
+
 def test_archive_round_trip(spark, tmp_path):
     payloads = ["same\r\n\r\nWARC/1.1\r\n", "same\r\n\r\nWARC/1.1\r\n", "", None, "é"]
     pages = with_revisits(spark.createDataFrame(list(enumerate(payloads)), "id long, payload string"))
