@@ -1,11 +1,12 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's signature is the MinHash of its runs of eight characters: eight bands
-of three symbols.  Two lines with a similarity of 0.8 share a band with a
-chance of 99.7 percent, more similar ones almost surely.  Similar signatures
-only suggest a pair; it counts if the exact Jaccard similarity of the
-character runs is high enough.  Union-find then joins the pairs, and each
-component keeps its first line.
+Two lines are similar if they share 55 percent of their runs of five
+characters, as a line of 40 characters does with its copy in which one word of
+six letters is changed.  Such pairs are looked for by MinHash signatures of
+longer runs, which unlike lines rarely share: 32 symbols, of which each index
+key takes three.  Similar signatures only suggest a pair; it counts if the exact
+similarity is high enough.  Union-find then joins the pairs, and each component
+keeps its first line.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from adpulse.llm.shingles import (
 from adpulse.llm.similarity import confirmed, families
 from adpulse.llm.storage import measured, stored
 
-BANDS, ROWS, WIDTH = 8, 3, 8
+# Runs that decide, and runs that the index is made of.
+WIDTH, INDEX_WIDTH = 5, 7
+# A signature's longs, each with four symbols, and how many symbols two lines must have in common to be compared.
+LONGS, AGREE = 8, 9
 # Shorter lines (headings, list marks, closing brackets) repeat by nature and are kept.
 SHORTEST = 20
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -50,7 +54,7 @@ def _lines(points: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    by = multipliers(BANDS * ROWS)
+    by = multipliers(4 * LONGS)
     for batch in batches:
         data, offsets = utf8(batch["text"])
         for a, b in slices(offsets, 1 << 18):
@@ -65,14 +69,13 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             up, down = _powers.upto(len(points) + 1)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(points + U64(1)) * up[:-1])])
             ids = mixed((sums[end] - sums[start]) * down[start]).view(np.int64)
-            runs = np.append((character_runs(points, WIDTH) >> U64(32)).astype(np.uint32), np.uint32(0xFFFFFFFF))
-            edges = np.stack([start, end - WIDTH + 1], axis=1).ravel()
-            symbols = np.zeros((len(text), BANDS, 4), np.uint16)
-            symbols[:, :, 3] = np.arange(BANDS)
+            runs = np.append((character_runs(points, INDEX_WIDTH) >> U64(32)).astype(np.uint32), np.uint32(0xFFFFFFFF))
+            edges = np.stack([start, end - INDEX_WIDTH + 1], axis=1).ravel()
+            symbols = np.zeros((len(text), 4 * LONGS), np.uint16)
             for k, multiplier in enumerate(by):
-                symbols[:, k // ROWS, k % ROWS] = np.minimum.reduceat(runs * multiplier, edges)[::2].astype(np.uint16)
+                symbols[:, k] = np.minimum.reduceat(runs * multiplier, edges)[::2].astype(np.uint16)
             rows = pa.array(text + a)
-            signature = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * BANDS),
+            signature = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * LONGS),
                                                  pa.array(symbols.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(rows), batch["text_key"].take(rows), pa.array(position.astype(np.int32)),
@@ -80,6 +83,19 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["doc_id", "text_key", "position", "id", "size", "signature"])
 
 
+def _index_keys() -> F.Column:
+    """Keys of three symbols from different places of different longs; the free place holds the key's number."""
+    masks = [0xFFFF, 0xFFFF << 16, 0xFFFF << 32, -1 << 48]
+    keys = []
+    for free in range(4):
+        for first in range(LONGS):
+            key = F.lit(first << 16 * free).cast("long")
+            for place in {0, 1, 2, 3} - {free}:
+                key = key.bitwiseOR(F.col("signature")[(first + place * (2 * free + 1)) % LONGS].bitwiseAND(F.lit(masks[place]).cast("long")))
+            keys.append(key)
+    return F.array(*keys)
+
+
 def _character_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts.to_pylist():
         yield np.unique(character_runs(code_points(text.strip(_BLANKS)), WIDTH))
@@ -96,7 +112,7 @@ def _without(texts: pd.Series, positions: pd.Series) -> pd.Series:
     return pd.Series([rest(text, gone) for text, gone in zip(texts, positions, strict=True)], dtype=object)
 
 
-def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, percent: int = 55) -> DataFrame:
     """Keep one line of every group of equal or similar lines, and drop the others from the texts.
 
     Returns the rows and columns of ``documents`` with text shortened, and
@@ -112,7 +128,7 @@ def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     key = F.xxhash64("doc_id", "text")
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), "text")
     lines = stored(docs.where("text is not null").mapInArrow(_signed_lines, _LINE))
-    family = families(lines.select("id", "signature"), F.col("signature"), at_least=BANDS * ROWS // 2, fixed=BANDS)
+    family = families(lines.select("id", "signature"), _index_keys(), AGREE)
 
     place = F.min(F.struct("doc_id", "text_key", "position"))
     known = stored(lines.join(measured(family), "id").groupBy("id", "family", "size").agg(place.alias("at"))

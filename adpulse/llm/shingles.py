@@ -114,12 +114,13 @@ def _runs(h: np.ndarray, width: int) -> np.ndarray:
 
 
 def character_runs(points: np.ndarray, width: int = 8) -> np.ndarray:
-    """Hashes of all runs of ``width`` code points (a power of two), by doubling."""
+    """Hashes of all runs of ``width`` code points, by doubling; the last step may join runs that overlap."""
     h, step = mixed(points.astype(np.uint64) + U64(1)), 1
-    while step < width and len(h) > step:
-        h = h[:-step] * _RATIO + h[step:]
+    while step < width and len(h) > min(step, width - step):
+        by = min(step, width - step)
+        h = h[:-by] * _RATIO + h[by:]
         h ^= h >> U64(29)
-        step *= 2
+        step += by
     return h if step == width else h[:0]
 
 

@@ -88,14 +88,28 @@ def test_lines_keep_one_of_each_group(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     lines = {(i, k): line.strip(" \t\n\x0b\x0c\r") for i, text in texts.items() for k, line in enumerate((text or "").split("\n"))}
     lines = {at: line for at, line in lines.items() if len(line) >= 20}
-    runs = {at: frozenset(line[i:i + 8] for i in range(len(line) - 7)) for at, line in lines.items()}
-    first = groups(lines, lambda a, b: overlap(runs[a], runs[b], 80))
+    runs = {at: frozenset(line[i:i + 5] for i in range(len(line) - 4)) for at, line in lines.items()}
+    first = groups(lines, lambda a, b: overlap(runs[a], runs[b], 55))
     want = {i: text and "\n".join(x for k, x in enumerate(text.split("\n")) if first.get((i, k), (i, k)) == (i, k)) for i, text in texts.items()}
     got = without_repeated_lines(docs)
     assert got.columns == [*docs.columns, "removed_lines"]
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_lines_with_one_word_changed_are_similar(spark):
+    # Invented lines.
+    pairs = [("Sign up for our weekly letter and save today", "Sign up for our monthly letter and save today"),
+             ("The museum is closed on Mondays and on public holidays.", "The museum is closed on Sundays and on public holidays."),
+             ("Please log in to leave a comment on this article.", "Please log in to leave a comment on this picture."),
+             ("All prices include tax but not the cost of delivery.", "All prices include tax but not the cost of delivary."),
+             ("Share this story with your friends on social media now", "Share this recipe with your friends on social media now"),
+             ("Copyright 2019 by the authors. All rights reserved.", "Copyright 2023 by the authors. All rights reserved.")]
+    alone = ["The train to the coast leaves at nine in the morning.", "The bus to the airport stops at the old town hall."]
+    rows = [(i, line) for i, line in enumerate([a for a, _ in pairs] + alone + [b for _, b in pairs])]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.removed_lines} == set(range(len(pairs) + len(alone), len(rows)))
+
+
 def test_encoding_equals_the_library_and_decodes(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks, "rb") as file:
