@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from adpulse.llm.shingles import U64, mixed, slices, utf8, words
+from adpulse.llm.storage import measured, stored
 
 # Of how many equal parts of the lexicon how many are used, from coarse to fine.
 LEVELS = ((8, 8), (64, 16), (512, 32))
@@ -29,20 +30,27 @@ _ONE = "-"
 
 
 def lexicon(documents: DataFrame, least: float = 0.001, most: float = 0.1) -> np.ndarray:
-    """Sorted hashes of the terms that between ``least`` and ``most`` of all documents hold.
+    """Sorted hashes of the terms that between ``least`` and ``most`` of all different texts hold.
+
+    Copies of a text count once, so that a text does not lose its terms by being copied often.
 
     These bounds are inverse document frequencies of log(1 / most) to log(1 / least).
-    There are at most (mean distinct terms of a document) / ``least`` such terms,
+    There are at most (mean distinct terms of a text) / ``least`` such terms,
     however large the corpus is, so the lexicon may be read by the driver.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = [np.unique(h[a:b]) for h, bounds in _terms(batch["text"]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            terms, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n, pa.int64())], ["term", "n"])
-
-    total = documents.count()
-    counts = documents.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+            terms, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_inverse=True)
+            n = np.bincount(at, np.repeat(batch["share"].to_numpy(), [len(s) for s in seen]), len(terms))
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+
+    # Each of n copies counts as 1 / n, so no text has to be moved to be counted once.
+    texts = documents.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    copies = stored(texts.groupBy("text_key").agg(F.count("*").alias("n")))
+    total = copies.count()
+    shared = texts.join(measured(stored(copies.where("n > 1"))), "text_key", "left").select("text", F.coalesce(1 / F.col("n"), F.lit(1.0)).alias("share"))
+    counts = shared.mapInArrow(counted, "term long, n double").groupBy("term").agg(F.round(F.sum("n")).alias("n"))
     kept = counts.where((F.col("n") >= max(2, least * total)) & (F.col("n") <= most * total)).select("term").toArrow()
     return np.sort(kept["term"].to_numpy().view(np.uint64))
 

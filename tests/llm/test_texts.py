@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from adpulse.llm.byte_pairs import PATTERN, _ranks, decoded, encoded
-from adpulse.llm.imatch import Fingerprinter, likeness
+from adpulse.llm.imatch import Fingerprinter, lexicon, likeness
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
 from adpulse.llm.outliers import judged_quality, text_statistics
@@ -154,6 +154,13 @@ def test_fingerprints(docs):
         assert 0 <= row.near <= 1 and (row.text is None or len(row.text) < 100 or row.near > 0.9 or row.f[0] == "-")
 
 
+def test_copies_do_not_take_terms_from_the_lexicon(spark):
+    texts = [f"only{i} pair{i // 2} all" for i in range(60)]
+    docs = spark.createDataFrame([(text,) for text in texts + texts[:1] * 30 + [None, ""]], "text string")
+    found = lexicon(docs)
+    assert len(found) == 30 and (found == lexicon(docs.distinct())).all()
+
+
 @pytest.mark.parametrize("operator", [near_documents, without_repeated_lines, judged_quality])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
