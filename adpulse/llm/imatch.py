@@ -23,8 +23,9 @@ from pyspark.sql.types import DoubleType, StringType
 from adpulse.llm.shingles import U64, mixed, slices, utf8, words
 from adpulse.llm.storage import measured, stored
 
-# Of how many equal parts of the lexicon how many are used, from coarse to fine.
-LEVELS = ((8, 8), (64, 16), (512, 32))
+# Of how many equal parts of the lexicon how many are used, from coarse to fine.  A level serves texts
+# with about as many terms as it has parts; the finest are for texts of thousands of terms.
+LEVELS = ((8, 8), (64, 16), (512, 32), (4096, 64), (32768, 64))
 PARTS = sum(used for _, used in LEVELS)
 _ONE = "-"
 
@@ -100,7 +101,7 @@ def _fingerprints(texts: pa.Array, terms: np.ndarray) -> Iterator[str]:
         text, found = text[new], mixed(found[new] + U64(1))
         sums, first = np.zeros((n, PARTS), np.uint64), 0
         for level, (parts, used) in enumerate(LEVELS):
-            part = (found >> U64(10 * level)) % U64(parts)
+            part = (found >> U64(12 * level)) % U64(parts)
             own = part < used
             np.add.at(sums, (text[own], first + part[own].astype(np.int64)), mixed(found[own]))
             first += used
@@ -117,7 +118,8 @@ def _fingerprints(texts: pa.Array, terms: np.ndarray) -> Iterator[str]:
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How alike two fingerprints are, from 0 to 1: the share of equal hashes at the level that shows it best.
 
-    Only parts in which either text has a term count.  A finer level with fewer than four such parts says too little.
+    Only parts in which either text has a term count.  A finer level says too little
+    with fewer than four such parts, or an eighth of its own.
     """
     def one(x: str | None, y: str | None) -> float:
         if x is None or y is None or x == y or x[0] == _ONE or y[0] == _ONE:
@@ -127,7 +129,7 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         for _, used in LEVELS:
             p, q = u[first:first + used], v[first:first + used]
             full = (p | q) > 0
-            if full.sum() >= (4 if first else 1):
+            if full.sum() >= (max(4, used // 8) if first else 1):
                 best = max(best, float((p == q)[full].mean()))
             first += used
         return best

@@ -6,12 +6,15 @@ import os
 import random
 import re
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from adpulse.llm.byte_pairs import PATTERN, _ranks, decoded, encoded
-from adpulse.llm.imatch import Fingerprinter, lexicon, likeness
+from adpulse.llm.imatch import Fingerprinter, _fingerprints, _terms, lexicon, likeness
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
 from adpulse.llm.outliers import judged_quality, text_statistics
@@ -161,6 +164,17 @@ def test_copies_do_not_take_terms_from_the_lexicon(spark):
     assert len(found) == 30 and (found == lexicon(docs.distinct())).all()
 
 
+@pytest.mark.parametrize("n", [300, 3000, 30_000])
+def test_likeness_of_edited_long_texts(n):
+    terms = [f"t{i}" for i in range(2 * n)]
+    texts = [" ".join(terms[a:a + n]) for a in (0, n // 8, n)]
+    known = np.unique(np.concatenate([h for h, _ in _terms(pa.array([" ".join(terms)]))]))
+    text, edited, other = _fingerprints(pa.array(texts), known)
+    near, far = likeness.func(pd.Series([text, text]), pd.Series([edited, other]))
+    # Of all terms that either text has, 7 in 9 are in both.
+    assert near > 0.5 and far < 0.1
+
+
 @pytest.mark.parametrize("operator", [near_documents, without_repeated_lines, judged_quality])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
