@@ -12,6 +12,7 @@ keeps its first line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,18 @@ from adpulse.llm.storage import measured, stored
 WIDTH, INDEX_WIDTH = 5, 7
 # A signature's longs, each with four symbols, and how many symbols two lines must have in common to be compared.
 LONGS, AGREE = 8, 9
-# Shorter lines (headings, list marks, closing brackets) repeat by nature and are kept.
+# Shorter lines are compared for equality only; those without any letter (list marks, closing brackets) repeat by nature and are kept.
 SHORTEST = 20
 _BLANKS = " \t\n\x0b\x0c\r"
 _LINE = "doc_id long, text_key long, position int, id long, size int, signature array<long>"
 
 
+@cache
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 def _lines(points: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text number, position in the text, start and end (without outer blanks) of every line with ink."""
     breaks = np.flatnonzero(points == 10)
@@ -62,21 +69,25 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             points = code_points(part.tobytes().decode("utf-8", "replace"))
             before = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
             text, position, start, end = _lines(points, before[offsets[a:b + 1] - offsets[a]])
-            long = end - start >= SHORTEST
-            text, position, start, end = text[long], position[long], start[long], end[long]
+            letters = np.concatenate([[0], np.cumsum(_letters()[points])])
+            used = (end - start >= SHORTEST) | (letters[end] > letters[start])
+            text, position, start, end = text[used], position[used], start[used], end[used]
             if not len(text):
                 continue
             up, down = _powers.upto(len(points) + 1)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(points + U64(1)) * up[:-1])])
             ids = mixed((sums[end] - sums[start]) * down[start]).view(np.int64)
             runs = np.append((character_runs(points, INDEX_WIDTH) >> U64(32)).astype(np.uint32), np.uint32(0xFFFFFFFF))
-            edges = np.stack([start, end - INDEX_WIDTH + 1], axis=1).ravel()
-            symbols = np.zeros((len(text), 4 * LONGS), np.uint16)
+            long = end - start >= SHORTEST
+            edges = np.stack([start[long], end[long] - INDEX_WIDTH + 1], axis=1).ravel()
+            symbols = np.zeros((long.sum(), 4 * LONGS), np.uint16)
             for k, multiplier in enumerate(by):
-                symbols[:, k] = np.minimum.reduceat(runs * multiplier, edges)[::2].astype(np.uint16)
+                if len(edges):
+                    symbols[:, k] = np.minimum.reduceat(runs * multiplier, edges)[::2].astype(np.uint16)
             rows = pa.array(text + a)
-            signature = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * LONGS),
-                                                 pa.array(symbols.reshape(-1).view(np.int64)))
+            # A short line has an empty signature.
+            bounds = np.concatenate([[0], np.cumsum(long)]).astype(np.int32) * np.int32(LONGS)
+            signature = pa.ListArray.from_arrays(pa.array(bounds), pa.array(symbols.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(rows), batch["text_key"].take(rows), pa.array(position.astype(np.int32)),
                  pa.array(ids), pa.array((end - start).astype(np.int32)), signature],
@@ -117,8 +128,9 @@ def without_repeated_lines(documents: DataFrame, percent: int = 55) -> DataFrame
 
     Returns the rows and columns of ``documents`` with text shortened, and
     removed_lines (int): how many lines the text lost.  Lines are compared
-    without their outer blanks; those under 20 characters stay.  The line that
-    stays is the first by doc_id, then by place in the text.
+    without their outer blanks; those under 20 characters must be equal, and stay
+    if they have no letter.  The line that stays is the first by doc_id, then by
+    place in the text.
 
     A null text stays null and an empty one empty; a text that only repeats
     others becomes empty.  Equal rows are treated alike, so a repeated row keeps
@@ -128,7 +140,7 @@ def without_repeated_lines(documents: DataFrame, percent: int = 55) -> DataFrame
     key = F.xxhash64("doc_id", "text")
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), "text")
     lines = stored(docs.where("text is not null").mapInArrow(_signed_lines, _LINE))
-    family = families(lines.select("id", "signature"), _index_keys(), AGREE)
+    family = families(lines.where("size(signature) > 0").select("id", "signature"), _index_keys(), AGREE)
 
     place = F.min(F.struct("doc_id", "text_key", "position"))
     known = stored(lines.join(measured(family), "id").groupBy("id", "family", "size").agg(place.alias("at"))

@@ -90,8 +90,8 @@ def test_near_documents_with_missing_and_repeated_ids(spark):
 def test_lines_keep_one_of_each_group(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     lines = {(i, k): line.strip(" \t\n\x0b\x0c\r") for i, text in texts.items() for k, line in enumerate((text or "").split("\n"))}
-    lines = {at: line for at, line in lines.items() if len(line) >= 20}
-    runs = {at: frozenset(line[i:i + 5] for i in range(len(line) - 4)) for at, line in lines.items()}
+    lines = {at: line for at, line in lines.items() if len(line) >= 20 or any(map(str.isalpha, line))}
+    runs = {at: frozenset(line[i:i + 5] for i in range(len(line) - 4)) if len(line) >= 20 else frozenset([line]) for at, line in lines.items()}
     first = groups(lines, lambda a, b: overlap(runs[a], runs[b], 55))
     want = {i: text and "\n".join(x for k, x in enumerate(text.split("\n")) if first.get((i, k), (i, k)) == (i, k)) for i, text in texts.items()}
     got = without_repeated_lines(docs)
@@ -113,6 +113,13 @@ def test_lines_with_one_word_changed_are_similar(spark):
     assert {r.doc_id for r in got if r.removed_lines} == set(range(len(pairs) + len(alone), len(rows)))
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    # Invented lines.
+    texts = ["Accept all cookies\n}\n今日はとても良い天気です。\n* * *\nRead more", " Accept all cookies\n}\n今日はとても良い天気です。\n* * *\nRead mere", "- 1 -", "- 1 -"]
+    got = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {0: texts[0], 1: "}\n* * *\nRead mere", 2: "- 1 -", 3: "- 1 -"}
+
+
 def test_encoding_equals_the_library_and_decodes(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks, "rb") as file:
