@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm.byte_pairs import PATTERN, _ranks, decoded, encoded
 from adpulse.llm.imatch import Fingerprinter, _fingerprints, _terms, lexicon, likeness
 from adpulse.llm.near_documents import near_documents
@@ -87,6 +88,14 @@ def test_near_documents_with_missing_and_repeated_ids(spark):
     assert len(got) == 5
 
 
+def test_pipeline_keeps_one_row_of_repeated_and_unnamed_documents(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (2, a), (2, a), (1, a), (None, b), (None, b), (3, c), (3, "other words of the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert {tuple(r) for r in got} == {(1, a), (None, b), *rows[-2:]} and len(got) == 4
+
+
 def test_lines_keep_one_of_each_group(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     lines = {(i, k): line.strip(" \t\n\x0b\x0c\r") for i, text in texts.items() for k, line in enumerate((text or "").split("\n"))}
