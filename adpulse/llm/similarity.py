@@ -39,7 +39,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         for key in keys:
             last &= (part[key] == part[key].iloc[-1]).to_numpy()
         same = rest and all(rest[-1][key].iloc[-1] == part[key].iloc[-1] for key in keys)
-        if last.all() and same:
+        if last.all() and (same or not rest):
             rest.append(part)
             continue
         yield pd.concat([*rest, part[~last]], ignore_index=True)

@@ -19,6 +19,7 @@ from adpulse.llm.imatch import Fingerprinter, _fingerprints, _terms, lexicon, li
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
 from adpulse.llm.outliers import judged_quality, text_statistics
+from adpulse.llm.similarity import whole_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, id string"
@@ -72,6 +73,11 @@ def shingles(text):
     return frozenset(zip(*(w[i:] for i in range(5)))) if len(w) >= 5 else frozenset([tuple(w)] if w else [])
 
 
+def test_whole_groups_are_never_empty():
+    batches = [pa.RecordBatch.from_pydict({"key": keys}) for keys in ([1, 1], [1], [2, 2], [2, 3])]
+    assert [part["key"].tolist() for part in whole_groups(iter(batches), ["key"])] == [[1, 1, 1], [2, 2, 2], [3]]
+
+
 def test_near_documents_find_all_groups(docs):
     sets = {r.doc_id: shingles(r.text) for r in docs.collect()}
     want = groups(sets, lambda a, b: overlap(sets[a], sets[b], 75))
