@@ -113,7 +113,7 @@ def captures(records: DataFrame) -> DataFrame:
               .union(side.join(named, "record_id").select("capture_id", "type", whole.alias("record"))))
     first = [F.min(F.when(F.col("type") == kind, F.struct(F.col("record.record_id").alias("id"), "record"))).getField("record").alias(kind)
              for kind in ("request", "metadata")]
-    sides = linked.groupBy("capture_id").agg(*first, F.approx_count_distinct("record.record_id").alias("n"))
+    sides = linked.groupBy("capture_id").agg(*first, F.count_distinct("record.record_id").alias("n"))
     found = F.when(F.col("request").isNotNull(), 1).otherwise(0) + F.when(F.col("metadata").isNotNull(), 1).otherwise(0)
     return (main.join(sides, "capture_id", "left")
             .select("capture_id", "response", "request", "metadata", (F.coalesce("n", F.lit(0)) - found).alias("others")))

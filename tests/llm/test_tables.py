@@ -95,6 +95,13 @@ def test_archive_round_trip(spark, tmp_path):
     assert list(parsed(b"")) == []
 
 
+def test_captures_count_their_other_records_exactly(spark):
+    kinds = F.explode(F.array(*map(F.lit, ("response", "request", "metadata", "metadata")))).alias("type")
+    rows = spark.range(3000).select(F.col("id").cast("string").alias("n"), kinds)
+    records = rows.select("type", F.concat("type", "n").alias("record_id"), F.when(F.col("type") != "response", F.concat(F.lit("response"), "n")).alias("concurrent_to"))
+    assert {r.others for r in captures(records).select("others").distinct().collect()} == {0}
+
+
 def test_tool_calls(spark):
     calls = [(1, "a", 1, "add", '{"y": 2, "x": 1}', []), (1, "b", 3, "add", '{"x": 1, "y": "2"}', ["a"]), (1, "c", 5, "add", "{", ["b", "a"]),
              (1, "d", 7, "add", '{"x":1,"y":2}', ["e"]), (1, "e", 9, "add", '{"x":1,"y":2}', ["d"]), (2, "a", 1, "add", '{"x":1,"y":2.5}', None), (None, "a", 1, "add", "{}", [])]
