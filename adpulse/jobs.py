@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans import (
-    attribution, audits, current, funnel, ingest, modeling, pipeline, reports, spend, traffic,
+    attribution, audits, campaign_days, current, erasure, funnel, ingest, modeling, pipeline, planning, reports, spend,
+    stored, traffic,
 )
 from adpulse.session import shared_folder
+from adpulse.sources import lake
 from adpulse.sources.landing import LANDING_TABLES, Landing
 
 
@@ -34,22 +36,34 @@ def _raw(spark: SparkSession, folder: str, load_time=LOAD_TIME):
     }
 
 
+def _scratch_root(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run's outputs, under the session's shared folder."""
+    return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def _as_stored(spark: SparkSession, zone: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write a table to its zone and return it as stored."""
+    path = lake.zone_path(_scratch_root(spark, "lake"), zone, name)
+    lake.write_table(rows, path)
+    return lake.read_table(spark, path)
+
+
 # --- ingest -----------------------------------------------------------------
 
 def ingest_google_ads(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_google_ads(Landing(spark, folder).google_feed, LOAD_TIME)
+    return _as_stored(spark, "raw", "google_ads", ingest.ingest_google_ads(Landing(spark, folder).google_feed, LOAD_TIME))
 
 
 def ingest_facebook_ads(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_facebook_ads(Landing(spark, folder).facebook_feed, LOAD_TIME)
+    return _as_stored(spark, "raw", "facebook_ads", ingest.ingest_facebook_ads(Landing(spark, folder).facebook_feed, LOAD_TIME))
 
 
 def ingest_pageviews(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_pageviews(Landing(spark, folder).pageview_log, LOAD_TIME)
+    return _as_stored(spark, "raw", "pageviews", ingest.ingest_pageviews(Landing(spark, folder).pageview_log, LOAD_TIME))
 
 
 def ingest_lead_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_lead_funnel(Landing(spark, folder).lead_funnel, LOAD_TIME)
+    return _as_stored(spark, "raw", "customer_lead_funnel", ingest.ingest_lead_funnel(Landing(spark, folder).lead_funnel, LOAD_TIME))
 
 
 # --- ranked reports -----------------------------------------------------------
@@ -96,19 +110,25 @@ def _views(spark, folder):
 
 
 def upsert_google_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return _google_costs(spark, folder)
+    tables = stored.CurrentTables(spark, _scratch_root(spark, "current"))
+    tables.merge_google(Landing(spark, folder).google_feed)
+    return tables.google_costs()
 
 
 def upsert_facebook_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return _facebook_costs(spark, folder)
+    tables = stored.CurrentTables(spark, _scratch_root(spark, "current"))
+    tables.merge_facebook(Landing(spark, folder).facebook_feed)
+    return tables.facebook_costs()
 
 
 def upsert_lead_states(spark: SparkSession, folder: str) -> DataFrame:
-    return _lead_states(spark, folder)
+    tables = stored.CurrentTables(spark, _scratch_root(spark, "current"))
+    tables.merge_leads(Landing(spark, folder).lead_funnel)
+    return tables.lead_states()
 
 
 def clean_pageviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _views(spark, folder)
+    return _as_stored(spark, "refined", "pageviews", _views(spark, folder))
 
 
 # --- spend ------------------------------------------------------------------------
@@ -336,6 +356,15 @@ def lead_sign_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.lead_sign_propensity(_views(spark, folder), _lead_states(spark, folder))
 
 
+def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.budget_reallocation(_views(spark, folder), _lead_states(spark, folder),
+                                        _google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
+def paid_visit_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.paid_visit_lift(_views(spark, folder), _lead_states(spark, folder))
+
+
 def creative_ctr_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.creative_ctr_forecast(_google_costs(spark, folder))
 
@@ -343,11 +372,6 @@ def creative_ctr_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # --- pipeline and serving -------------------------------------------------------------
 
 
-def _scratch_root(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's outputs, under the session's shared folder."""
-    return os.path.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-
-
 def conform_to_serving_schema(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.conformed_google_ads(Landing(spark, folder).google_feed, LOAD_TIME)
 
@@ -365,3 +389,25 @@ def ingest_new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_current_tables(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.refresh_current_tables(spark, folder, _scratch_root(spark, "current"))
+
+
+# The daily campaign table is brought up to date at these times, and once more at the end.
+REFRESH_TIMES = ("2024-03-01", "2024-05-01")
+
+
+def refresh_campaign_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily campaign table after taking the deliveries in several runs, in order of arrival."""
+    land = Landing(spark, folder)
+    table = campaign_days.CampaignDays(spark, _scratch_root(spark, "campaign-days"))
+    for since, until in zip((None, *REFRESH_TIMES), (*REFRESH_TIMES, None)):
+        table.take(*[land.arrived(name, since, until) for name in LANDING_TABLES])
+    return table.read()
+
+
+def erase_device_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the stored tables, then erase the devices of declined applicants from them."""
+    root = _scratch_root(spark, "erasure")
+    pipeline.store_raw_tables(spark, Landing(spark, folder), root, LOAD_TIME)
+    pipeline.refresh_current_tables(spark, folder, root)
+    declined = _lead_states(spark, folder).where("credit_decision = 'D'").select("device_id")
+    return erasure.erase_devices(declined, root)

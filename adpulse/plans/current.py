@@ -110,14 +110,20 @@ def clean_pageviews(pageview_log: DataFrame) -> DataFrame:
     Copies of a redelivered file collapse on (log_file, line_no) before
     parsing: the de-duplicating aggregate then carries one string (the
     line) instead of several parsed ones, which measured faster, and each
-    line is parsed once.  Device and referer are taken in full after their
-    labels; ``channel`` is 'search' for creative links, 'social' for
-    campaign-only links and 'other' for the rest.
+    line is parsed once.
+    """
+    return refined_lines(pageview_log.where(F.col("line") != F.lit("")).dropDuplicates(["log_file", "line_no"]))
+
+
+def refined_lines(pageview_log: DataFrame) -> DataFrame:
+    """Collector lines that are not empty, refined one by one.
+
+    Device and referer are taken in full after their labels; ``channel`` is
+    'search' for creative links, 'social' for campaign-only links and 'other'
+    for the rest.
     """
     parts = pageviews.line_parts(F.col("line"))
-    lines = (pageview_log.where(F.col("line") != F.lit(""))
-             .dropDuplicates(["log_file", "line_no"]))
-    return lines.select(
+    return pageview_log.where(F.col("line") != F.lit("")).select(
         "log_file", "line_no", "received_at", "logged_at",
         pageviews.clean_device(parts).alias("device"),
         pageviews.clean_referer(parts).alias("referer"),

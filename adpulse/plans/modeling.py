@@ -9,7 +9,7 @@ from adpulse.functions.pageviews import PAID_CHANNELS
 from adpulse.operators.asof import DEFAULT_BUCKET, segmented_scan
 from adpulse.plans.attribution import LOOKBACK_DAYS, dated_views, last_touches
 from adpulse.plans.spend import cost_rows
-from adpulse.session import checkpoint_dir
+from adpulse.session import materialize
 
 
 def spend_response_curve(views: DataFrame, lead_states: DataFrame, google_costs: DataFrame,
@@ -46,7 +46,7 @@ def spend_response_curve(views: DataFrame, lead_states: DataFrame, google_costs:
 
 def lead_features(views: DataFrame, lead_states: DataFrame, lookback_days: int = LOOKBACK_DAYS,
                   bucket: int = DEFAULT_BUCKET) -> DataFrame:
-    """Per lead: exposure counts before registration and funnel timing, with the label.
+    """Per lead: what was known when it registered -- its device's exposure to ads and its timing.
 
     Exposure counts are one-sided running sums over the device timeline
     (views and paid views up to registration, and within the lookback), so
@@ -55,73 +55,79 @@ def lead_features(views: DataFrame, lead_states: DataFrame, lookback_days: int =
     lookback = lookback_days * MICROS_PER_DAY
     leads = (lead_states.where(F.col("registered_at").isNotNull() & F.col("device_id").isNotNull())
              .select("lead_id", F.col("device_id").alias("device"), "registered_at",
-                     micros(F.col("registered_at")).alias("reg"), "credit_decision",
-                     "credit_decision_at", F.col("signed_at").isNotNull().cast("double").alias("label")))
+                     micros(F.col("registered_at")).alias("reg"), "signed_at"))
     dv = dated_views(views)
     paid = F.col("channel").isin(*PAID_CHANNELS).cast("long")
     upto = segmented_scan(dv, leads, ["device"], event_time=F.col("t"), probe_time=F.col("reg"),
                           aggregates={"views_before": ("sum", F.lit(1).cast("long")),
-                                      "paid_before": ("sum", paid)},
+                                      "paid_before": ("sum", paid), "last": ("max", F.struct("t"))},
                           bucket=bucket)
     older = segmented_scan(dv, leads.select("lead_id", "device", (F.col("reg") - F.lit(lookback + 1)).alias("edge")),
                            ["device"], event_time=F.col("t"), probe_time=F.col("edge"),
                            aggregates={"views_old": ("sum", F.lit(1).cast("long")),
                                        "paid_old": ("sum", paid)},
                            bucket=bucket).drop("device", "edge")
-    joined = upto.join(older, "lead_id")
-    hours_to_decision = ((micros(F.col("credit_decision_at")) - F.col("reg")) / F.lit(float(MICROS_PER_HOUR)))
+    first = dv.groupBy("device").agg(F.min("t").alias("first"))
+    joined = upto.join(older, "lead_id").join(first, "device", "left")
+
+    def log_hours(since: str):
+        """Hours from a view to the registration, as a log; 0 without an earlier view."""
+        hours = (F.col("reg") - F.col(since)) / F.lit(float(MICROS_PER_HOUR))
+        return F.when(hours >= 0, F.log1p(hours)).otherwise(F.lit(0.0))
+
+    day = F.floor(F.col("reg") / F.lit(MICROS_PER_DAY))
     return joined.select(
-        "lead_id", "device", "registered_at", "label",
+        "lead_id", "device", "registered_at", "signed_at",
         F.log1p(F.col("views_before").cast("double")).alias("log_views_before"),
         F.log1p(F.col("paid_before").cast("double")).alias("log_paid_before"),
         F.log1p((F.col("views_before") - F.col("views_old")).cast("double")).alias("log_views_window"),
         F.log1p((F.col("paid_before") - F.col("paid_old")).cast("double")).alias("log_paid_window"),
-        F.coalesce(hours_to_decision, F.lit(-1.0)).alias("hours_to_decision"),
-        F.coalesce((F.col("credit_decision") == F.lit("A")).cast("double"), F.lit(0.0)).alias("approved"),
-        F.col("credit_decision").isNull().cast("double").alias("undecided"),
-        (F.floor(F.col("reg") / F.lit(MICROS_PER_HOUR)) % F.lit(24)).cast("double").alias("registration_hour"))
+        log_hours("first").alias("log_hours_since_first_view"), log_hours("last.t").alias("log_hours_since_last_view"),
+        (F.floor(F.col("reg") / F.lit(MICROS_PER_HOUR)) % F.lit(24)).cast("double").alias("registration_hour"),
+        ((day + 3) % 7 >= 5).cast("double").alias("weekend"))  # day 0 was a Thursday
 
 
-FEATURES = ("log_views_before", "log_paid_before", "log_views_window", "log_paid_window",
-            "hours_to_decision", "approved", "undecided", "registration_hour")
+FEATURES = ("log_views_before", "log_paid_before", "log_views_window", "log_paid_window", "log_hours_since_first_view",
+            "log_hours_since_last_view", "registration_hour", "weekend")
 
 
 def lead_sign_propensity(views: DataFrame, lead_states: DataFrame, holdout_days: int = 30,
-                         max_iter: int = 50) -> DataFrame:
-    """Signing propensity for new leads from a logistic regression on past leads.
-
-    Leads registered in the last ``holdout_days`` of the data are "new":
-    they are scored, the older ones train the model (labels: signed or
-    not).  Output: every lead with its score and whether it was in the
-    training set, so accuracy can be measured on the new leads.
+                         outcome_days: int = 30, max_iter: int = 50) -> DataFrame:
+    """Each new lead's chance to sign within ``outcome_days``, from a logistic regression on past leads.
+
+    The cutoff lies ``holdout_days`` before the last registration.  The model is trained
+    on leads that had had their ``outcome_days`` by then, so it knows nothing that
+    happened later, and features hold only what was known at registration.
+    Output: every lead with its score, its label as far as known today, and whether the
+    model was trained on it.  Without any past leads, or if all or none of them signed,
+    the score is their share of signings (NULL for no leads).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    # Fitting reads the features several times (scaling, iterations,
-    # scoring); a reliable checkpoint in the shared folder cuts the lineage
-    # so the device-timeline scans run once.
-    checkpoint_dir(views.sparkSession)
-    features = lead_features(views, lead_states).checkpoint(eager=True)
-    latest = features.agg(F.max("registered_at").alias("m")).first()["m"]
-    if latest is None:
-        return features.select("lead_id", "device", "registered_at", "label",
-                               F.lit(None).cast("double").alias("score"), F.lit(True).alias("is_training"))
-    cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(holdout_days)} DAYS")
-    tagged = features.withColumn("is_training", F.col("registered_at") < cutoff)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
-    ])
-    model = pipeline.fit(tagged.where(F.col("is_training")))
-    scored = model.transform(tagged)
     from pyspark.ml.functions import vector_to_array
 
-    return (scored.select("lead_id", F.col("device").alias("device_id"), "registered_at", "label",
-                          vector_to_array("probability")[1].alias("score"), "is_training")
-            .orderBy("lead_id"))
+    day = F.expr(f"INTERVAL {int(outcome_days)} DAYS")
+    # Fitting reads the features several times, so they are written down once.
+    features = materialize(lead_features(views, lead_states)
+                           .withColumn("label", F.coalesce(F.col("signed_at") <= F.col("registered_at") + day,
+                                                           F.lit(False)).cast("double")))
+    latest = features.agg(F.max("registered_at")).first()[0]
+    cutoff = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {int(holdout_days)} DAYS")
+    tagged = features.withColumn("is_training", F.col("registered_at") + day <= cutoff)
+    training = tagged.where(F.col("is_training"))
+    signed = training.agg(F.avg("label")).first()[0]
+    if signed in (None, 0.0, 1.0):
+        scored = tagged.withColumn("score", F.lit(signed).cast("double"))
+    else:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
+        ]).fit(training)
+        scored = model.transform(tagged).withColumn("score", vector_to_array("probability")[1])
+    return scored.select("lead_id", F.col("device").alias("device_id"), "registered_at", "label", "score",
+                         "is_training").orderBy("lead_id")
 
 
 def creative_ctr_forecast(google_costs: DataFrame, horizon_days: int = 7, alpha: float = 0.3) -> DataFrame:

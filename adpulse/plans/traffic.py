@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from adpulse.functions.dates import MICROS_PER_SECOND, micros, utc_date_text
@@ -10,7 +9,6 @@ from adpulse.functions.pageviews import OTHER, PAID_CHANNELS, SEARCH, SOCIAL, re
 from adpulse.operators.asof import DEFAULT_BUCKET
 from adpulse.operators.quantiles import smallest_k
 from adpulse.operators.sessions import assign_sessions
-from adpulse.session import materialize
 
 SESSION_GAP_MINUTES = 30
 
@@ -121,60 +119,20 @@ def approx_distinct_devices_per_campaign(views: DataFrame, rsd: float = 0.01) ->
             .orderBy("channel", "campaign_id"))
 
 
-def _merge_summary(summary: pd.Series, counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries merge: add counters, then subtract the (counters+1)-th largest and keep positives."""
-    merged = summary.add(counts, fill_value=0)
-    if len(merged) > counters:
-        cut = merged.nlargest(counters + 1).iloc[-1]
-        merged = merged[merged > cut] - cut
-    return merged
+def approx_top_referer_hosts(views: DataFrame, tracked: int = 10_000, top: int = 20) -> DataFrame:
+    """Heavy referring hosts from one pass with a frequent-items sketch of ``tracked`` hosts.
 
-
-def _misra_gries(batches, counters: int):
-    """Per-partition Misra-Gries summary of the ``host`` column, one Arrow batch at a time.
-
-    Each batch is first counted with a vectorised ``value_counts`` and then
-    merged into the running summary, so Python never loops over rows.
-    Emits at most ``counters`` (host, count) rows plus one row holding the
-    partition's row total.
-    """
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        hosts = batch["host"]
-        total += len(hosts)
-        summary = _merge_summary(summary, hosts.value_counts(), counters)
-    rows = pd.DataFrame({"host": summary.index.astype(object), "count": summary.to_numpy(dtype="int64"),
-                         "total": 0})
-    yield pd.concat([rows, pd.DataFrame({"host": [None], "count": [0], "total": [total]})],
-                    ignore_index=True)
-
-
-def approx_top_referer_hosts(views: DataFrame, counters: int = 1000, top: int = 20) -> DataFrame:
-    """Heavy referring hosts from mergeable Misra-Gries summaries, in one pass.
-
-    Each partition keeps at most ``counters`` counters; summaries are
-    merged by adding counts and subtracting the (counters+1)-th largest
-    merged count, so every estimate is below the true count by at most
-    N/(counters+1).  Hosts whose estimate reaches N/50 are reported (every
-    host above N/20 qualifies, none below N/100 can), at most ``top``.
+    A sketch counts any host within 3.5 / ``tracked`` of all views.  Hosts whose
+    estimate reaches a 50th of the views are reported: every host above a 20th
+    is among them, and none below a 100th.
     """
-    hosts = views.select(referer_host(F.col("referer")).alias("host")).where(F.col("host").isNotNull())
-    summaries = hosts.mapInPandas(lambda it: _misra_gries(it, counters),
-                                  "host string, count long, total long")
-    # Written once, so the log is read once although the summary is used three times.
-    merged = materialize(summaries.groupBy("host").agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
-    # The merged summary has at most partitions x counters rows; N and the
-    # merge cut are two numbers, read on the driver.
-    n = merged.where(F.col("host").isNull()).agg(F.sum("total")).first()[0] or 0
-    counted = merged.where(F.col("host").isNotNull())
-    largest = [r["count"] for r in counted.orderBy(F.col("count").desc()).limit(counters + 1).collect()]
-    cut = largest[counters] if len(largest) > counters else 0
-    estimates = (counted.select("host", (F.col("count") - F.lit(cut)).alias("views_estimate"))
-                 .where(F.col("views_estimate") * 50 >= F.lit(n)))
-    best = estimates.orderBy(F.col("views_estimate").desc(), F.col("host").asc()).limit(top)
-    window = Window.orderBy(F.col("views_estimate").desc(), F.col("host").asc())
-    return best.select("host", "views_estimate", F.row_number().over(window).cast("int").alias("rank"))
+    host = referer_host(F.col("referer"))
+    sketch = (views.select(host.alias("host")).where(F.col("host").isNotNull())
+              .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(host, {int(top)}, {int(tracked)})").alias("heavy")))
+    best = Window.orderBy(F.desc("views_estimate"), "host")  # over ``top`` rows
+    return (sketch.select("n", F.inline("heavy")).where(F.col("count") * 50 >= F.col("n"))
+            .select(F.col("item").alias("host"), F.col("count").alias("views_estimate"))
+            .withColumn("rank", F.row_number().over(best)))
 
 
 def stratified_view_sample(views: DataFrame, fraction: float = 0.01, minimum: int = 10,

@@ -1,10 +1,17 @@
-"""Raw and refined zones: Parquet datasets replaced on every run."""
+"""Raw and refined zones: datasets replaced on every run, once the new one is complete.
+
+Each dataset is a :class:`~adpulse.sources.tables.StoredTable`, so a run that stops
+midway leaves the earlier data readable.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from adpulse.session import materialize
+from adpulse.sources.tables import StoredTable
 
 # Column that stores a report's ranking so readers can restore the order.
 RANKING_COLUMN = "ranking"
@@ -25,12 +32,25 @@ def zone_path(root: str, zone: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet dataset at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the dataset at ``path`` with ``df``; the version before it stays readable."""
+    table = StoredTable(df.sparkSession, path)
+    before = table.versions()[-1:]
+    table.replace(df)
+    table.expire(keep=before)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The dataset's newest complete state."""
+    rows = StoredTable(spark, path).read()
+    if rows is None:
+        raise FileNotFoundError(f"no complete dataset at {path}")
+    return rows
+
+
+def register_views(spark: SparkSession, root: str, zone: str, names: Iterable[str]) -> None:
+    """Name stored datasets as session views, blanks as underscores, so that SQL can query them."""
+    for name in names:
+        read_table(spark, zone_path(root, zone, name)).createOrReplaceTempView(name.replace(" ", "_"))
 
 
 def with_ranking(ordered: DataFrame) -> DataFrame:
@@ -57,6 +77,5 @@ def write_ranked(ordered: DataFrame, path: str) -> None:
 
 def read_ranked(spark: SparkSession, path: str) -> DataFrame:
     """Read a ranked report back in its stored order."""
-    df = spark.read.parquet(path)
-    return df.orderBy(F.col(RANKING_COLUMN)).drop(RANKING_COLUMN)
+    return read_table(spark, path).orderBy(F.col(RANKING_COLUMN)).drop(RANKING_COLUMN)
 

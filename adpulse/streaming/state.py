@@ -1,20 +1,15 @@
-"""Versioned current tables kept up to date from ``foreachBatch``.
+"""Commit markers of micro-batches.
 
-Every micro-batch writes a complete new version of the table to
-``<root>/batch=<id>`` and then a marker file ``_COMMITTED`` inside it.  A
-replayed batch (after a failure) rewrites its own version, so the result
-does not depend on how often a batch ran; readers take the newest
-committed version.  Merges are associative and idempotent (latest-row or
-sum-by-key reductions), so re-applying input changes nothing.
+A micro-batch writes its folders and then a marker file ``_COMMITTED``.  Readers
+look only at committed batches; a batch that runs again rewrites its own
+folders, so the result does not depend on how often it ran.
 """
 
 from __future__ import annotations
 
-import os
 import re
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"^batch=(\d+)$")
 MARKER = "_COMMITTED"
@@ -36,32 +31,9 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (older than ``before`` if given), or None."""
-    versions = [v for v in _versions(spark, root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(root, f"batch={versions[-1]}"))
-
-
 def _mark(spark: SparkSession, directory: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(directory, MARKER)
     fs = path.getFileSystem(conf)
     fs.create(path, True).close()
-
-
-def merge_batch(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
-                ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function folding each batch into the table at ``root``.
-
-    ``merge(previous_or_None, batch)`` returns the new full table.
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, root, before=batch_id)
-        target = os.path.join(root, f"batch={batch_id}")
-        merge(previous, batch).write.mode("overwrite").parquet(target)
-        _mark(spark, target)
-    return apply

@@ -33,7 +33,6 @@ from adpulse.functions.dates import MICROS_PER_DAY, micros, utc_date_text
 from adpulse.operators.asof import next_in_order, segmented_scan
 from adpulse.operators.latest import earliest_per_key, latest_per_key
 from adpulse.plans import current
-from adpulse.streaming.jobs import clean_view_columns
 from adpulse.streaming.state import _mark, _versions
 
 SEARCH, SOCIAL = "search", "social"
@@ -44,7 +43,7 @@ LEAD_ORDER = ("exported_at", "export_file", "export_line")
 
 def view_lead_stream(log_stream: DataFrame, funnel_stream: DataFrame) -> DataFrame:
     """One stream of dated views and lead export rows, tagged by ``kind``."""
-    views = (clean_view_columns(log_stream.where((F.col("line") != F.lit("")) & F.col("logged_at").isNotNull()))
+    views = (current.refined_lines(log_stream.where(F.col("logged_at").isNotNull()))
              .where(F.col("device").isNotNull())
              .select(F.lit("view").alias("kind"), "device", micros(F.col("logged_at")).alias("t"),
                      "log_file", "line_no", "channel", "campaign_id", "logged_at"))

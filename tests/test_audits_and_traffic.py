@@ -137,7 +137,7 @@ def test_top_hosts_guarantees(views, spark):
     v, pv = views
     hosts = v.select(referer_host(F.col("referer")).alias("h")).where("h is not null").toPandas().h.value_counts()
     n = hosts.sum()
-    got = {r["host"]: r["views_estimate"] for r in traffic.approx_top_referer_hosts(v, counters=50).collect()}
+    got = {r["host"]: r["views_estimate"] for r in traffic.approx_top_referer_hosts(v).collect()}
     assert len(got) <= 20
     for host, count in hosts.items():
         if count > n / 20:
@@ -158,17 +158,3 @@ def test_stratified_sample_sizes_and_reproducibility(views):
     for key, n in sizes.items():
         assert got.get(key, 0) == min(n, max(10, math.ceil(n / 100)))
     assert not sample.duplicated(["log_file", "line_no"]).any()
-
-
-def test_misra_gries_error_bound():
-    rng = np.random.default_rng(11)
-    hosts = pd.Series(rng.zipf(1.3, size=20_000) % 500).astype(str)
-    batches = [pd.DataFrame({"host": hosts[i:i + 1000]}) for i in range(0, len(hosts), 1000)]
-    counters = 20
-    out = next(traffic._misra_gries(iter(batches), counters))
-    summary = out[out.host.notna()].set_index("host")["count"]
-    assert len(summary) <= counters and out.total.sum() == len(hosts)
-    exact = hosts.value_counts()
-    for host, count in exact.items():
-        estimate = summary.get(host, 0)
-        assert count - len(hosts) / (counters + 1) <= estimate <= count

@@ -1,6 +1,7 @@
 """Models: the OLS fit against numpy, the CTR forecast against its formula,
-and the propensity model on held-out leads."""
+and the propensity model on leads whose signing depends on their views."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -52,14 +53,19 @@ def test_ctr_forecast_formula(tables):
         assert np.allclose(rows.ctr_forecast, want)
 
 
-def test_propensity_scores_held_out_leads(spark, tables):
-    views, leads, _, _ = tables
-    scored = modeling.lead_sign_propensity(views, leads).toPandas()
-    assert scored.lead_id.is_unique
-    assert ((scored.score >= 0) & (scored.score <= 1)).all()
-    held_out = scored[~scored.is_training]
-    assert len(held_out) > 0 and scored.is_training.any()
-    pos, neg = held_out[held_out.label == 1].score, held_out[held_out.label == 0].score
-    if len(pos) and len(neg):
-        auc = (pos.to_numpy()[:, None] > neg.to_numpy()[None, :]).mean()
-        assert auc > 0.5
+def test_propensity_finds_who_signs(spark):
+    """Made-up leads: devices with three paid views sign nine times out of ten, the others once."""
+    start, rng = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), np.random.default_rng(3)
+    views, leads = [], []
+    for n in range(600):
+        registered, keen = start + dt.timedelta(hours=6 * n), n % 2 == 0
+        views += [("v.log", 3 * n + k, registered - dt.timedelta(hours=k + 1), f"d{n}", "search", 7) for k in range(3 if keen else 1)]
+        signs = rng.random() < (0.9 if keen else 0.1)
+        leads.append((n, f"d{n}", registered, "A", registered + dt.timedelta(days=2) if signs else None))
+    scored = modeling.lead_sign_propensity(
+        spark.createDataFrame(views, "log_file string, line_no int, logged_at timestamp, device string, channel string, campaign_id long"),
+        spark.createDataFrame(leads, "lead_id long, device_id string, registered_at timestamp, credit_decision string, signed_at timestamp")).toPandas()
+    assert scored.lead_id.is_unique and len(scored) == 600 and scored.score.between(0, 1).all()
+    new = scored[scored.registered_at > scored.registered_at.max() - np.timedelta64(30, "D")]
+    assert not new.is_training.any() and scored.is_training.sum() > 300
+    assert new[new.lead_id % 2 == 0].score.min() > 0.75 and new[new.lead_id % 2 == 1].score.max() < 0.25

@@ -29,7 +29,7 @@ def test_positions_of_a_large_report_do_not_depend_on_its_partitions(spark):
             lake.write_ranked(report.orderBy(F.desc("cost"), "id"), f"{folder}/{parts}")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    first, second = (spark.read.parquet(f"{folder}/{parts}") for parts in ("8", "3"))
+    first, second = (lake.read_table(spark, f"{folder}/{parts}") for parts in ("8", "3"))
     assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
     ends = first.agg(F.min("ranking"), F.max("ranking"), F.countDistinct("ranking")).first()
     assert tuple(ends) == (1, 300_000, 300_000)
@@ -58,16 +58,16 @@ def test_reports_from_four_text_files_repeat_exactly(spark):
         ("most_expensive_campaign", 2, "Facebook", "f", Decimal(3), None),
         ("most_expensive_campaign", 3, "Google", None, None, None),
         ("most_profitable_campaign", 1, "Google Campaigns", "g", Decimal(200), None)]
-    raw = {name: sorted(map(str, spark.read.parquet(f"{root}/lake/raw/{name}").collect())) for name in pipeline.RAW_TABLES}
+    raw = {name: sorted(map(str, lake.read_table(spark, f"{root}/lake/raw/{name}").collect())) for name in pipeline.RAW_TABLES}
     assert answers() == first
-    assert raw == {name: sorted(map(str, spark.read.parquet(f"{root}/lake/raw/{name}").collect())) for name in pipeline.RAW_TABLES}
+    assert raw == {name: sorted(map(str, lake.read_table(spark, f"{root}/lake/raw/{name}").collect())) for name in pipeline.RAW_TABLES}
 
 
 def test_every_line_is_stored_or_quarantined(spark, odd):
     land, root = Landing(spark, odd), tempfile.mkdtemp(prefix="adpulse-screened-")
     bad = pipeline.screen_landing_lines(spark, land, root, "2024-02-01")
     key = ["log_file", "line_no"]
-    good = spark.read.parquet(f"{root}/raw/pageviews").select(*key).distinct()
+    good = lake.read_table(spark, f"{root}/raw/pageviews").select(*key).distinct()
     failed = bad.where("source_table = 'pageview_log'").select(F.col("file").alias("log_file"), "line_no")
     assert good.join(failed, key).count() == 0
     assert good.count() + failed.count() == land.pageview_log.select(*key).distinct().count()
