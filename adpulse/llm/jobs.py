@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.byte_pairs import decoded, encoded
+from adpulse.llm.divergence import source_divergence
 from adpulse.llm.mixing import in_turn, mixed_sources
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
@@ -71,3 +72,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document gives to the mix."""
     mix = mixed_sources(_table(spark, folder, "documents"), in_turn(*MIX_WEIGHTS))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and by which terms."""
+    return source_divergence(_table(spark, folder, "documents"))
