@@ -14,6 +14,7 @@ from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
 from adpulse.llm.outliers import judged_quality
 from adpulse.llm.sharding import balanced_shards
+from adpulse.llm.toxicity import ToxicityModel
 from adpulse.llm.url_terms import Rule, judged_urls
 
 URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
@@ -77,3 +78,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart, and by which terms."""
     return source_divergence(_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents.  A fifth of the labelled ones is held out from training, to measure the scores by."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = ToxicityModel(docs, docs.where(~held_out).join(labels, "doc_id"))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
