@@ -28,6 +28,8 @@ from adpulse.llm.storage import measured, stored
 LEVELS = ((8, 8), (64, 16), (512, 32), (4096, 64), (32768, 64))
 PARTS = sum(used for _, used in LEVELS)
 _ONE = "-"
+# Terms that a task holds before it passes their counts on.
+HELD_TERMS = 500_000
 
 
 def lexicon(documents: DataFrame, least: float = 0.001, most: float = 0.1) -> np.ndarray:
@@ -41,10 +43,13 @@ def lexicon(documents: DataFrame, least: float = 0.001, most: float = 0.1) -> np
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [np.unique(h[a:b]) for h, bounds in _terms(batch["text"]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            terms, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_inverse=True)
-            n = np.bincount(at, np.repeat(batch["share"].to_numpy(), [len(s) for s in seen]), len(terms))
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+            shares, seen, first = batch["share"].to_numpy(), [], 0
+            for h, bounds in _terms(batch["text"]):
+                seen += [np.unique(h[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                if sum(map(len, seen)) > HELD_TERMS:
+                    yield _summed(seen, shares[first:first + len(seen)])
+                    seen, first = [], first + len(seen)
+            yield _summed(seen, shares[first:])
 
     # Each of n copies counts as 1 / n, so no text has to be moved to be counted once.
     texts = documents.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
@@ -56,6 +61,13 @@ def lexicon(documents: DataFrame, least: float = 0.001, most: float = 0.1) -> np
     return np.sort(kept["term"].to_numpy().view(np.uint64))
 
 
+def _summed(seen: list[np.ndarray], shares: np.ndarray) -> pa.RecordBatch:
+    """Each term of some texts, with the sum of the texts' shares."""
+    terms, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen]), return_inverse=True)
+    n = np.bincount(at, np.repeat(shares, [len(s) for s in seen]), len(terms)).astype(float)  # whole numbers without any terms
+    return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+
+
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = utf8(texts)
     for a, b in slices(offsets):
