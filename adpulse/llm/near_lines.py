@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType
 from adpulse.llm.shingles import (
     U64, _powers, character_runs, code_points, mixed, multipliers, slices, utf8,
 )
-from adpulse.llm.similarity import confirmed, families
+from adpulse.llm.similarity import confirmed, families, shared_keys
 from adpulse.llm.storage import measured, stored
 
 # Runs that decide, and runs that the index is made of.
@@ -140,7 +140,8 @@ def without_repeated_lines(documents: DataFrame, percent: int = 55) -> DataFrame
     key = F.xxhash64("doc_id", "text")
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), "text")
     lines = stored(docs.where("text is not null").mapInArrow(_signed_lines, _LINE))
-    family = families(lines.where("size(signature) > 0").select("id", "signature"), _index_keys(), AGREE)
+    signed = lines.where("size(signature) > 0").select("id", "signature")
+    family = families(signed, _index_keys(), AGREE, shared=shared_keys(signed, _index_keys()))
 
     place = F.min(F.struct("doc_id", "text_key", "position"))
     known = stored(lines.join(measured(family), "id").groupBy("id", "family", "size").agg(place.alias("at"))

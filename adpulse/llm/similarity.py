@@ -83,7 +83,34 @@ def _in_blocks(df: DataFrame, blocks: str) -> DataFrame:
             .drop("own", "other"))
 
 
-def families(items: DataFrame, keys: F.Column, at_least: int, fixed: int = 0) -> DataFrame:
+def shared_keys(items: DataFrame, keys: F.Column) -> DataFrame:
+    """The index keys that different items share: key, n (items with the key) and id, for many small items.
+
+    The keys are moved once.  Sorted, a key that two items share has an equal neighbour, so
+    no count is needed to find it, and a key of very many items is read as a stream.
+    """
+    keyed = items.dropDuplicates(["id"]).select("id", F.explode(keys).alias("key"))
+
+    def with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_sent = None, True  # the row before this batch, and whether it has been sent
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, key = batch["id"].to_numpy(), batch["key"].to_numpy()
+            same = key[1:] == key[:-1]
+            follows = last is not None and last[1] == key[0]
+            sent = np.append(follows, same) | np.append(same, False)
+            before = [last] if follows and not last_sent else []
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(np.array([r[k] for r in before], np.int64), column[sent]))
+                                              for k, column in enumerate((ids, key))], ["id", "key"])
+            last, last_sent = (ids[-1], key[-1]), bool(sent[-1])
+
+    shared = stored(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(with_neighbours, "id long, key long"))
+    large = stored(shared.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > KEY_ROWS))
+    return shared.join(measured(large), "key", "left").select("key", F.coalesce("n", F.lit(1)).alias("n"), "id")
+
+
+def families(items: DataFrame, keys: F.Column, at_least: int, fixed: int = 0, shared: DataFrame | None = None) -> DataFrame:
     """Gather items that may be similar: (id, family) for each item that is not alone.
 
     ``items`` (id, signature) is a stored table, in which equal items may repeat; a
@@ -91,10 +118,12 @@ def families(items: DataFrame, keys: F.Column, at_least: int, fixed: int = 0) ->
     index keys made from it.
     Items are joined if they share a key and agree in ``at_least`` symbols;
     ``fixed`` symbols are the same in all signatures and do not count.
+    ``shared`` gives the keys that items share, if they are known (``shared_keys``).
     """
-    keyed = items.select("id", F.explode(keys).alias("key"))
-    common = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
-    shared = stored(keyed.join(common.where("first < last").select("key", "n"), "key").distinct())
+    if shared is None:
+        keyed = items.select("id", F.explode(keys).alias("key"))
+        common = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+        shared = stored(keyed.join(common.where("first < last").select("key", "n"), "key").distinct())
     wanted = stored(shared.select("id").distinct())
     signatures = items.join(measured(wanted), "id", "left_semi").dropDuplicates(["id"])
     rows = _in_blocks(shared.join(signatures, "id"), f"ceil(n / {KEY_ROWS})").select("key", "lo", "hi", "id", "signature")
