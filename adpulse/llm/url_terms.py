@@ -5,12 +5,13 @@ terms of the vocabulary in one pass of an Aho-Corasick automaton.  A term
 counts only between boundaries, so that "sex" is not found in "essex", and not
 inside a harmless phrase such as "adult-education".  One strict term rejects a
 URL, and so does a term in the host that names the site's trade.  Soft terms
-reject only when several different ones occur.
+reject only when several different ones of the same trade occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -42,45 +43,48 @@ def url_parts(url: F.Column) -> tuple[F.Column, F.Column]:
     return F.coalesce(F.translate(host, upper, upper.lower()), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def automaton(strict: Sequence[str], soft: Sequence[str], trade: Sequence[str] = (), harmless: Sequence[str] = ()) -> ahocorasick.Automaton:
+Terms = Mapping[str, Sequence[str]]
+
+
+def automaton(strict: Sequence[str], soft: Terms, trade: Terms, harmless: Sequence[str] = ()) -> ahocorasick.Automaton:
     """Finds every form of the terms; a form in several lists has the weight of the last of soft, trade, strict and harmless."""
     found = ahocorasick.Automaton()
-    for weight, terms in (("soft", soft), ("trade", trade), ("strict", strict), ("harmless", harmless)):
-        for term in terms:
-            for form in term.split():
-                found.add_word(form, (len(form), term, weight))
+    for weight, lists in (("soft", soft), ("trade", trade), ("strict", {"": strict}), ("harmless", {"": harmless})):
+        for kind, terms in lists.items():
+            for term in terms:
+                for form in term.split():
+                    found.add_word(form, (len(form), term, weight, kind))
     found.make_automaton()
     return found
 
 
 def rejected(url: str, host: str, terms: ahocorasick.Automaton, several: int) -> bool:
-    """Whether the lower-cased URL holds a strict term, a trade term in its host, or ``several`` different others.
+    """Whether the lower-cased URL holds a strict term, a trade term in its host, or ``several`` different others of one trade.
 
-    Only terms between non-letters and outside harmless phrases count.
+    Only terms between non-letters count, and none inside a harmless phrase or a longer term.
     """
-    found = [(end + 1 - size, end + 1, term, weight) for end, (size, term, weight) in terms.iter(url)
+    found = [(end + 1 - size, end + 1, term, weight, kind) for end, (size, term, weight, kind) in terms.iter(url)
              if not (end >= size and url[end - size].isalpha()) and not url[end + 1:end + 2].isalpha()]
-    harmless = [(start, end) for start, end, _, weight in found if weight == "harmless"]
     host_end = url.find("://") + 3 + len(host) if host else 0
-    soft = set()
-    for start, end, term, weight in found:
-        if any(a <= start and end <= b for a, b in harmless):
+    soft = defaultdict(set)
+    for start, end, term, weight, kind in found:
+        if weight == "harmless" or any(a <= start and end <= b and (w == "harmless" or b - a > end - start) for a, b, _, w, _ in found):
             continue
         if weight == "strict" or (weight == "trade" and end <= host_end):
             return True
-        soft.add(term)
-    return len(soft) >= several
+        soft[kind].add(term)
+    return any(len(different) >= several for different in soft.values())
 
 
-def judged_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[str] = STRICT, soft: Sequence[str] = SOFT,
-                several: int = 2, trade: Sequence[str] = TRADE, harmless: Sequence[str] = HARMLESS) -> DataFrame:
+def judged_urls(pages: DataFrame, rules: Sequence[Rule] = (), strict: Sequence[str] = STRICT, soft: Terms = SOFT,
+                several: int = 2, trade: Terms = TRADE, harmless: Sequence[str] = HARMLESS) -> DataFrame:
     """Allow or block every page: page_id, host, path, rule and verdict.
 
     Reads page_id and url.  A rule fits its host and all subdomains if the path
     starts with the rule's; of several, the longest wins, and its verdict holds.
     Without a rule (rule is null) the vocabulary decides over the whole URL.
     A null or empty url is allowed, with empty host and path.  Repeated rows
-    give repeated rows.
+    give repeated rows, and an empty table an empty result.
     """
     by_host: dict[str, list[Rule]] = {}
     for rule in sorted(rules, key=lambda rule: -len(rule.name)):
