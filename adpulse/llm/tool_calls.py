@@ -45,22 +45,46 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Map
     result), "orphan" (a result without a call) or "cyclic" (calls that wait for each
     other or for a missing one; step is null).
 
-    json has sorted keys and no blanks, so equal exchanges are equal strings.  Of
-    repeated calls or results with one id, the first turn counts.  Rows without conv_id or
-    call_id cannot be linked and are left out.  Empty tables give an empty result.
+    json has sorted keys and no blanks, so equal exchanges are equal strings.  Arguments that
+    are no JSON stand in it as a string.
+
+    No call or result is lost.  Of several with one id, the first turn is linked, and each
+    different other one has a row of its own with status "repeated"; those without conv_id or
+    call_id have status "unlinked".  Both have no step.  Equal rows count once.  Empty tables
+    give an empty result.
     """
     ids = ["conv_id", "call_id"]
-    asked = calls.groupBy(*ids).agg(F.min(F.struct("turn", "tool", "arguments", "uses")).alias("call"))
-    given = results.groupBy(*ids).agg(F.min(F.struct("turn", "content")).alias("result"))
-    both = stored(asked.join(given, ids, "full").where("conv_id is not null and call_id is not null").select(
-        *ids, F.coalesce("call.turn", "result.turn").alias("turn"), "call.tool", F.try_parse_json("call.arguments").alias("arguments"),
-        "call.uses", F.col("result.content").alias("content"), F.col("call").isNotNull().alias("called"), F.col("result").isNotNull().alias("answered")))
+    calls = calls.select(*ids, F.struct("turn", "tool", "arguments", "uses").alias("call"))
+    results = results.select(*ids, F.struct("turn", "content").alias("result"))
+    named = "conv_id is not null and call_id is not null"
+    asked = calls.where(named).groupBy(*ids).agg(F.min("call").alias("call"))
+    given = results.where(named).groupBy(*ids).agg(F.min("result").alias("result"))
+    both = stored(_exchanges(asked.join(given, ids, "full")))
     steps = _steps(both.where("called").select(*ids, "uses"))
     status = (F.when(~F.col("called"), "orphan").when(F.col("step").isNull(), "cyclic").when(~F.col("valid"), "invalid")
               .when(~F.col("answered"), "unanswered").otherwise("ok"))
+    linked = both.join(steps, ids, "left").withColumn("valid", valid_arguments(schemas)).withColumn("status", status)
+    others = (_others(calls, asked, "call").withColumn("result", F.lit(None).cast(results.schema["result"].dataType))
+              .unionByName(_others(results, given, "result").withColumn("call", F.lit(None).cast(calls.schema["call"].dataType))))
+    rest = _exchanges(others, "status").withColumn("step", F.lit(None).cast("int"))
     exchange = F.struct("arguments", "call_id", F.col("content").alias("result"), "tool")
-    return (both.join(steps, ids, "left").withColumn("valid", valid_arguments(schemas))
-            .select(*ids, "turn", "step", status.alias("status"), F.to_json(exchange, {"ignoreNullFields": "false"}).alias("json")))
+    columns = [*ids, "turn", "step", "status", F.to_json(exchange, {"ignoreNullFields": "false"}).alias("json")]
+    return linked.select(*columns).union(rest.select(*columns))
+
+
+def _exchanges(pairs: DataFrame, *more: str) -> DataFrame:
+    """The fields of calls and their results, with parsed arguments."""
+    arguments = F.coalesce(F.try_parse_json("call.arguments"), F.col("call.arguments").cast("variant"))
+    return pairs.select(
+        "conv_id", "call_id", *more, F.coalesce("call.turn", "result.turn").alias("turn"), "call.tool", arguments.alias("arguments"), "call.uses",
+        F.col("result.content").alias("content"), F.col("call").isNotNull().alias("called"), F.col("result").isNotNull().alias("answered"))
+
+
+def _others(rows: DataFrame, linked: DataFrame, column: str) -> DataFrame:
+    """The different rows that are not the linked ones, with the reason as status."""
+    first = linked.withColumnRenamed(column, "first")
+    found = rows.distinct().join(first, ["conv_id", "call_id"], "left").where(~F.col(column).eqNullSafe(F.col("first")))
+    return found.select("conv_id", "call_id", column, F.when(F.col("first").isNull(), "unlinked").otherwise("repeated").alias("status"))
 
 
 def _steps(calls: DataFrame) -> DataFrame:

@@ -39,6 +39,13 @@ def test_shards_are_even_and_keep_links(spark, n, big):
         assert sum(len(h) > 1 for link, h in homes.items() if link) <= 5
 
 
+def test_shards_cut_no_link_that_fits(spark):
+    rows = spark.range(6000).select("id", (F.col("id") % 2000).alias("link"), F.lit("").alias("about"))
+    got = balanced_shards(rows)
+    assert {r["count"] for r in got.groupBy("shard").count().collect()} == {375}
+    assert got.groupBy("link").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+
+
 def test_budgets_share_what_small_sources_cannot_take():
     assert budgets([100, 10, 890, 0], [5, 2, 1, 1]) == [300, 30, 670, 0]
     assert budgets([], []) == []
@@ -70,9 +77,11 @@ def test_url_verdicts(spark):
 def test_url_vocabulary(spark):
     # Invented addresses.
     block = ["m.casino-win.example.com", "free-bets.example.com/en/1", "www.cheap-pills.example.com", "adult-x.example.net", "spam-farm.example.com", "ads-track.example.com",
-             "pornhub.example.com", "x.org/freeporn", "x.org/a?q=online+poker", "poker.example.org", "x.org/casino/loans"]
+             "pornhub.example.com", "x.org/freeporn", "x.org/a?q=online+poker", "poker.example.org", "x.org/casino/poker", "ad-network.example.com"]
     allow = ["essex.org", "adult-education.example.org", "anti-spam.example.org", "x.org/casino", "x.org/casino/casinos", "x.org/loans", "gov.ad", "x.org/young-adult/sex-education",
-             "alphabets.example.org", "x.org/downloads/roads"]
+             "alphabets.example.org", "x.org/downloads/roads", "x.org/casino/loans", "x.org/man1/ssh-keygen.1", "torrent.example-linux.org", "x.org/super-bowl-xxx",
+             "x.org/blog/what-is-an-ad-network", "adult-nursing.example.ac.uk", "x.org/qt/signals-and-slots/serial-port", "x.org/news/payday-loans-law",
+             "x.org/news/online-gambling-law", "x.org/what-is-a-link-farm"]
     given = spark.createDataFrame([(i, f"https://{url}") for i, url in enumerate(block + allow)], "page_id long, url string")
     assert {r.page_id for r in judged_urls(given).collect() if r.verdict == "block"} == set(range(len(block)))
 
@@ -103,13 +112,21 @@ def test_captures_count_their_other_records_exactly(spark):
 
 
 def test_tool_calls(spark):
+    # Invented calls.
     calls = [(1, "a", 1, "add", '{"y": 2, "x": 1}', []), (1, "b", 3, "add", '{"x": 1, "y": "2"}', ["a"]), (1, "c", 5, "add", "{", ["b", "a"]),
-             (1, "d", 7, "add", '{"x":1,"y":2}', ["e"]), (1, "e", 9, "add", '{"x":1,"y":2}', ["d"]), (2, "a", 1, "add", '{"x":1,"y":2.5}', None), (None, "a", 1, "add", "{}", [])]
-    results = [(1, "a", 2, "3"), (1, "b", 4, None), (1, "c", 6, ""), (1, "z", 8, "?"), (1, "a", 9, "later")]
-    got = linked_calls(spark.createDataFrame(calls, "conv_id long, call_id string, turn long, tool string, arguments string, uses array<string>"),
-                       spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), {"add": {"x": "integer", "y": "number"}}).collect()
-    assert {(r.conv_id, r.call_id): (r.step, r.status) for r in got} == {
+             (1, "d", 7, "add", '{"x":1,"y":2}', ["e"]), (1, "e", 9, "add", '{"x":1,"y":2}', ["d"]), (2, "a", 1, "add", '{"x":1,"y":2.5}', None), (None, "a", 1, "add", "{}", []),
+             (1, "b", 4, "add", "again", []), (2, "a", 1, "add", '{"x":1,"y":2.5}', None)]
+    results = [(1, "a", 2, "3"), (1, "b", 4, None), (1, "c", 6, ""), (1, "z", 8, "?"), (1, "a", 9, "later"), (3, None, None, "nameless")]
+    calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn long, tool string, arguments string, uses array<string>")
+    results = spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string")
+    got = linked_calls(calls, results, {"add": {"x": "integer", "y": "number"}}).collect()
+    assert {(r.conv_id, r.call_id): (r.step, r.status) for r in got if r.status not in ("repeated", "unlinked")} == {
         (1, "a"): (0, "ok"), (1, "b"): (1, "invalid"), (1, "c"): (2, "invalid"), (1, "d"): (None, "cyclic"), (1, "e"): (None, "cyclic"),
         (1, "z"): (None, "orphan"), (2, "a"): (0, "unanswered")}
-    first = next(r.json for r in got if (r.conv_id, r.call_id) == (1, "a"))
+    found = {(r.conv_id, r.call_id, r.turn): (r.status, json.loads(r.json)) for r in got}
+    assert len(found) == len(got) == 11
+    assert found[1, "c", 5][1]["arguments"] == "{" and found[1, "b", 4] == ("repeated", {"arguments": "again", "call_id": "b", "result": None, "tool": "add"})
+    assert found[1, "a", 9][1]["result"] == "later" and found[None, "a", 1][0] == "unlinked" and found[3, None, None][1]["result"] == "nameless"
+    first = next(r.json for r in got if (r.conv_id, r.call_id, r.turn) == (1, "a", 1))
     assert first == json.dumps(json.loads(first), sort_keys=True, separators=(",", ":")) == '{"arguments":{"x":1,"y":2},"call_id":"a","result":"3","tool":"add"}'
+    assert linked_calls(calls.limit(0), results.limit(0), {}).count() == 0
