@@ -2,8 +2,11 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import json
+import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from adpulse.llm.mixing import budgets, in_turn, mixed_sources, mixture
 from adpulse.llm.sharding import balanced_shards
 from adpulse.llm.tool_calls import linked_calls
 from adpulse.llm.url_terms import Rule, judged_urls
-from adpulse.llm.web_archive import captures, parsed, read_archive, with_revisits, write_archive
+from adpulse.llm.web_archive import captures, read_archive, with_revisits, write_archive
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
@@ -101,7 +104,34 @@ def test_archive_round_trip(spark, tmp_path):
     got = {int(r.capture_id): r for r in captures(read_archive(spark, str(tmp_path / "archive"))).collect()}
     assert {i: bytes(r.response.block).decode() for i, r in got.items()} == {i: p or "" for i, p in enumerate(payloads)}
     assert [got[i].request is not None for i in range(5)] == [True] * 4 + [False] and got[0].others == 0
-    assert list(parsed(b"")) == []
+    packed = b"".join(path.read_bytes() for path in (tmp_path / "archive").glob("part-*"))
+    members = []
+    while packed:
+        member = zlib.decompressobj(31)
+        members.append(member.decompress(packed))
+        packed = member.unused_data
+    assert len(members) == 9 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    assert sum(b"WARC-Profile: " in m for m in members) == 2
+
+
+def record(name, block, digest="", length=None):
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: {name}\r\n{digest}Content-Length: {len(block) if length is None else length}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_archives_with_broken_records(spark, tmp_path):
+    # Deliberately broken records, made up for this test.
+    large = random.Random(1).randbytes(3_000_000)
+    wrong = record("wrong", b"abc", "WARC-Payload-Digest: sha1:AAAA\r\n")
+    torn = gzip.compress(record("torn", large))
+    (tmp_path / "plain.warc").write_bytes(record("a", b"x") + record("none", b"", length="?") + wrong + record("b", large) + record("cut", b"abc", length=99))
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(record("c", large) + record("d", b"")))
+    (tmp_path / "many.warc.gz").write_bytes(gzip.compress(record("e", b"y")) + torn[:2_000_000] + gzip.compress(record("f", b"z")) + gzip.compress(record("g", large))[:-900_000])
+    (tmp_path / "empty.warc").write_bytes(b"")
+    got = {r.record_id: r for r in read_archive(spark, str(tmp_path)).collect()}
+    assert {name: r.problem for name, r in got.items()} == {
+        "a": None, "none": "no length", "wrong": "digest", "b": None, "cut": "cut off", "c": None, "d": None, "e": None, "torn": "cut off", "f": None, "g": "cut off"}
+    assert got["b"].block == got["c"].block == large and got["f"].block == b"z"
 
 
 def test_captures_count_their_other_records_exactly(spark):
