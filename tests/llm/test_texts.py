@@ -169,6 +169,27 @@ def test_quality_rejects_what_is_unlike_its_source(spark):
     assert kept == set(range(300))
 
 
+@pytest.mark.parametrize("sources", [1, 30])
+def test_quality_rejects_an_outlier_in_each_statistic(spark, sources):
+    rng = random.Random(5)
+
+    def text(letters=8):
+        return ["".join(rng.choices("abcdefgh", k=rng.randint(2, letters))) for _ in range(120)]
+
+    def lines(words):
+        return "\n".join(" ".join(words[i:i + 6]) for i in range(0, len(words), 6))
+
+    usual = [lines(text()) for _ in range(300)]
+    base = text()
+    long_words, symbols, repeats = text(60), [w + "#" for w in base], base[:93] + base[:27]
+    short = [w for i, w in enumerate(base) for w in ([w, "\nok\n"] if i % 5 == 4 else [w])]
+    junk = [lines(long_words), lines(symbols), " ".join(repeats), " ".join(short)]
+    rows = [(i, t, "en", f"s{i % sources}") for i, t in enumerate(usual + junk)]
+    got = judged_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if not r.kept} == {300, 301, 302, 303}
+
+
 def test_fingerprints(docs):
     fingerprint = Fingerprinter(docs, most=0.5)
     prints = docs.select("doc_id", "text", fingerprint(F.col("text")).alias("f"), fingerprint(F.concat("text", F.lit(" zzz"))).alias("g"))
