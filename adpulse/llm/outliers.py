@@ -28,8 +28,9 @@ FARTHEST = 50.0
 # Median of the squared distance of normal data in four dimensions.
 _MEDIAN = 3.357
 # Standard deviations that each statistic has at least, so that a source without any symbols does not reject the first one.
-# Each is small enough for its statistic to reject by itself: repeats from about a quarter of the words on.
-FLOORS = {"word_length": 0.1, "symbols": 0.5, "dup_lines": 0.5, "repeats": 0.45}
+# Each is small enough for its statistic to reject by itself: in a source without any, repeated lines from 50% and repeated
+# words from 40% on.  Those two are measured in percent: a refrain is common in good texts, and on a log scale it would weigh half as much as junk.
+FLOORS = {"word_length": 0.1, "symbols": 0.5, "dup_lines": 7.0, "repeats": 5.6}
 _POSITION = (1 << 30) - 1
 
 
@@ -137,9 +138,9 @@ def _first_estimates(usual: DataFrame) -> DataFrame:
     """
     near = usual
     for name in FLOORS:
-        binned = near.withColumn("bin", F.floor(F.col(name) * 50))
+        binned = near.withColumn("bin", F.floor(F.col(name) * (5 / FLOORS[name])))
         near = near.join(measured(stored(_smallest_bin(binned, "bin", 0.5))), "group").withColumn(
-            f"off_{name}", F.abs(F.col(name) - F.col("cut") / 50) / FLOORS[name]).drop("cut")
+            f"off_{name}", F.abs(F.col(name) / FLOORS[name] - F.col("cut") / 5)).drop("cut")
     near = near.withColumn("bin", F.floor(16 * F.log2(sum((F.pow(f"off_{name}", 2) for name in FLOORS), F.lit(1e-6)))))
     first = _core(near).select(F.concat(F.lit("0"), "group").alias("group"), *FLOORS)
     parts = usual.groupBy("group").agg(F.ceil(F.count("*") / START_ROWS).alias("parts"))
@@ -165,8 +166,8 @@ def judged_quality(documents: DataFrame) -> DataFrame:
     """
     share = {"word_length": F.log(F.col("word_chars") / F.greatest("n_words", F.lit(1)) + 1e-9),
              "symbols": F.log1p(100 * F.col("n_symbols") / F.greatest("n_words", F.lit(1))),
-             "dup_lines": F.log1p(100 * F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))),
-             "repeats": F.log1p(100 * F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)))}
+             "dup_lines": 100 * F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+             "repeats": 100 * F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))}
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = stored(text_statistics(documents).select("*", failed.alias("base_failed"), F.to_json(F.struct("lang", "source")).alias("source_key"),
                                                      *[c.alias(n) for n, c in share.items()]))
