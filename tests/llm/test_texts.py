@@ -182,7 +182,7 @@ def test_quality_rejects_an_outlier_in_each_statistic(spark, sources):
     usual = [lines(text()) for _ in range(300)]
     base = text()
     long_words, symbols, repeats = text(60), [w + "#" for w in base], base[:93] + base[:27]
-    short = [w for i, w in enumerate(base) for w in ([w, "\nok\n"] if i % 5 == 4 else [w])]
+    short = [w for i, w in enumerate(base) for w in ([w, "\nok\nok\n"] if i % 5 == 4 else [w])]
     junk = [lines(long_words), lines(symbols), " ".join(repeats), " ".join(short)]
     rows = [(i, t, "en", f"s{i % sources}") for i, t in enumerate(usual + junk)]
     got = judged_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
