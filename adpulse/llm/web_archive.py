@@ -25,7 +25,8 @@ from adpulse.llm.storage import measured, stored
 
 # Records in one file of an archive; a file is read by one task.
 FILE_RECORDS = 6000
-PIECE = 1 << 20
+# Bytes read at a time; what follows a gzip member in a piece is copied once for each member.
+PIECE = 1 << 16
 GZIP = b"\x1f\x8b\x08"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
@@ -199,7 +200,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     for row in parsed(unpacked(file)):
                         rows.append(row)
                         size += len(row["block"] or b"")
-                        if len(rows) == 500 or size > 16 * PIECE:
+                        if len(rows) == 500 or size > 256 * PIECE:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
