@@ -89,6 +89,22 @@ def channel(parts: Column) -> Column:
             .otherwise(F.lit(OTHER)))
 
 
+def landing_page(parts: Column) -> Column:
+    """Path of the landing URL without query and fragment ('/' if it has none); NULL if it is no URL."""
+    url = F.regexp_extract(F.trim(field(parts, 1)), r"^[^?#]*", 0)
+    path = nullif_empty(F.regexp_extract(url, r"(?s)://[^/]*(/.*)$", 1))
+    return F.when(url.contains("://"), F.coalesce(path, F.lit("/")))
+
+
+def ad_click(parts: Column) -> Column:
+    """The ad network's own id of the click that opened the page, as (network, click_id); NULL without one."""
+    def click(network: str, parameter: str) -> Column:
+        found = nullif_empty(F.regexp_extract(field(parts, 1), f"[?&]{parameter}=([^&# ]*)", 1))
+        return F.when(found.isNotNull(), F.struct(F.lit(network).alias("network"), found.alias("click_id")))
+
+    return F.coalesce(click(SEARCH, "gclid"), click(SOCIAL, "fbclid"))
+
+
 def referer_host(referer: Column) -> Column:
     """Lower-cased host of a referer URL; the whole referer when it has no '://'."""
     after_scheme = F.regexp_extract(referer, r"(?s)://([^/?:]*)", 1)

@@ -11,11 +11,12 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from adpulse.functions import pageviews
 from adpulse.plans import (
-    attribution, audits, campaign_days, current, erasure, funnel, ingest, modeling, pipeline, planning, reports, spend,
-    stored, traffic,
+    activation, attribution, audits, campaign_days, current, erasure, funnel, history, ingest, lead_features, modeling,
+    pipeline, planning, repair, reports, spend, stored, traffic,
 )
 from adpulse.session import shared_folder
 from adpulse.sources import lake
@@ -300,6 +301,33 @@ def device_cross_channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.device_cross_channel_overlap(_views(spark, folder), _lead_states(spark, folder))
 
 
+def landing_page_leads(spark: SparkSession, folder: str) -> DataFrame:
+    views = current.clean_pageviews(Landing(spark, folder).pageview_log, page=pageviews.landing_page)
+    return traffic.landing_page_leads(views, _lead_states(spark, folder))
+
+
+# --- back to the ad networks --------------------------------------------------------------
+
+
+def offline_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Send the conversions of all leads and return them as sent."""
+    land = Landing(spark, folder)
+    with_click = land.pageview_log.where(F.col("line").contains("clid="))
+    views = current.clean_pageviews(with_click, click=pageviews.ad_click)
+    uploads = activation.ConversionUploads(spark, _scratch_root(spark, "uploads"))
+    uploads.send(activation.offline_conversions(views, current.upsert_lead_states(land.lead_funnel)))
+    return uploads.sent()
+
+
+def retargeting_audience_changes(spark: SparkSession, folder: str) -> DataFrame:
+    changes = activation.retargeting_audience_changes(_views(spark, folder), _lead_states(spark, folder))
+    return activation.store_audience_changes(spark, changes, _scratch_root(spark, "uploads"))
+
+
+def repeat_click_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return activation.repeat_click_claims(_views(spark, folder), _google_costs(spark, folder), _facebook_costs(spark, folder))
+
+
 # --- traffic -----------------------------------------------------------------------------
 
 
@@ -365,6 +393,22 @@ def paid_visit_lift(spark: SparkSession, folder: str) -> DataFrame:
     return planning.paid_visit_lift(_views(spark, folder), _lead_states(spark, folder))
 
 
+def lead_features_at_registration(spark: SparkSession, folder: str) -> DataFrame:
+    return lead_features.lead_features_at_registration(*_landing4(spark, folder))
+
+
+# Campaign profits are projected as of this Monday, the first after the reported half-year.
+PROJECTED_AS_OF = dt.date(2024, 7, 1)
+
+
+def projected_campaign_profit(spark: SparkSession, folder: str) -> DataFrame:
+    land, until = Landing(spark, folder), PROJECTED_AS_OF.isoformat()
+    google, facebook, log, funnel_lines = (land.arrived(name, until=until) for name in LANDING_TABLES)
+    return planning.projected_campaign_profit(
+        current.clean_pageviews(log), current.upsert_lead_states(funnel_lines), current.upsert_google_costs(google),
+        current.upsert_facebook_costs(facebook), PROJECTED_AS_OF)
+
+
 def creative_ctr_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.creative_ctr_forecast(_google_costs(spark, folder))
 
@@ -411,3 +455,17 @@ def erase_device_data(spark: SparkSession, folder: str) -> DataFrame:
     pipeline.refresh_current_tables(spark, folder, root)
     declined = _lead_states(spark, folder).where("credit_decision = 'D'").select("device_id")
     return erasure.erase_devices(declined, root)
+
+
+def keep_table_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the landing tables month by month and list the versions that are kept."""
+    tables = history.DatedTables(spark, _scratch_root(spark, "dated"))
+    land = Landing(spark, folder)
+    for month in history.arrival_months(land):
+        tables.take_month(land, month)
+        tables.expire()
+    return tables.summary()
+
+
+def repair_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.repair_stored_lines(spark, Landing(spark, folder), _scratch_root(spark, "repaired"))

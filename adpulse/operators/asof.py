@@ -19,7 +19,7 @@ These operators answer such questions with a *segmented scan*:
 3. A probe's answer combines its in-bucket running value with its bucket's
    carry.
 
-All aggregates are max/min of structs (for "latest/earliest event") or sums
+All aggregates are max/min (of structs for "latest/earliest event") or sums
 (for counts and weights), so the answers are exact.  Times are epoch
 microseconds (``bigint``).  Rows whose key is NULL never match; callers
 drop them.
@@ -99,8 +99,7 @@ def segmented_scan(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
         if kind == "sum":
             combined.append((F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))).alias(name))
         else:
-            # In-bucket events are always nearer the probe than carried ones.
-            combined.append(F.coalesce(here, before).alias(name))
+            combined.append((F.greatest if kind == "max" else F.least)(here, before).alias(name))
     probe_cols = [F.col(f"{_PROBE}.{c}").alias(c) for c in probes.columns]
     return joined.select(*probe_cols, *combined)
 

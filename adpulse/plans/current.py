@@ -9,7 +9,9 @@ thing once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse.functions import leads, pageviews
 from adpulse.functions.text import is_blank
@@ -104,7 +106,7 @@ def upsert_lead_states(lead_funnel: DataFrame) -> DataFrame:
     return merged.select("lead_id", *LEAD_VALUES, "exported_at", "exports")
 
 
-def clean_pageviews(pageview_log: DataFrame) -> DataFrame:
+def clean_pageviews(pageview_log: DataFrame, **more: Callable[[Column], Column]) -> DataFrame:
     """Refined pageviews: one row per collector line, ids read to their delimiter.
 
     Copies of a redelivered file collapse on (log_file, line_no) before
@@ -112,15 +114,16 @@ def clean_pageviews(pageview_log: DataFrame) -> DataFrame:
     line) instead of several parsed ones, which measured faster, and each
     line is parsed once.
     """
-    return refined_lines(pageview_log.where(F.col("line") != F.lit("")).dropDuplicates(["log_file", "line_no"]))
+    return refined_lines(pageview_log.where(F.col("line") != F.lit("")).dropDuplicates(["log_file", "line_no"]), **more)
 
 
-def refined_lines(pageview_log: DataFrame) -> DataFrame:
+def refined_lines(pageview_log: DataFrame, **more: Callable[[Column], Column]) -> DataFrame:
     """Collector lines that are not empty, refined one by one.
 
     Device and referer are taken in full after their labels; ``channel`` is
     'search' for creative links, 'social' for campaign-only links and 'other'
-    for the rest.
+    for the rest.  ``more`` names further columns and how each is read from the
+    parts of a line.
     """
     parts = pageviews.line_parts(F.col("line"))
     return pageview_log.where(F.col("line") != F.lit("")).select(
@@ -129,4 +132,5 @@ def refined_lines(pageview_log: DataFrame) -> DataFrame:
         pageviews.clean_referer(parts).alias("referer"),
         pageviews.clean_creative_id(parts).alias("creative_id"),
         pageviews.clean_campaign_id(parts).alias("campaign_id"),
-        pageviews.channel(parts).alias("channel"))
+        pageviews.channel(parts).alias("channel"),
+        *[read(parts).alias(name) for name, read in more.items()])

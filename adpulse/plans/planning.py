@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 
 from adpulse.functions.dates import MICROS_PER_DAY, micros, utc_date_text, week_start_text
@@ -9,7 +11,7 @@ from adpulse.functions.pageviews import OTHER, PAID_CHANNELS
 from adpulse.operators.asof import DEFAULT_BUCKET, range_sums
 from adpulse.operators.ranking import prefix_sum
 from adpulse.plans.attribution import LOOKBACK_DAYS, dated_views, last_touches
-from adpulse.plans.spend import campaign_daily_performance
+from adpulse.plans.spend import campaign_daily_performance, cost_rows
 from adpulse.session import materialize
 
 CAMPAIGN = ["channel", "campaign_id"]
@@ -99,3 +101,41 @@ def paid_visit_lift(views: DataFrame, lead_states: DataFrame, success_days: int
             .agg(F.sum("visits").alias("paid_visits"), F.sum("registrations").alias("registrations"),
                  F.sum(F.col("visits") * F.col("rate")).alias("expected"))
             .withColumn("added", F.col("registrations") - F.col("expected")).orderBy("channel"))
+
+
+def projected_campaign_profit(views: DataFrame, lead_states: DataFrame, google_costs: DataFrame, facebook_costs: DataFrame,
+                              as_of: dt.date) -> DataFrame:
+    """Profit per campaign once its leads have had as long to sign as the oldest ones.
+
+    Revenue grows with the weeks since registration.  The growth from week to week is taken
+    from all leads that are old enough to show it, and is applied to the younger ones.  The tables
+    must hold only what had arrived before ``as_of``, a Monday.
+    """
+    def week(t) -> F.Column:
+        """Weeks from Monday to Sunday, numbered."""
+        return F.floor((t + F.lit(3 * MICROS_PER_DAY)) / F.lit(7 * MICROS_PER_DAY)).cast("int")
+
+    now = F.lit((as_of - dt.date(1970, 1, 1)).days * MICROS_PER_DAY)
+    credited = last_touches(views, lead_states).where(F.col("reg") < now).join(lead_states.select("lead_id", "exported_at"), "lead_id")
+    leads = materialize(credited.select(
+        "touch.channel", "touch.campaign_id", F.coalesce("revenue", F.lit(0)).alias("revenue"), (week(now) - 1 - week(F.col("reg"))).alias("age"),
+        F.greatest(F.lit(0), week(micros(F.col("exported_at"))) - week(F.col("reg"))).alias("delay")))
+    # One row per pair of weeks.
+    weeks = [(r["age"], r["delay"], r["revenue"]) for r in leads.groupBy("age", "delay").agg(F.sum("revenue").alias("revenue")).collect()]
+    oldest = max((age for age, _, _ in weeks), default=0)
+    growth = [1.0] * (oldest + 1)
+    for age in range(oldest, 0, -1):
+        shown = [(delay, revenue) for a, delay, revenue in weeks if a >= age]
+        before = sum(revenue for delay, revenue in shown if delay <= age - 1)
+        step = float(sum(revenue for delay, revenue in shown if delay <= age) / before) if before else 1.0
+        growth[age - 1] = growth[age] * step
+    factors = views.sparkSession.createDataFrame(list(enumerate(growth)), "age int, growth double")
+    earned = (leads.join(F.broadcast(factors), "age").groupBy(*CAMPAIGN)
+              .agg(F.sum("revenue").alias("revenue"), F.sum(F.col("revenue").cast("double") * F.col("growth")).alias("projected_revenue")))
+    spent = (cost_rows(google_costs, facebook_costs).where(F.col("campaign_id").isNotNull())
+             .groupBy(*CAMPAIGN).agg(F.sum("cost").alias("spend")))
+    return (earned.join(spent, CAMPAIGN, "full")
+            .select(*CAMPAIGN, F.coalesce("revenue", F.lit(0)).cast("decimal(25,2)").alias("revenue"),
+                    F.coalesce("projected_revenue", F.lit(0.0)).alias("projected_revenue"),
+                    F.coalesce("spend", F.lit(0)).cast("decimal(28,4)").alias("spend"))
+            .withColumn("projected_profit", F.col("projected_revenue") - F.col("spend").cast("double")).orderBy(*CAMPAIGN))

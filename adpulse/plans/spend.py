@@ -221,16 +221,21 @@ def spend_by_normalized_creative_name(google_costs: DataFrame) -> DataFrame:
             .orderBy(F.col("spend").desc_nulls_last(), "normalized_name"))
 
 
+def campaign_daily_costs(google_costs: DataFrame, facebook_costs: DataFrame) -> DataFrame:
+    """Spend, clicks and impressions per channel, campaign and day of the current cost rows."""
+    return (cost_rows(google_costs, facebook_costs).where(F.col("campaign_id").isNotNull())
+            .groupBy("channel", "campaign_id", "date")
+            .agg(F.sum("cost").cast("decimal(28,4)").alias("spend"),
+                 F.sum("clicks").cast("bigint").alias("clicks"),
+                 F.sum("impressions").cast("bigint").alias("impressions")))
+
+
 def campaign_daily_performance(views: DataFrame, google_costs: DataFrame,
                                facebook_costs: DataFrame) -> DataFrame:
     """Per campaign and day: feed spend, clicks and impressions beside the views it brought."""
     from adpulse.functions.dates import utc_date_text
 
-    cost = (cost_rows(google_costs, facebook_costs).where(F.col("campaign_id").isNotNull())
-            .groupBy("channel", "campaign_id", "date")
-            .agg(F.sum("cost").cast("decimal(28,4)").alias("spend"),
-                 F.sum("clicks").cast("bigint").alias("clicks"),
-                 F.sum("impressions").cast("bigint").alias("impressions")))
+    cost = campaign_daily_costs(google_costs, facebook_costs)
     seen = (views.where(F.col("channel").isin(SEARCH, SOCIAL) & F.col("campaign_id").isNotNull()
                         & F.col("logged_at").isNotNull())
             .groupBy("channel", "campaign_id", utc_date_text(F.col("logged_at")).alias("date"))

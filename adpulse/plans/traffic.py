@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
-from adpulse.functions.dates import MICROS_PER_SECOND, micros, utc_date_text
+from adpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, micros, utc_date_text
 from adpulse.functions.pageviews import OTHER, PAID_CHANNELS, SEARCH, SOCIAL, referer_host
-from adpulse.operators.asof import DEFAULT_BUCKET
+from adpulse.operators.asof import DEFAULT_BUCKET, segmented_scan
 from adpulse.operators.quantiles import smallest_k
 from adpulse.operators.sessions import assign_sessions
+from adpulse.plans.attribution import registered_leads
+from adpulse.session import materialize
 
 SESSION_GAP_MINUTES = 30
 
@@ -82,19 +86,20 @@ def sessionize_pageviews(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
     return _sessions(views, gap_minutes, bucket).orderBy("device", "session_no")
 
 
-def _sessions(views: DataFrame, gap_minutes: int, bucket: int) -> DataFrame:
+def _sessions(views: DataFrame, gap_minutes: int, bucket: int, entry_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per session; ``entry_columns`` of its first view are added as ``entry_<name>``."""
+    first = ["channel", "campaign_id", *entry_columns]
     gap = gap_minutes * 60 * MICROS_PER_SECOND
     dated = (views.where(F.col("device").isNotNull() & F.col("logged_at").isNotNull())
              .select("device", "logged_at", micros(F.col("logged_at")).alias("t"), "log_file", "line_no",
-                     "channel", "campaign_id"))
+                     *first))
     numbered = assign_sessions(dated, ["device"], "t", ["log_file", "line_no"], gap, "session_no", bucket)
-    entry = F.min(F.struct("t", "log_file", "line_no", "channel", "campaign_id"))
+    entry = F.min(F.struct("t", "log_file", "line_no", *first))
     return (numbered.groupBy("device", "session_no")
             .agg(F.min("logged_at").alias("session_start"), F.max("logged_at").alias("session_end"),
                  F.count(F.lit(1)).alias("views"), entry.alias("_entry"))
             .select("device", "session_no", "session_start", "session_end", "views",
-                    F.col("_entry.channel").alias("entry_channel"),
-                    F.col("_entry.campaign_id").alias("entry_campaign_id")))
+                    *[F.col(f"_entry.{name}").alias(f"entry_{name}") for name in first]))
 
 
 def session_summary_by_channel(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
@@ -110,6 +115,32 @@ def session_summary_by_channel(views: DataFrame, gap_minutes: int = SESSION_GAP_
             .orderBy("entry_channel"))
 
 
+def landing_page_leads(views: DataFrame, lead_states: DataFrame, window_days: int = 30,
+                       gap_minutes: int = SESSION_GAP_MINUTES, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Sessions, leads and revenue per landing page and entry channel.
+
+    ``views`` carry the ``page`` that they opened.  A lead is credited to the latest session
+    that its device began within ``window_days`` before it registered.
+    """
+    sessions = materialize(_sessions(views, gap_minutes, bucket, ["page"]).select(
+        "device", micros(F.col("session_start")).alias("t"), F.col("entry_page").alias("page"),
+        F.col("entry_channel").alias("channel")))
+    found = segmented_scan(sessions, registered_leads(lead_states).where(F.col("device").isNotNull()), ["device"],
+                           event_time=F.col("t"), probe_time=F.col("reg"),
+                           aggregates={"session": ("max", F.struct("t", "page", "channel"))}, bucket=bucket)
+    credited = found.where(F.col("session.t") >= F.col("reg") - F.lit(window_days * MICROS_PER_DAY))
+    # Pages can be NULL, so sessions and leads are added up in one grouping instead of a join.
+    both = sessions.select("page", "channel", F.lit(1).alias("session")).unionByName(
+        credited.select("session.page", "session.channel", F.lit(1).alias("lead"), F.col("signed").cast("int").alias("signed"),
+                        "revenue"), allowMissingColumns=True)
+    return (both.groupBy("page", "channel")
+            .agg(F.count("session").alias("sessions"), F.count("lead").alias("leads"),
+                 F.coalesce(F.sum("signed"), F.lit(0)).cast("bigint").alias("signed_leads"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(25,2)").alias("revenue"))
+            .withColumn("lead_rate", F.col("leads") / F.col("sessions"))
+            .orderBy("page", "channel"))
+
+
 def approx_distinct_devices_per_campaign(views: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact views and HyperLogLog++ distinct-device estimates per paid campaign."""
     return (views.where(F.col("channel").isin(*PAID_CHANNELS) & F.col("campaign_id").isNotNull())

@@ -14,8 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.functions.dates import utc_date_text
-
 GOOGLE_FEED = "google_feed"
 FACEBOOK_FEED = "facebook_feed"
 PAGEVIEW_LOG = "pageview_log"
@@ -82,6 +80,6 @@ class Landing:
 
     def arrived(self, name: str, since: str | None = None, until: str | None = None) -> DataFrame:
         """Rows of a table that arrived from ``since`` on and before ``until`` (UTC days, yyyy-MM-dd)."""
-        day, rows = utc_date_text(F.col(ARRIVAL_COLUMN[name])), self.table(name)
-        rows = rows if since is None else rows.where(day >= since)
-        return rows if until is None else rows.where(day < until)
+        arrival, rows = F.col(ARRIVAL_COLUMN[name]), self.table(name)
+        rows = rows if since is None else rows.where(arrival >= F.lit(f"{since}T00:00:00Z").cast("timestamp"))
+        return rows if until is None else rows.where(arrival < F.lit(f"{until}T00:00:00Z").cast("timestamp"))
