@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from adpulse.llm.shingles import U64, mixed, slices, utf8, words
 from adpulse.llm.storage import measured, stored
@@ -30,6 +30,8 @@ PARTS = sum(used for _, used in LEVELS)
 _ONE = "-"
 # Terms that a task holds before it passes their counts on.
 HELD_TERMS = 500_000
+# Rows whose fingerprints a task holds before it passes them on.
+PASSED_ROWS = 500
 
 
 def lexicon(documents: DataFrame, least: float = 0.001, most: float = 0.1) -> np.ndarray:
@@ -93,6 +95,27 @@ class Fingerprinter:
 
         return fingerprint(text)
 
+    def of_columns(self, df: DataFrame, texts: dict[str, str], alike: dict[str, tuple[str, str]]) -> DataFrame:
+        """``df`` with the text columns ``texts`` replaced by their fingerprints, under the names given there.
+
+        ``alike`` names columns to add with the likeness of two of these fingerprints.  All are made
+        in one pass over a few rows at a time, which takes less memory than one call for each column.
+        """
+        shared, kept = self._lexicon, [f for f in df.schema if f.name not in texts]
+
+        def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, len(batch), PASSED_ROWS):
+                    rows = batch.slice(first, PASSED_ROWS)
+                    made = {name: list(_fingerprints(rows[column], shared.value)) for column, name in texts.items()}
+                    near = [pa.array([_likeness(x, y) for x, y in zip(made[a], made[b], strict=True)], pa.float64()) for a, b in alike.values()]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(rows[f.name] for f in kept), *(pa.array(m, pa.string()) for m in made.values()), *near],
+                        [*(f.name for f in kept), *made, *alike])
+
+        added = [*(StructField(name, StringType()) for name in texts.values()), *(StructField(name, DoubleType()) for name in alike)]
+        return df.mapInArrow(prints, StructType([*kept, *added]))
+
 
 def _fingerprints(texts: pa.Array, terms: np.ndarray) -> Iterator[str]:
     # A small table of leading bits turns most other words away before the search.
@@ -133,17 +156,18 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     Only parts in which either text has a term count.  A finer level says too little
     with fewer than four such parts, or an eighth of its own.
     """
-    def one(x: str | None, y: str | None) -> float:
-        if x is None or y is None or x == y or x[0] == _ONE or y[0] == _ONE:
-            return float(x == y and x is not None)
-        u, v = (np.frombuffer(bytes.fromhex(z), ">u4") for z in (x, y))
-        best, first = 0.0, 0
-        for _, used in LEVELS:
-            p, q = u[first:first + used], v[first:first + used]
-            full = (p | q) > 0
-            if full.sum() >= (max(4, used // 8) if first else 1):
-                best = max(best, float((p == q)[full].mean()))
-            first += used
-        return best
-
-    return pd.Series([one(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
+    return pd.Series([_likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
+
+
+def _likeness(x: str | None, y: str | None) -> float:
+    if x is None or y is None or x == y or x[0] == _ONE or y[0] == _ONE:
+        return float(x == y and x is not None)
+    u, v = (np.frombuffer(bytes.fromhex(z), ">u4") for z in (x, y))
+    best, first = 0.0, 0
+    for _, used in LEVELS:
+        p, q = u[first:first + used], v[first:first + used]
+        full = (p | q) > 0
+        if full.sum() >= (max(4, used // 8) if first else 1):
+            best = max(best, float((p == q)[full].mean()))
+        first += used
+    return best

@@ -198,6 +198,11 @@ def test_fingerprints(docs):
     for row in got:
         assert by_text.setdefault(row.text or "", row.f) == row.f and row.same == 1
         assert 0 <= row.near <= 1 and (row.text is None or len(row.text) < 100 or row.near > 0.9 or row.f[0] == "-")
+    texts = docs.select("doc_id", "text", F.concat("text", F.lit(" zzz")).alias("longer"))
+    at_once = fingerprint.of_columns(texts, {"text": "f", "longer": "g"}, {"near": ("f", "g")})
+    one_by_one = [(r.doc_id, r.f, r.g, r.near) for r in got]
+    assert sorted(map(str, one_by_one)) == sorted(str(tuple(r)) for r in at_once.collect())
+    assert fingerprint.of_columns(texts.limit(0), {"text": "f", "longer": "g"}, {"near": ("f", "g")}).count() == 0
 
 
 def test_copies_do_not_take_terms_from_the_lexicon(spark):
