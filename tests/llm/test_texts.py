@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adpulse.llm.byte_pairs import PATTERN, _ranks, decoded, encoded
+from adpulse.llm.byte_pairs import PATTERN, _ranks, decoded, encoded, packed, unpacked
 from adpulse.llm.imatch import Fingerprinter, _fingerprints, _terms, lexicon, likeness
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
@@ -86,6 +86,12 @@ def test_near_documents_find_all_groups(docs):
         i: (len(sets[i]), c, c == i) for i, c in want.items()}
 
 
+@pytest.mark.parametrize("n", [0, 1, 70_000, 140_001])
+def test_packed_numbers_come_back(n):
+    numbers = (np.arange(n, dtype=np.uint32) * np.uint32(2654435761)) >> np.uint32(4) >> (np.arange(n, dtype=np.uint32) % 28)
+    assert (unpacked(packed(numbers)) == numbers).all()
+
+
 def test_near_documents_with_missing_and_repeated_ids(spark):
     text = "a b c d e f g h"
     rows = [(None, text), (1, text), (1, text), (2, text), (3, None)]
