@@ -19,7 +19,7 @@ from adpulse.llm.imatch import Fingerprinter, _fingerprints, _terms, lexicon, li
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
 from adpulse.llm.outliers import judged_quality, text_statistics
-from adpulse.llm.similarity import whole_groups
+from adpulse.llm.similarity import _exact_tree, _linked_pairs, whole_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, id string"
@@ -86,6 +86,25 @@ def test_near_documents_find_all_groups(docs):
         i: (len(sets[i]), c, c == i) for i, c in want.items()}
 
 
+def test_comparison_within_a_family_equals_all_pairs():
+    random = np.random.default_rng(3)
+    base = [random.integers(0, 3000, 60) for _ in range(12)]
+    sets = [np.unique(np.append(base[i % 12][random.random(60) > 0.08], random.integers(0, 3000, 4))).astype(np.uint64) for i in range(90)]
+    linked = {(i, j) for i in range(90) for j in range(i + 1, 90)
+              if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    tree = {tuple(sorted(link)) for link in _exact_tree(sets, 75)}
+    assert tree <= linked
+
+    def groups(links):
+        group = list(range(90))
+        for i, j in links:
+            group = [group[i] if g == group[j] else g for g in group]
+        return {frozenset(k for k in range(90) if group[k] == g) for g in group}
+
+    assert groups(tree) == groups(linked)
+    assert {i for i, j in linked if j == i + 12} == set(_linked_pairs([(i, [sets[i], sets[i + 12]]) for i in range(78)], 75))
+
+
 @pytest.mark.parametrize("n", [0, 1, 70_000, 140_001])
 def test_packed_numbers_come_back(n):
     numbers = (np.arange(n, dtype=np.uint32) * np.uint32(2654435761)) >> np.uint32(4) >> (np.arange(n, dtype=np.uint32) % 28)
