@@ -128,7 +128,13 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
         done = _committed(spark, root, before=batch_id)
         views_path, leads_path, stats_path = (os.path.join(root, n) for n in ("views", "leads", "stats"))
         rows = batch.persist()
-        kept = [rows]
+
+        def put(df: DataFrame, name: str) -> DataFrame:
+            """Write a working set of this batch, in as few files as its size asks for, and read it back."""
+            path = os.path.join(root, "work", f"batch={batch_id}", name)
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
         try:
             date = utc_date_text(F.col("logged_at")).alias("date")
             new_views = (rows.where(F.col("kind") == "view").dropDuplicates(["log_file", "line_no"])
@@ -136,7 +142,8 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
             # Copies of a line carry the same hit time, so they can only be stored under the same days.
             days = [row["date"] for row in new_views.select("date").distinct().collect()]
             known_views = _read(spark, views_path, VIEW_SCHEMA, done).where(F.col("date").isin(days))
-            (new_views.join(known_views, ["log_file", "line_no"], "left_anti")
+            # Without rebalancing, every task would write a small file for every day.
+            (new_views.join(known_views, ["log_file", "line_no"], "left_anti").hint("rebalance", F.col("date"))
              .write.mode("overwrite").partitionBy("date").parquet(os.path.join(views_path, f"batch={batch_id}")))
             lead_values = ("device", "t", "registered_at")
             (earliest_per_key(rows.where(F.col("kind") == "lead"), ["lead_id"], LEAD_ORDER, lead_values)
@@ -155,20 +162,17 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
                    .select("lead_id"))
             # The affected leads and the views their windows touch are a
             # micro-batch's working set (bounded by event time); they are
-            # read by several scans, so they are kept for the batch.
+            # read by several scans, so they are written once.
             ids = hit.unionByName(new_leads.select("lead_id")).distinct()
-            affected = earliest_per_key(stored_leads.join(ids, "lead_id", "left_semi"), ["lead_id"], LEAD_ORDER,
-                                        lead_values).select("lead_id", *lead_values).persist()
-            kept.append(affected)
+            affected = put(earliest_per_key(stored_leads.join(ids, "lead_id", "left_semi"), ["lead_id"], LEAD_ORDER,
+                                            lead_values).select("lead_id", *lead_values), "leads")
             bounds = affected.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
             if bounds["lo"] is not None:
                 lo_day = utc_date_text(F.timestamp_micros(F.lit(int(bounds["lo"]) - window)))
                 hi_day = utc_date_text(F.timestamp_micros(F.lit(int(bounds["hi"]))))
-                in_range = (stored_views.where((F.col("date") >= lo_day) & (F.col("date") <= hi_day))
-                            .join(affected.select("device").distinct(), "device", "left_semi")
-                            .drop("date").persist())
-                kept.append(in_range)
-                stats = lead_window_stats(in_range, affected.where(F.col("device").isNotNull()), window_days)
+                in_range = put(stored_views.where((F.col("date") >= lo_day) & (F.col("date") <= hi_day))
+                               .join(affected.select("device").distinct(), "device", "left_semi").drop("date"), "views")
+                stats = put(lead_window_stats(in_range, affected.where(F.col("device").isNotNull()), window_days), "stats")
             else:
                 stats = spark.createDataFrame([], STATS_SCHEMA)
             # Affected leads without any visit get an empty row so an older result is replaced.
@@ -184,8 +188,7 @@ def process_batch(root: str, window_days: int = WINDOW_DAYS):
             spark.createDataFrame([(batch_id,)], "batch int").write.mode("overwrite").parquet(target)
             _mark(spark, target)
         finally:
-            for df in kept:
-                df.unpersist()
+            rows.unpersist()
 
     return apply
 

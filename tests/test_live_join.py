@@ -35,3 +35,15 @@ def test_no_lead_or_view_is_lost_when_files_come_late(spark, odd):
                                   seen.campaign_id.dropna().nunique(), seen.logged_at.min(), seen.logged_at.max())
     assert len(want) > 50 and got == want
     assert os.path.isdir(os.path.join(root, "commits"))
+
+
+def test_a_batch_writes_few_files_for_a_day(spark, tmp_path):
+    lines = spark.range(400).repartition(8).selectExpr(
+        "'collector-000/a.log' as log_file", "cast(id as int) as line_no",
+        "timestamp '2024-03-01 10:00:00' + make_interval(0, 0, 0, cast(id % 3 as int)) as received_at",
+        "timestamp '2024-03-01 09:59:00' + make_interval(0, 0, 0, cast(id % 3 as int)) as logged_at",
+        "'https://lendhome.example/ | device_id: abcdefghij | referer: https://forum.example/' as line")
+    funnel = spark.createDataFrame([], "export_file string, line_no int, exported_at timestamp, line string")
+    view_lead.process_batch(str(tmp_path))(view_lead.view_lead_stream(lines, funnel), 0)
+    files = [f.parent.name for f in (tmp_path / "views").rglob("*.parquet")]
+    assert sorted(files) == ["date=2024-03-01", "date=2024-03-02", "date=2024-03-03"]
