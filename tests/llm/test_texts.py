@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from adpulse.llm.byte_pairs import PATTERN, _ranks, decoded, encoded, packed, unpacked
 from adpulse.llm.imatch import Fingerprinter, _fingerprints, _terms, lexicon, likeness
+from adpulse.llm.least_hashes import least_hashes, may_link, parities
 from adpulse.llm.near_documents import near_documents
 from adpulse.llm.near_lines import without_repeated_lines
 from adpulse.llm.outliers import judged_quality, text_statistics
@@ -86,6 +87,28 @@ def test_near_documents_find_all_groups(docs):
         i: (len(sets[i]), c, c == i) for i, c in want.items()}
 
 
+def test_near_documents_whose_signatures_differ_are_found(spark):
+    # Six of eight shingles are common to each pair, and yet the MinHash index does not bring the pair together.
+    rows = [(first, " ".join(map(str, range(first, first + 11)))) for at in (16496, 79438, 87973) for first in (at, at + 1)]
+    got = near_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {16496: 16496, 16497: 16496, 79438: 79438, 79439: 79438, 87973: 87973, 87974: 87973}
+
+
+def test_no_linked_set_is_ruled_out_by_least_hashes_or_parities():
+    random = np.random.default_rng(5)
+    frequent = np.sort(random.integers(0, 1 << 63, 300).astype(np.uint64))
+    for size in (1, 3, 4, 7, 60, 683, 900, 6000):
+        pool = np.unique(np.append(frequent[:size // 3], random.integers(0, 1 << 63, 2 * size).astype(np.uint64)))
+        base = random.permutation(pool)
+        for drop in {0, size // 8, size // 7, size // 4}:
+            a, b = np.sort(base[:size]), np.sort(base[drop:size + drop // 2])
+            both = len(np.intersect1d(a, b))
+            if 100 * both >= 75 * (len(a) + len(b) - both):
+                assert len(np.intersect1d(least_hashes(a, frequent, 75), least_hashes(b, frequent, 75)))
+                assert may_link(np.array([len(a), len(b)]), [parities(a), parities(b)], 0, np.array([1]), 75).all()
+    assert not may_link(np.array([900, 900]), [parities(base[:900]), parities(base[900:1800])], 0, np.array([1]), 75).any()
+
+
 def test_comparison_within_a_family_equals_all_pairs():
     random = np.random.default_rng(3)
     base = [random.integers(0, 3000, 60) for _ in range(12)]
