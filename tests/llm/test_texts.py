@@ -274,3 +274,8 @@ def test_likeness_of_edited_long_texts(n):
 @pytest.mark.parametrize("operator", [near_documents, without_repeated_lines, judged_quality])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_pipeline_drops_a_copy_whose_signature_differs(spark):
+    rows = [(first, " ".join(map(str, range(first, first + 11)))) for first in (79438, 79439)]
+    assert [r.doc_id for r in corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()] == [79438]
