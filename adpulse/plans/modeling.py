@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from adpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, micros, utc_date_text
 from adpulse.functions.pageviews import PAID_CHANNELS
 from adpulse.operators.asof import DEFAULT_BUCKET, segmented_scan
-from adpulse.plans.attribution import LOOKBACK_DAYS, dated_views, last_touches
+from adpulse.plans.attribution import LOOKBACK_DAYS, dated_views, last_touches, of_lead_devices
 from adpulse.plans.spend import cost_rows
 from adpulse.session import materialize
 
@@ -56,7 +56,7 @@ def lead_features(views: DataFrame, lead_states: DataFrame, lookback_days: int =
     leads = (lead_states.where(F.col("registered_at").isNotNull() & F.col("device_id").isNotNull())
              .select("lead_id", F.col("device_id").alias("device"), "registered_at",
                      micros(F.col("registered_at")).alias("reg"), "signed_at"))
-    dv = dated_views(views)
+    dv = of_lead_devices(dated_views(views), leads)
     paid = F.col("channel").isin(*PAID_CHANNELS).cast("long")
     upto = segmented_scan(dv, leads, ["device"], event_time=F.col("t"), probe_time=F.col("reg"),
                           aggregates={"views_before": ("sum", F.lit(1).cast("long")),

@@ -56,6 +56,12 @@ def test_split_credit_models(inputs, model):
     assert math.isclose(sum(v[0] for v in g.values()), brute.window_pairs(pl, brute.touches(pv)).lead_id.nunique())
 
 
+def test_only_views_of_devices_with_leads_are_scanned(spark):
+    views = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "device string, t long")
+    leads = spark.createDataFrame([(1, "a"), (2, "a"), (3, "c")], "lead_id long, device string")
+    assert sorted(attribution.of_lead_devices(views, leads).collect()) == [("a", 1), ("a", 2)]
+
+
 def test_channel_paths(inputs):
     views, leads, pv, pl = inputs
     got = {r["path"]: (r["leads"], r["signed_leads"], float(r["revenue"]))
