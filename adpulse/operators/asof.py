@@ -19,6 +19,10 @@ These operators answer such questions with a *segmented scan*:
 3. A probe's answer combines its in-bucket running value with its bucket's
    carry.
 
+Most keys have few rows, and for them the second step only costs shuffles.  Where
+the events are stored, ``busy_keys`` finds the few large ones, and only those are
+cut into buckets.
+
 All aggregates are max/min (of structs for "latest/earliest event") or sums
 (for counts and weights), so the answers are exact.  Times are epoch
 microseconds (``bigint``).  Rows whose key is NULL never match; callers
@@ -34,13 +38,38 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 HOUR_MICROS = 3_600_000_000
 DEFAULT_BUCKET = HOUR_MICROS
 
+# A key is busy if it has more than one in so many of all rows.
+BUSY_SHARE = 1000
+
 _B, _T, _P, _PROBE = "_bucket", "_time", "_is_probe", "_probe"
 
 
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys with more than one in ``BUSY_SHARE`` of ``rows``, a stored table.
+
+    They come from a sketch of bounded size.  It decides how the work is divided,
+    never what a scan finds.
+    """
+    found = (rows.select(F.xxhash64(*keys).alias("key"))
+             .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(key, {BUSY_SHARE}, {10 * BUSY_SHARE})").alias("top")).first())
+    return [item["item"] for item in found["top"] or [] if item["count"] * BUSY_SHARE > found["n"]]
+
+
+def is_busy(keys: Sequence[str], busy: Sequence[int] | None) -> Column:
+    """Whether a row's key is cut into buckets: all are if ``busy`` is None."""
+    return F.lit(True) if busy is None else F.xxhash64(*keys).isin(*busy) if busy else F.lit(False)
+
+
+def bucket_of(time: Column, keys: Sequence[str], busy: Sequence[int] | None, bucket: int) -> Column:
+    """The time bucket of a row; all rows of a key that is not busy are in one."""
+    return F.when(is_busy(keys, busy), F.floor(time / F.lit(bucket))).otherwise(F.lit(0))
+
+
 def _union(events: DataFrame, probes: DataFrame, keys: Sequence[str], event_time: Column,
-           probe_time: Column, event_values: dict[str, Column], bucket: int) -> DataFrame:
+           probe_time: Column, event_values: dict[str, Column], bucket: int,
+           busy: Sequence[int] | None) -> DataFrame:
     """Union of tagged events and probes with one value column per aggregate."""
-    probe_struct = F.struct(*[F.col(c) for c in probes.columns])
+    probe_struct = F.struct(F.lit(1).alias(_P), *[F.col(c) for c in probes.columns if c not in keys])
     ev = events.select(
         *[F.col(k) for k in keys], event_time.alias(_T), F.lit(0).alias(_P),
         *[expr.alias(name) for name, expr in event_values.items()],
@@ -51,26 +80,28 @@ def _union(events: DataFrame, probes: DataFrame, keys: Sequence[str], event_time
         *[F.lit(None).cast(value_types[name]).alias(name) for name in event_values],
         probe_struct.alias(_PROBE))
     both = ev.unionByName(pr)
-    return both.withColumn(_B, F.floor(F.col(_T) / F.lit(bucket)))
+    return both.withColumn(_B, bucket_of(F.col(_T), keys, busy, bucket))
 
 
 def segmented_scan(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
                    event_time: Column, probe_time: Column,
                    aggregates: dict[str, tuple[str, Column]],
-                   direction: str = "backward", bucket: int = DEFAULT_BUCKET) -> DataFrame:
+                   direction: str = "backward", bucket: int = DEFAULT_BUCKET,
+                   busy: Sequence[int] | None = None) -> DataFrame:
     """For every probe, aggregates over the events of its key on one side of its time.
 
     ``direction='backward'`` covers events with time <= probe time;
     ``'forward'`` covers events with time >= probe time.  ``aggregates`` maps
     an output name to ``(kind, event expression)`` with kind ``'max'``,
     ``'min'`` or ``'sum'``.  Sums over no events are 0; max/min are NULL.
+    ``busy`` names the keys to cut into buckets (:func:`busy_keys`); without it all are.
 
     Returns the probe rows (all their columns) plus one column per aggregate.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
     values = {name: expr for name, (_, expr) in aggregates.items()}
-    both = _union(events, probes, keys, event_time, probe_time, values, bucket)
+    both = _union(events, probes, keys, event_time, probe_time, values, bucket, busy)
 
     fns = {"max": F.max, "min": F.min, "sum": F.sum}
     time_order = F.col(_T).asc() if direction == "backward" else F.col(_T).desc()
@@ -81,18 +112,19 @@ def segmented_scan(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
         *keys, _B, _P, _PROBE,
         *[fns[kind](F.col(name)).over(local_w).alias(name) for name, (kind, _) in aggregates.items()])
 
-    summary = both.groupBy(*keys, _B).agg(
+    summary = both.where(is_busy(keys, busy)).groupBy(*keys, _B).agg(
+        F.max(_P).alias(_P),
         *[fns[kind](F.col(name)).alias(name) for name, (kind, _) in aggregates.items()])
     bucket_order = F.col(_B).asc() if direction == "backward" else F.col(_B).desc()
     carry_w = (Window.partitionBy(*keys).orderBy(bucket_order)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(
-        *keys, _B,
+        *keys, _B, _P,
         *[fns[kind](F.col(name)).over(carry_w).alias("_c_" + name)
-          for name, (kind, _) in aggregates.items()])
+          for name, (kind, _) in aggregates.items()]).where(F.col(_P) == 1).drop(_P)
 
     probes_local = local.where(F.col(_P) == 1)
-    joined = probes_local.join(carry, [*keys, _B])
+    joined = probes_local.join(carry, [*keys, _B], "left")
     combined = []
     for name, (kind, _) in aggregates.items():
         here, before = F.col(name), F.col("_c_" + name)
@@ -100,14 +132,14 @@ def segmented_scan(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
             combined.append((F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))).alias(name))
         else:
             combined.append((F.greatest if kind == "max" else F.least)(here, before).alias(name))
-    probe_cols = [F.col(f"{_PROBE}.{c}").alias(c) for c in probes.columns]
+    probe_cols = [F.col(c) if c in keys else F.col(f"{_PROBE}.{c}").alias(c) for c in probes.columns]
     return joined.select(*probe_cols, *combined)
 
 
 def range_sums(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
                probe_key: Sequence[str], event_time: Column, low: Column, high: Column,
                sums: dict[str, Column], bucket: int = DEFAULT_BUCKET,
-               direction: str = "backward") -> DataFrame:
+               direction: str = "backward", busy: Sequence[int] | None = None) -> DataFrame:
     """For every probe, sums over its key's events with ``low <= time <= high``.
 
     ``probe_key`` must identify a probe row; the other probe columns are
@@ -127,7 +159,7 @@ def range_sums(events: DataFrame, probes: DataFrame, keys: Sequence[str], *,
     edges = tagged.select(*probe_cols, F.inline("_edge"))
     scanned = segmented_scan(events, edges, keys, event_time=event_time, probe_time=F.col("_at"),
                              aggregates={n: ("sum", e) for n, e in sums.items()},
-                             direction=direction, bucket=bucket)
+                             direction=direction, bucket=bucket, busy=busy)
     # Two edge rows per probe: inner edge minus outer edge.
     sign = F.when(F.col("_side") == 0, F.lit(1)).otherwise(F.lit(-1))
     others = [c for c in probe_cols if c not in probe_key]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from adpulse.functions.dates import MICROS_PER_DAY, micros, utc_date_text, week_start_text
 from adpulse.functions.pageviews import OTHER, PAID_CHANNELS
-from adpulse.operators.asof import DEFAULT_BUCKET, range_sums
+from adpulse.operators.asof import DEFAULT_BUCKET, busy_keys, range_sums
 from adpulse.operators.ranking import prefix_sum
 from adpulse.plans.attribution import LOOKBACK_DAYS, dated_views, last_touches
 from adpulse.plans.spend import campaign_daily_performance, cost_rows
@@ -90,7 +90,8 @@ def paid_visit_lift(views: DataFrame, lead_states: DataFrame, success_days: int
     open_visits = visits.join(registered, "device", "left").where(F.col("reg").isNull() | (F.col("reg") > F.col("t")))
     counted = range_sums(seen.select("device", "t"), open_visits, ["device"], probe_key=["device", "week"],
                          event_time=F.col("t"), low=F.col("t") - F.lit(history_days * MICROS_PER_DAY),
-                         high=F.col("t") - F.lit(1), sums={"earlier": F.lit(1)}, bucket=bucket)
+                         high=F.col("t") - F.lit(1), sums={"earlier": F.lit(1)}, bucket=bucket,
+                         busy=busy_keys(seen, ["device"]))
     succeeds = F.col("reg") <= F.col("t") + F.lit(success_days * MICROS_PER_DAY)
     strata = (counted.groupBy("week", F.least("earlier", F.lit(busiest)).alias("earlier"), "channel")
               .agg(F.count(F.lit(1)).alias("visits"), F.count_if(succeeds).alias("registrations")))

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.operators.asof import next_in_order, range_sums, segmented_scan
+from adpulse.operators.asof import busy_keys, next_in_order, range_sums, segmented_scan
 from adpulse.operators.latest import latest_per_key
 from adpulse.operators.quantiles import median_and_p90
 from adpulse.operators.ranking import prefix_sum, rank_descending
@@ -106,6 +106,37 @@ def test_sessions_match_brute_force(frames):
             assert got[(key, e[3])] == session
 
 
+@pytest.fixture(scope="module")
+def busy(spark):
+    """The hash of the one key that is cut into buckets; other keys are left whole."""
+    return [spark.range(1).select(F.xxhash64(F.lit("hot"))).first()[0]]
+
+
+@pytest.mark.parametrize("direction", ["backward", "forward"])
+def test_scans_that_cut_only_busy_keys_find_the_same(frames, busy, direction):
+    ev, pr = frames
+
+    def found(keys):
+        scan = segmented_scan(ev, pr, ["key"], event_time=F.col("t"), probe_time=F.col("at"), direction=direction, bucket=BUCKET, busy=keys,
+                              aggregates={"n": ("sum", F.lit(1)), "e": ("max" if direction == "backward" else "min", F.struct("t", "file", "line"))})
+        sessions = assign_sessions(ev, ["key"], "t", ["file", "line"], 5, bucket=BUCKET, busy=keys).select("key", "line", "session_no")
+        return sorted(scan.collect(), key=lambda r: r["pid"]), sorted(sessions.collect())
+
+    assert found(None) == found(busy) == found([])
+
+
+def test_busy_keys_are_those_with_a_large_share(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, 'hot', string(id)) as key")
+    assert busy_keys(rows, ["key"]) == [spark.range(1).select(F.xxhash64(F.lit("hot"))).first()[0]]
+    assert busy_keys(rows.limit(0), ["key"]) == []
+
+
+def test_keys_left_whole_are_not_shuffled_again(frames):
+    ev, pr = frames
+    scan = segmented_scan(ev, pr, ["key"], event_time=F.col("t"), probe_time=F.col("at"), aggregates={"n": ("sum", F.lit(1))}, busy=[])
+    assert scan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_exact_median_and_p90(spark):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.normal(size=997), np.full(300, 1.5), rng.exponential(size=50)])
