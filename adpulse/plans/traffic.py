@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from adpulse.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, micros, utc_date_text
 from adpulse.functions.pageviews import OTHER, PAID_CHANNELS, SEARCH, SOCIAL, referer_host
-from adpulse.operators.asof import DEFAULT_BUCKET, segmented_scan
+from adpulse.operators.asof import DEFAULT_BUCKET, busy_keys, is_busy, segmented_scan
 from adpulse.operators.quantiles import smallest_k
-from adpulse.operators.sessions import assign_sessions
-from adpulse.plans.attribution import registered_leads
+from adpulse.operators.sessions import BUCKET, assign_sessions
+from adpulse.plans.attribution import of_lead_devices, registered_leads
 from adpulse.session import materialize
 
 SESSION_GAP_MINUTES = 30
@@ -90,15 +90,20 @@ def _sessions(views: DataFrame, gap_minutes: int, bucket: int, entry_columns: Se
     """One row per session; ``entry_columns`` of its first view are added as ``entry_<name>``."""
     first = ["channel", "campaign_id", *entry_columns]
     gap = gap_minutes * 60 * MICROS_PER_SECOND
-    dated = (views.where(F.col("device").isNotNull() & F.col("logged_at").isNotNull())
-             .select("device", "logged_at", micros(F.col("logged_at")).alias("t"), "log_file", "line_no",
-                     *first))
-    numbered = assign_sessions(dated, ["device"], "t", ["log_file", "line_no"], gap, "session_no", bucket)
-    entry = F.min(F.struct("t", "log_file", "line_no", *first))
-    return (numbered.groupBy("device", "session_no")
-            .agg(F.min("logged_at").alias("session_start"), F.max("logged_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("views"), entry.alias("_entry"))
-            .select("device", "session_no", "session_start", "session_end", "views",
+    dated = materialize(views.where(F.col("device").isNotNull() & F.col("logged_at").isNotNull())
+                        .select("device", micros(F.col("logged_at")).alias("t"), "log_file", "line_no", *first))
+    busy = busy_keys(dated, ["device"])
+    numbered = assign_sessions(dated, ["device"], "t", ["log_file", "line_no"], gap, "session_no", bucket, busy)
+    # Most sessions lie in one bucket and are complete here; only those of busy devices can span several.
+    parts = numbered.groupBy("device", BUCKET, "session_no").agg(
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("views"),
+        F.min(F.struct("t", "log_file", "line_no", *first)).alias("_entry")).drop(BUCKET)
+    cut = is_busy(["device"], busy)
+    joined = parts.where(cut).groupBy("device", "session_no").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("views").alias("views"), F.min("_entry").alias("_entry"))
+    return (parts.where(~cut).unionByName(joined)
+            .select("device", "session_no", F.timestamp_micros("start").alias("session_start"),
+                    F.timestamp_micros("end").alias("session_end"), "views",
                     *[F.col(f"_entry.{name}").alias(f"entry_{name}") for name in first]))
 
 
@@ -125,7 +130,8 @@ def landing_page_leads(views: DataFrame, lead_states: DataFrame, window_days: in
     sessions = materialize(_sessions(views, gap_minutes, bucket, ["page"]).select(
         "device", micros(F.col("session_start")).alias("t"), F.col("entry_page").alias("page"),
         F.col("entry_channel").alias("channel")))
-    found = segmented_scan(sessions, registered_leads(lead_states).where(F.col("device").isNotNull()), ["device"],
+    leads = registered_leads(lead_states).where(F.col("device").isNotNull())
+    found = segmented_scan(of_lead_devices(sessions, leads), leads, ["device"],
                            event_time=F.col("t"), probe_time=F.col("reg"),
                            aggregates={"session": ("max", F.struct("t", "page", "channel"))}, bucket=bucket)
     credited = found.where(F.col("session.t") >= F.col("reg") - F.lit(window_days * MICROS_PER_DAY))
