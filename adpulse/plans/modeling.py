@@ -25,9 +25,9 @@ def spend_response_curve(views: DataFrame, lead_states: DataFrame, google_costs:
                 .select(F.col("touch.channel").alias("channel"),
                         utc_date_text(F.timestamp_micros(F.col("reg"))).alias("date"))
                 .groupBy("channel", "date").agg(F.count(F.lit(1)).alias("y")))
-    points = (daily.join(credited, ["channel", "date"], "left")
-              .select("channel", F.log1p("spend").alias("x"),
-                      F.coalesce("y", F.lit(0)).cast("double").alias("y")))
+    points = materialize(daily.join(credited, ["channel", "date"], "left")
+                         .select("channel", F.log1p("spend").alias("x"),
+                                 F.coalesce("y", F.lit(0)).cast("double").alias("y")))
     means = points.groupBy("channel").agg(
         F.count(F.lit(1)).alias("days"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
         (F.max("x") == F.min("x")).alias("flat"))

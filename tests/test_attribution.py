@@ -62,6 +62,12 @@ def test_only_views_of_devices_with_leads_are_scanned(spark):
     assert sorted(attribution.of_lead_devices(views, leads).collect()) == [("a", 1), ("a", 2)]
 
 
+def test_last_touches_parse_the_log_once(inputs):
+    views, leads, *_ = inputs
+    assert any("pageview_log" in file for file in views.inputFiles())
+    assert not any("pageview_log" in file for file in attribution.last_touches(views, leads).inputFiles())
+
+
 def test_channel_paths(inputs):
     views, leads, pv, pl = inputs
     got = {r["path"]: (r["leads"], r["signed_leads"], float(r["revenue"]))
